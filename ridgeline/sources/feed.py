@@ -94,6 +94,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.expr(f"try_variant_get(_v, '$.record.ltp', '{PRICE.simpleString()}')").alias("ltp"),
         F.expr(f"try_variant_get(_v, '$.record.yearlyhigh', '{PRICE.simpleString()}')").alias("yearlyhigh"),
         bookmark.alias("bookmark"),
+        F.when(is_object, mtype).alias("message_type"),
     )
 
 

@@ -8,14 +8,19 @@ texts of interest; parsing the numbers out of those texts happens in Spark.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import parse_price, range_high
 
+# Tasks receive this module's parser by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Where the two values sit on a quote page: (id of an element, positional path below it).
 PRICE_LOCATION = ("quote-header-info", "div[3]/div[1]/div/span[1]")
 RANGE_LOCATION = ("quote-summary", "div[1]/table/tbody/tr[6]/td[2]")
