@@ -12,21 +12,23 @@ from ridgeline.operators import signals as sig
 from ridgeline.plans.common import Inputs
 from ridgeline.session import new_run_dir
 from ridgeline.sources import feed as feed_src
+from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL
 from ridgeline.sources.store import replace_partitions
 
 
 def ingest_quote_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load feed lines under the closed record schema: records appended, bad lines quarantined.
 
-    Both outputs are written partitioned by landing file, so reloading a file
-    replaces its rows instead of adding copies.
+    Lines are judged once (the judged lines are checkpointed) and split into
+    the record table and the quarantine; the streaming ingest in
+    :mod:`ridgeline.streaming.feed` does the same file by file.
     """
     inp = Inputs(spark, root)
     store = store or new_run_dir(spark, "ingest_quote_feed")
     judged = inp.feed.checkpoint()
-    replace_partitions(feed_src.feed_rejects(judged), f"{store}/quarantine", ["file_name"])
-    replace_partitions(feed_src.feed_records(judged), f"{store}/records", ["file_name"])
-    return spark.read.parquet(f"{store}/records").select(*schemas.FEED_RECORDS.fieldNames())
+    feed_src.feed_rejects(judged).write.mode("append").parquet(f"{store}/quarantine")
+    feed_src.feed_records(judged).write.mode("append").parquet(f"{store}/records")
+    return spark.read.schema(schemas.FEED_RECORDS).parquet(f"{store}/records")
 
 
 def quote_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +104,118 @@ def publish_quote_records(spark: SparkSession, root: str, store: str | None = No
     published = spark.read.parquet(f"{store}/published")
     feed_src.record_lines(published).write.mode("overwrite").text(f"{store}/records")
     return published.select("page_id", "company", "timestamp", "symbol", "ltp", "yearlyhigh")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, registered under their names.
+# ----------------------------------------------------------------------------
+
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'INTEGER', 'UINTEGER')"
+
+JUDGED_FEED_LINES_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN json_valid(line) THEN json_type(line) END AS top FROM quote_feed
+),
+f AS (
+  SELECT *,
+    CASE WHEN top = 'OBJECT' THEN line->>'$.type' END AS mtype,
+    CASE WHEN top = 'OBJECT' THEN line->>'$.stream' END AS stream,
+    CASE WHEN top = 'OBJECT' THEN json_type(line, '$.record') END AS rtype,
+    CASE WHEN top = 'OBJECT' THEN line->>'$.record.timestamp' END AS ts_text,
+    CASE WHEN top = 'OBJECT' THEN json_type(line, '$.record.timestamp') END AS t_ts,
+    CASE WHEN top = 'OBJECT' THEN json_type(line, '$.record.company') END AS t_company,
+    CASE WHEN top = 'OBJECT' THEN json_type(line, '$.record.symbol') END AS t_symbol,
+    CASE WHEN top = 'OBJECT' THEN json_type(line, '$.record.ltp') END AS t_ltp,
+    CASE WHEN top = 'OBJECT' THEN json_type(line, '$.record.yearlyhigh') END AS t_high,
+    CASE WHEN top = 'OBJECT' THEN line->>'$.value.bookmarks.momentum_stream.timestamp' END AS bm_text
+  FROM p
+),
+g AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+         THEN try_cast(ts_text AS TIMESTAMPTZ) END AS ts
+  FROM f
+)
+SELECT *,
+  CASE
+    WHEN top IS DISTINCT FROM 'OBJECT' THEN 'unparseable'
+    WHEN mtype IN ('SCHEMA', 'STATE') THEN NULL
+    WHEN mtype IS DISTINCT FROM 'RECORD' OR stream IS DISTINCT FROM 'momentum_stream' OR rtype IS DISTINCT FROM 'OBJECT' THEN 'unknown_message'
+    WHEN len(list_filter(json_keys(line, '$.record'), lambda k: k NOT IN ('company', 'timestamp', 'symbol', 'ltp', 'yearlyhigh'))) > 0 THEN 'extra_field'
+    WHEN coalesce(t_company NOT IN ('VARCHAR', 'NULL'), false) OR coalesce(t_symbol NOT IN ('VARCHAR', 'NULL'), false)
+      OR coalesce(t_ts NOT IN ('VARCHAR', 'NULL'), false)
+      OR coalesce(t_ltp NOT IN {_NUMBER_TYPES} AND t_ltp <> 'NULL', false)
+      OR coalesce(t_high NOT IN {_NUMBER_TYPES} AND t_high <> 'NULL', false)
+      OR (t_ts = 'VARCHAR' AND ts IS NULL) THEN 'wrong_type'
+  END AS reason,
+  top = 'OBJECT' AND mtype IN ('SCHEMA', 'STATE') AS skipped
+FROM g
+"""
+
+FEED_RECORDS_SQL = f"""
+SELECT file_name, line_no, received_at, ts AS timestamp,
+       line->>'$.record.company' AS company, line->>'$.record.symbol' AS symbol,
+       (line->>'$.record.ltp')::DECIMAL(18,2) AS ltp, (line->>'$.record.yearlyhigh')::DECIMAL(18,2) AS yearlyhigh
+FROM ({JUDGED_FEED_LINES_SQL}) WHERE reason IS NULL AND NOT skipped
+"""
+
+FEED_REJECTS_SQL = f"""
+SELECT file_name, line_no, reason, line FROM ({JUDGED_FEED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+LATEST_FEED_QUOTES_SQL = f"""
+WITH r AS (SELECT * FROM ({FEED_RECORDS_SQL}) WHERE symbol IS NOT NULL AND timestamp IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC, ltp DESC NULLS LAST,
+                                   yearlyhigh DESC NULLS LAST, company DESC NULLS LAST) AS rn FROM r)
+SELECT symbol, timestamp, company, ltp, yearlyhigh FROM o WHERE rn = 1
+"""
+
+FEED_DAILY_QUOTES_SQL = f"""
+WITH universe AS ({ACCEPTED_UNIVERSE_SQL}),
+r AS (SELECT *, CAST(timezone('UTC', timestamp) AS DATE) AS updatedat FROM ({FEED_RECORDS_SQL})
+      WHERE symbol IS NOT NULL AND timestamp IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY symbol, updatedat ORDER BY timestamp DESC, ltp DESC NULLS LAST,
+                                   yearlyhigh DESC NULLS LAST, company DESC NULLS LAST) AS rn FROM r)
+SELECT u.company, u.industry, o.symbol, o.ltp, o.yearlyhigh, o.updatedat
+FROM o JOIN universe u USING (symbol) WHERE rn = 1
+"""
+
+FEED_LATE_RECORDS_SQL = f"""
+WITH r AS (SELECT * FROM ({FEED_RECORDS_SQL}) WHERE symbol IS NOT NULL AND timestamp IS NOT NULL),
+m AS (SELECT *, max(timestamp) OVER (PARTITION BY symbol ORDER BY received_at, file_name, line_no
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM r)
+SELECT file_name, line_no, symbol, timestamp, received_at,
+       (epoch_us(newest) - epoch_us(timestamp))::DOUBLE / 1e6 AS lateness_seconds
+FROM m WHERE newest > timestamp
+"""
+
+FEED_REDELIVERIES_SQL = f"""
+WITH j AS (SELECT * FROM ({JUDGED_FEED_LINES_SQL}) WHERE reason IS NULL AND NOT skipped)
+SELECT line, count(*)::BIGINT AS n_copies,
+       arg_min(file_name, (received_at, file_name, line_no)) AS first_file,
+       arg_max(file_name, (received_at, file_name, line_no)) AS last_file
+FROM j GROUP BY line HAVING count(*) > 1
+"""
+
+FEED_DISTINCT_SYMBOLS_SQL = f"""
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(DISTINCT symbol)::BIGINT AS n_symbols, count(*)::BIGINT AS n_records
+FROM ({FEED_RECORDS_SQL}) WHERE symbol IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+"""
+
+FEED_FILE_AUDIT_SQL = f"""
+WITH j AS ({JUDGED_FEED_LINES_SQL}),
+a AS (
+  SELECT file_name, count(*) AS n_lines,
+    count(*) FILTER (WHERE reason IS NULL AND NOT coalesce(skipped, false)) AS n_records,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejects,
+    max(ts) FILTER (WHERE reason IS NULL AND NOT coalesce(skipped, false)) AS max_timestamp,
+    arg_max(CASE WHEN regexp_full_match(bm_text,
+                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+                 THEN try_cast(bm_text AS TIMESTAMPTZ) END,
+            line_no) FILTER (WHERE top = 'OBJECT' AND mtype = 'STATE') AS bookmark
+  FROM j GROUP BY file_name
+)
+SELECT file_name, n_lines::BIGINT AS n_lines, n_records::BIGINT AS n_records, n_rejects::BIGINT AS n_rejects,
+       max_timestamp, bookmark, coalesce(bookmark IS NOT NULL AND max_timestamp > bookmark, false) AS behind
+FROM a
+"""
