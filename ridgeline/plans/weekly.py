@@ -258,3 +258,71 @@ def signal_report_lines(spark: SparkSession, root: str, store: str | None = None
     rows = fixed_size_rebalance(spark, root, store=store)
     newest = rows.agg(F.max("updatedat").alias("updatedat"))
     return rows.join(newest, "updatedat", "left_semi").select("symbol", "updatedat", signal_label().alias("label"))
+
+
+# ----------------------------------------------------------------------------
+# The incremental weekly entry point
+# ----------------------------------------------------------------------------
+
+
+def _apply_weekly_run(inp: Inputs, store: str, universe: DataFrame, day, previous) -> None:
+    """One Saturday applied to stored state; the run is recorded only after every output is written."""
+    spark = inp.spark
+    lit_day = F.lit(day).cast("date")
+    pages = extract_quotes(inp.raw("quote_pages").filter(utc_date("fetched_at") == lit_day))
+    replace_partitions(quote_ops.weekly_quotes(universe, pages, day), f"{store}/quotes", ["updatedat"])
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{store}/quotes").filter(F.col("updatedat") == lit_day)
+    replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"])
+    ranks = spark.read.schema(schemas.RANKINGS).parquet(f"{store}/rankings").filter(F.col("updatedat") <= lit_day)
+    current = sig.current_list(ranks)
+    signal_path, history_path = f"{store}/signals", f"{store}/signal_history"
+    stored = history = None
+    if previous is not None:
+        lit_prev = F.lit(previous).cast("date")
+        stored = spark.read.parquet(signal_path).filter(F.col("run_date") == lit_prev).select(*sig.SIGNAL_COLUMNS)
+        history = spark.read.parquet(history_path).filter(F.col("run_date") == lit_prev).drop("run_date")
+    signals = sig.upsert_signals(stored, sig.weekly_changes(current, stored))
+    replace_partitions(signals.withColumn("run_date", lit_day), signal_path, ["run_date"])
+    new_signals = spark.read.parquet(signal_path).filter(F.col("run_date") == lit_day).select(*sig.SIGNAL_COLUMNS)
+    if count_breaches(signal_checks(new_signals)):
+        raise CheckFailed(f"signals of {day} breach their checks")
+    merged = sig.snapshot_signals(history, new_signals)
+    replace_partitions(merged.withColumn("run_date", lit_day), history_path, ["run_date"])
+
+
+def weekly_run_for_date(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+    """The weekly entry point: bring stored state up to ``run_date`` and return its signals.
+
+    Every scrape Saturday up to ``run_date`` (default: the latest) that is not
+    yet recorded as completed is applied in order: load and validate the
+    universe, extract that day's pages, replace the day's quotes and rankings
+    partitions, upsert the signals (kept as one version per run date),
+    merge the snapshot history, check the signals and record the run.  A stop
+    between runs resumes at the first run not completed, and a completed run
+    is never applied again.
+    """
+    inp = Inputs(spark, root)
+    store = store or new_run_dir(spark, "weekly_run_for_date")
+    log = RunLog(spark, f"{store}/_runs")
+    saturdays = [r.updatedat for r in quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")).orderBy("updatedat").collect()]
+    if run_date is None:
+        run_date = saturdays[-1]
+    from ridgeline.plans.loading import load_constituents
+
+    universe = load_constituents(spark, root, store=f"{store}/constituents").select("company", "industry", "symbol")
+    done = set(log.completed())
+    previous = None
+    for day in saturdays:
+        if day > run_date:
+            break
+        if day not in done:
+            _apply_weekly_run(inp, store, universe, day, previous)
+            log.record(day)
+        previous = day
+    if previous is None:
+        return spark.createDataFrame([], schemas.SIGNALS)
+    return (
+        spark.read.parquet(f"{store}/signals")
+        .filter(F.col("run_date") == F.lit(previous).cast("date"))
+        .select(*sig.SIGNAL_COLUMNS)
+    )
