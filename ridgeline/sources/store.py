@@ -64,3 +64,13 @@ class RunLog:
     def record(self, run_key) -> None:
         frame = self.spark.createDataFrame([(run_key,)], "run_key date")
         frame.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path)
+
+
+def null_safe_anti_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``left`` with no row of ``right`` equal in ``cols``, NULL matching NULL."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "left_anti")
