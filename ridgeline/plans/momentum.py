@@ -433,3 +433,77 @@ s AS (SELECT q.as_of, q.symbol, q.momentum, v.volatility, round(q.momentum / v.v
 p AS (SELECT *, row_number() OVER (PARTITION BY as_of ORDER BY score DESC, symbol) AS position FROM s WHERE score IS NOT NULL)
 SELECT as_of, symbol, momentum, volatility, score, position::BIGINT AS position FROM p WHERE position <= 30
 """
+
+NAIVE_MOMENTUM_SCREEN_SQL = f"""
+SELECT symbol, as_of, score, position FROM ({NAIVE_MOMENTUM_HISTORY_SQL})
+WHERE as_of = (SELECT max(quote_date) FROM exchange_quotes)
+"""
+
+VOL_ADJUSTED_SCREEN_SQL = f"""
+SELECT symbol, as_of, momentum, volatility, score, position FROM ({VOL_ADJUSTED_SCREEN_HISTORY_SQL})
+WHERE as_of = (SELECT max(quote_date) FROM exchange_quotes)
+"""
+
+_REBALANCE_INDEX_SQL = f"""
+SELECT as_of, row_number() OVER (ORDER BY as_of) AS k FROM ({_REBALANCE_DATES_SQL})
+"""
+
+REBALANCE_TRADES_SQL = f"""
+WITH p AS ({MONTHLY_PORTFOLIO_VOL_ADJUSTED_SQL}),
+d AS ({_REBALANCE_INDEX_SQL}),
+now AS (SELECT p.symbol, d.k, p.weight FROM p JOIN d USING (as_of)),
+prev AS (SELECT p.symbol, d.k + 1 AS k, p.weight FROM p JOIN d USING (as_of)),
+j AS (SELECT coalesce(now.symbol, prev.symbol) AS symbol, coalesce(now.k, prev.k) AS k,
+             coalesce(prev.weight, 0) AS old_weight, coalesce(now.weight, 0) AS new_weight
+      FROM now FULL OUTER JOIN prev ON now.symbol = prev.symbol AND now.k = prev.k)
+SELECT d.as_of, j.symbol, j.old_weight, j.new_weight, j.new_weight - j.old_weight AS change
+FROM j JOIN d USING (k)
+"""
+
+PORTFOLIO_TURNOVER_SQL = f"""
+WITH t AS ({REBALANCE_TRADES_SQL}),
+d AS ({_REBALANCE_DATES_SQL}),
+a AS (SELECT as_of, sum(abs(change)) / 2 AS turnover,
+             count(*) FILTER (WHERE old_weight = 0 AND new_weight > 0) AS names_in,
+             count(*) FILTER (WHERE old_weight > 0 AND new_weight = 0) AS names_out,
+             count(*) FILTER (WHERE new_weight > 0) AS names_held
+      FROM t GROUP BY as_of)
+SELECT d.as_of, coalesce(a.turnover, 0.0) AS turnover, coalesce(a.names_in, 0)::BIGINT AS names_in,
+       coalesce(a.names_out, 0)::BIGINT AS names_out, coalesce(a.names_held, 0)::BIGINT AS names_held
+FROM d LEFT JOIN a USING (as_of)
+"""
+
+MOMENTUM_PORTFOLIO_OVERLAP_SQL = f"""
+WITH n AS ({MONTHLY_PORTFOLIO_NAIVE_SQL}),
+v AS ({MONTHLY_PORTFOLIO_VOL_ADJUSTED_SQL}),
+d AS ({_REBALANCE_DATES_SQL}),
+c AS (
+  SELECT d.as_of,
+    (SELECT count(*) FROM n WHERE n.as_of = d.as_of) AS n_naive,
+    (SELECT count(*) FROM v WHERE v.as_of = d.as_of) AS n_adjusted,
+    (SELECT count(*) FROM n JOIN v USING (as_of, symbol) WHERE n.as_of = d.as_of) AS n_both
+  FROM d
+)
+SELECT as_of, n_naive::BIGINT AS n_naive, n_adjusted::BIGINT AS n_adjusted, n_both::BIGINT AS n_both,
+       CASE WHEN n_naive + n_adjusted - n_both <> 0 THEN n_both::DOUBLE / (n_naive + n_adjusted - n_both) END AS jaccard
+FROM c
+"""
+
+MONTHLY_RUN_FOR_DATE_SQL = f"""
+SELECT * FROM ({REBALANCE_TRADES_SQL}) WHERE as_of = (SELECT max(as_of) FROM ({_REBALANCE_DATES_SQL}))
+"""
+
+RECONCILE_EXCHANGE_QUOTES_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}),
+w AS (
+  SELECT symbol, trade_date, close, high,
+    max(high) OVER (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND CURRENT ROW) AS yh,
+    min(low) OVER (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND CURRENT ROW) AS yl
+  FROM b
+),
+q AS (SELECT DISTINCT * FROM exchange_quotes)
+SELECT q.symbol, q.quote_date, q.ltp, w.close AS bar_close, q.day_high, w.high AS bar_high,
+       q.yearlyhigh, w.yh AS bar_yearlyhigh, q.yearlylow, w.yl AS bar_yearlylow,
+       coalesce(q.ltp = w.close AND q.day_high = w.high AND q.yearlyhigh = w.yh AND q.yearlylow = w.yl, false) AS matches
+FROM q JOIN w ON q.symbol = w.symbol AND q.quote_date = w.trade_date
+"""

@@ -23,6 +23,7 @@ from ridgeline.operators import signals as sig
 from ridgeline.operators.quality import LENGTH_LIMITS, SIDES, count_breaches
 from ridgeline.operators.universe import COLUMNS as CONSTITUENT_COLUMNS
 from ridgeline.plans.common import Inputs
+from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL, CLEAN_BARS_SQL
 from ridgeline.session import new_run_dir
 from ridgeline.sources.pages import extract_quotes
 from ridgeline.sources.store import RunLog, path_exists, read_or_empty, replace_partitions
@@ -326,3 +327,37 @@ def weekly_run_for_date(spark: SparkSession, root: str, run_date=None, store: st
         .filter(F.col("run_date") == F.lit(previous).cast("date"))
         .select(*sig.SIGNAL_COLUMNS)
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, registered under their names.
+# ----------------------------------------------------------------------------
+
+QUOTES_FROM_BARS_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}),
+span AS (SELECT min(trade_date) AS lo, max(trade_date) AS hi FROM b),
+sat AS (
+  SELECT CAST(d AS DATE) AS as_of
+  FROM span, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+  WHERE dayofweek(d) = 6
+),
+w AS (
+  SELECT s.as_of, b.symbol, b.trade_date, b.close, b.high, b.low
+  FROM sat s JOIN b ON b.trade_date <= s.as_of AND b.trade_date > s.as_of - INTERVAL 365 DAYS
+)
+SELECT symbol, as_of, max(trade_date) AS last_trade_date,
+       arg_max(struct_pack(c := close, h := high), trade_date).c AS ltp,
+       arg_max(struct_pack(c := close, h := high), trade_date).h AS day_high,
+       max(high) AS yearlyhigh, min(low) AS yearlylow
+FROM w GROUP BY symbol, as_of
+"""
+
+RANKINGS_FROM_BARS_SQL = f"""
+WITH q AS ({QUOTES_FROM_BARS_SQL}),
+u AS ({ACCEPTED_UNIVERSE_SQL}),
+c AS (SELECT q.*, u.company FROM q JOIN u USING (symbol)
+      WHERE ltp IS NOT NULL AND yearlyhigh IS NOT NULL AND ltp > 20 AND ltp < 50000 AND yearlyhigh - ltp > 0)
+SELECT symbol, company, ltp, yearlyhigh, as_of AS updatedat,
+       (rank() OVER (PARTITION BY as_of ORDER BY yearlyhigh - ltp))::BIGINT AS diff_rank
+FROM c
+"""
