@@ -7,6 +7,8 @@ cross-multiplied on decimals so that, for example, 20.20 against a high of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ __all__ = [
     "signal_key",
     "signal_label",
     "utc_date",
+    "on_utc_day",
+    "as_date",
     "iso_utc",
     "record_json",
 ]
@@ -144,6 +148,22 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
+def as_date(value) -> dt.date | None:
+    """A date parameter given as a date, a datetime or ISO text."""
+    if value is None or type(value) is dt.date:
+        return value
+    if isinstance(value, dt.datetime):
+        return value.date()
+    return dt.date.fromisoformat(str(value)[:10])
+
+
+def on_utc_day(ts, day) -> Column:
+    """Instants falling on the UTC calendar date ``day``, as a range the Parquet scan can push down."""
+    day = as_date(day)
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return (_c(ts) >= F.lit(start)) & (_c(ts) < F.lit(start + dt.timedelta(days=1)))
+
+
 def iso_utc(ts) -> Column:
     """ISO-8601 UTC text of an instant with microseconds, for example 2024-07-06T03:50:10.000000Z."""
     return F.date_format(_c(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -130,12 +130,168 @@ def trailing_return(bars: DataFrame, lookback: int = 250) -> DataFrame:
 
 def rolling_52week_range(bars: DataFrame, days: int = 365) -> DataFrame:
     """Greatest high and least low of the symbol's bars in (d - days, d], and the distance below the high."""
-    w = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date")).rangeBetween(-(days - 1), 0)
-    hi = F.max("high").over(w)
-    lo = F.min("low").over(w)
-    framed = bars.select("symbol", "trade_date", "close", hi.alias("high_52w"), lo.alias("low_52w"))
+    framed = rolling_extremes(bars, days)
     pct = F.when(
         F.col("high_52w").cast("double") != 0,
         ((F.col("high_52w") - F.col("close")) * 100).cast("double") / F.col("high_52w").cast("double"),
     )
     return framed.select("symbol", "trade_date", "high_52w", "low_52w", pct.alias("pct_below_high"))
+
+
+def rolling_extremes(bars: DataFrame, days: int = 365, value_cols=("high", "low"), carry=("close",)) -> DataFrame:
+    """Greatest high and least low over each bar's window (d - days, d], per symbol.
+
+    Calendar blocks of ``days`` days split every window into a suffix of one
+    block and a prefix of the next (the van Herk / Gil-Werman decomposition).
+    Prefix and suffix extremes are running aggregates from an unbounded
+    window start, which Spark computes incrementally, and the suffix at each
+    window start is found by a running "last non-NULL" over the union of bars
+    and window-start probes.  Work is a few sorts per (symbol, block) instead of
+    re-aggregating a ~250-row frame for every bar.
+
+    Returns ``symbol, trade_date, <carry...>, high_52w, low_52w``.
+    """
+    hi, lo = value_cols
+    def block(c):
+        return F.floor(F.unix_date(c) / F.lit(days))
+
+    keyed = bars.select("symbol", "trade_date", *carry, hi, lo).withColumn("blk", block(F.col("trade_date")))
+    up = Window.partitionBy("symbol", "blk").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy("symbol", "blk").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, 0)
+    staged = keyed.select(
+        "symbol",
+        "trade_date",
+        *carry,
+        "blk",
+        F.max(hi).over(up).alias("pre_hi"),
+        F.min(lo).over(up).alias("pre_lo"),
+        F.max(hi).over(down).alias("suf_hi"),
+        F.min(lo).over(down).alias("suf_lo"),
+    )
+    start = F.date_sub("trade_date", days - 1)
+    probes = staged.select(
+        "symbol",
+        start.alias("key_date"),
+        F.lit(1).alias("kind"),
+        block(start).alias("kblk"),
+        F.lit(None).cast(bars.schema[hi].dataType).alias("suf_hi"),
+        F.lit(None).cast(bars.schema[lo].dataType).alias("suf_lo"),
+        "trade_date",
+        *carry,
+        "pre_hi",
+        "pre_lo",
+    )
+    marks = staged.select(
+        "symbol",
+        F.col("trade_date").alias("key_date"),
+        F.lit(0).alias("kind"),
+        F.col("blk").alias("kblk"),
+        "suf_hi",
+        "suf_lo",
+        F.lit(None).cast("date").alias("trade_date"),
+        *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in carry],
+        F.lit(None).cast(bars.schema[hi].dataType).alias("pre_hi"),
+        F.lit(None).cast(bars.schema[lo].dataType).alias("pre_lo"),
+    )
+    # Descending by date with bars ahead of probes on the same date: the last bar seen is the first one >= the start.
+    seen = Window.partitionBy("symbol", "kblk").orderBy(F.desc("key_date"), "kind").rowsBetween(Window.unboundedPreceding, 0)
+    looked = marks.unionByName(probes).select(
+        "kind",
+        "symbol",
+        "trade_date",
+        *carry,
+        "pre_hi",
+        "pre_lo",
+        F.last("suf_hi", ignorenulls=True).over(seen).alias("win_hi"),
+        F.last("suf_lo", ignorenulls=True).over(seen).alias("win_lo"),
+        F.last(F.when(F.col("kind") == 0, F.col("key_date")), ignorenulls=True).over(seen).alias("_hit"),
+    )
+    return looked.filter(F.col("kind") == 1).select(
+        "symbol",
+        "trade_date",
+        *carry,
+        F.greatest("pre_hi", F.when(F.col("_hit").isNotNull(), F.col("win_hi"))).alias("high_52w"),
+        F.least("pre_lo", F.when(F.col("_hit").isNotNull(), F.col("win_lo"))).alias("low_52w"),
+    )
+
+
+def extremes_at(bars: DataFrame, probes: DataFrame, days: int = 365) -> DataFrame:
+    """For each probe (symbol, as_of): the last bar, greatest high and least low in (as_of - days, as_of].
+
+    Same block decomposition as :func:`rolling_extremes`, with probe dates that
+    need not be trading days.  The suffix lookup (first bar at or after the
+    window start, in the start's block) runs first and its result rides on the
+    probe rows into the prefix lookup (last bar at or before as_of, in
+    as_of's block), so no join is needed.  Probes without a bar in their
+    window are dropped.  Returns ``symbol, as_of, last (struct of trade_date,
+    close, high), high_w, low_w``.
+    """
+
+    def block(c):
+        return F.floor(F.unix_date(c) / F.lit(days))
+
+    bar = F.struct("trade_date", "close", "high")
+    keyed = bars.select("symbol", "trade_date", "close", "high", "low").withColumn("blk", block(F.col("trade_date")))
+    up = Window.partitionBy("symbol", "blk").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy("symbol", "blk").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, 0)
+    staged = keyed.select(
+        "symbol",
+        "trade_date",
+        "blk",
+        F.max("high").over(up).alias("pre_hi"),
+        F.min("low").over(up).alias("pre_lo"),
+        F.max("high").over(down).alias("suf_hi"),
+        F.min("low").over(down).alias("suf_lo"),
+        F.max(bar).over(down).alias("suf_last"),
+        bar.alias("this_bar"),
+    )
+    price = bars.schema["high"].dataType
+    last_type = staged.schema["suf_last"].dataType
+
+    start = F.date_sub("as_of", days - 1)
+    suffix_side = staged.select(
+        "symbol", F.col("trade_date").alias("key"), F.lit(0).alias("kind"), F.col("blk").alias("kblk"),
+        "suf_hi", "suf_lo", "suf_last", F.lit(None).cast("date").alias("as_of"),
+    )
+    suffix_probes = probes.select(
+        "symbol", start.alias("key"), F.lit(1).alias("kind"), block(start).alias("kblk"),
+        F.lit(None).cast(price).alias("suf_hi"), F.lit(None).cast(price).alias("suf_lo"),
+        F.lit(None).cast(last_type).alias("suf_last"), "as_of",
+    )
+    seen_down = Window.partitionBy("symbol", "kblk").orderBy(F.desc("key"), "kind").rowsBetween(Window.unboundedPreceding, 0)
+    after_start = (
+        suffix_side.unionByName(suffix_probes)
+        .select(
+            "kind", "symbol", "as_of",
+            F.last("suf_hi", ignorenulls=True).over(seen_down).alias("s_hi"),
+            F.last("suf_lo", ignorenulls=True).over(seen_down).alias("s_lo"),
+            F.last("suf_last", ignorenulls=True).over(seen_down).alias("s_last"),
+        )
+        .filter(F.col("kind") == 1)
+    )
+    prefix_side = staged.select(
+        "symbol", F.col("trade_date").alias("key"), F.lit(0).alias("kind"), F.col("blk").alias("kblk"),
+        "pre_hi", "pre_lo", F.col("this_bar").alias("p_last"), F.lit(None).cast("date").alias("as_of"),
+        F.lit(None).cast(price).alias("s_hi"), F.lit(None).cast(price).alias("s_lo"), F.lit(None).cast(last_type).alias("s_last"),
+    )
+    prefix_probes = after_start.select(
+        "symbol", F.col("as_of").alias("key"), F.lit(1).alias("kind"), block(F.col("as_of")).alias("kblk"),
+        F.lit(None).cast(price).alias("pre_hi"), F.lit(None).cast(price).alias("pre_lo"),
+        F.lit(None).cast(last_type).alias("p_last"), "as_of", "s_hi", "s_lo", "s_last",
+    )
+    seen_up = Window.partitionBy("symbol", "kblk").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    both = (
+        prefix_side.unionByName(prefix_probes)
+        .select(
+            "kind", "symbol", "as_of", "s_hi", "s_lo", "s_last",
+            F.last("pre_hi", ignorenulls=True).over(seen_up).alias("p_hi"),
+            F.last("pre_lo", ignorenulls=True).over(seen_up).alias("p_lo"),
+            F.last("p_last", ignorenulls=True).over(seen_up).alias("p_last"),
+        )
+        .filter(F.col("kind") == 1)
+    )
+    last = F.coalesce("p_last", "s_last")
+    return both.filter(last.isNotNull()).select(
+        "symbol", "as_of", last.alias("last"),
+        F.greatest("p_hi", "s_hi").alias("high_w"), F.least("p_lo", "s_lo").alias("low_w"),
+    )

@@ -82,62 +82,39 @@ def exchange_quotes(raw: DataFrame, universe: DataFrame) -> DataFrame:
 def quotes_from_bars(bars: DataFrame, days: int = 365) -> DataFrame:
     """Weekly snapshots for every Saturday D of the bar history, derived from clean bars.
 
-    For each symbol with a bar in (D - days, D]: the last bar's close and high,
-    and the greatest high and least low over the window.  Bars are first
-    reduced to one row per (symbol, week ending Saturday); a 52-week window is
-    then a frame of 52 weekly rows plus the Saturday exactly 52 weeks back, so
-    the frame work grows with weeks, not days.
+    For each symbol with a bar in (D - days, D]: the last bar's date, close
+    and high, and the greatest high and least low over the window.  Probe
+    Saturdays are generated per symbol over the span its bars can reach, and
+    the window values come from the block decomposition of
+    :func:`ridgeline.operators.bars.extremes_at`.
     """
-    if days != 365:
-        raise ValueError("weekly snapshots use the 365-day window")
-    week_end = F.next_day(F.date_sub("trade_date", 1), "Sat")
-    last = F.max(F.struct("trade_date", "close", "high")).alias("last")
-    on_saturday = F.col("trade_date") == F.col("week_end")
-    weekly = bars.withColumn("week_end", week_end).groupBy("symbol", "week_end").agg(
-        last,
-        F.max("high").alias("wk_high"),
-        F.min("low").alias("wk_low"),
-        F.max(F.when(on_saturday, F.struct("trade_date", "close", "high"))).alias("sat_last"),
-        F.max(F.when(on_saturday, F.col("high"))).alias("sat_high"),
-        F.min(F.when(on_saturday, F.col("low"))).alias("sat_low"),
-    )
-    # The history's span is two dates: one small aggregate, used as literals.
+    from ridgeline.operators.bars import extremes_at
+
     span = bars.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         return bars.sparkSession.createDataFrame([], QUOTES_FROM_BARS_SCHEMA)
     first_sat = F.next_day(F.date_sub(F.lit(span["lo"]), 1), "Sat")
     last_sat = F.date_sub(F.next_day(F.lit(span["hi"]), "Sat"), 7)
-    bounds = weekly.groupBy("symbol").agg(F.min("week_end").alias("first_week"), F.max("week_end").alias("last_week"))
-    # Candidate Saturdays per symbol; those without a bar in their window are dropped below.
-    dense = bounds.select(
+    bounds = bars.groupBy("symbol").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    probes = bounds.select(
         "symbol",
         F.explode(
             F.sequence(
-                F.greatest("first_week", first_sat),
-                F.least(F.date_add("last_week", 364), last_sat),
+                F.greatest(F.next_day(F.date_sub("first", 1), "Sat"), first_sat),
+                F.least(F.date_add("last", days - 1), last_sat),
                 F.expr("interval 7 days"),
             )
         ).alias("as_of"),
     )
-    grid = dense.join(weekly.withColumnRenamed("week_end", "as_of"), ["symbol", "as_of"], "left")
-    wk = F.floor(F.unix_date("as_of") / 7)
-    w52 = Window.partitionBy("symbol").orderBy(wk).rangeBetween(-51, 0)
-    back52 = Window.partitionBy("symbol").orderBy(wk).rangeBetween(-52, -52)
-    framed = grid.select(
-        "symbol",
-        "as_of",
-        F.greatest(F.max("last").over(w52), F.max("sat_last").over(back52)).alias("last"),
-        F.greatest(F.max("wk_high").over(w52), F.max("sat_high").over(back52)).alias("yearlyhigh"),
-        F.least(F.min("wk_low").over(w52), F.min("sat_low").over(back52)).alias("yearlylow"),
-    )
-    return framed.filter(F.col("last").isNotNull()).select(
+    found = extremes_at(bars, probes, days)
+    return found.select(
         "symbol",
         "as_of",
         F.col("last.trade_date").alias("last_trade_date"),
         F.col("last.close").alias("ltp"),
         F.col("last.high").alias("day_high"),
-        "yearlyhigh",
-        "yearlylow",
+        F.col("high_w").alias("yearlyhigh"),
+        F.col("low_w").alias("yearlylow"),
     )
 
 

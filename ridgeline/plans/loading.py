@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline import schemas
-from ridgeline.functions.columns import utc_date
+from ridgeline.functions.columns import as_date, on_utc_day, utc_date
 from ridgeline.operators import bars as bar_ops
 from ridgeline.operators import quotes as quote_ops
 from ridgeline.operators.quality import count_breaches
@@ -32,7 +32,7 @@ def load_constituents(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     lengths) and only then overwrite ``universe``; the same input always
     leaves the same table.
     """
-    inp = Inputs(spark, root, as_of)
+    inp = Inputs(spark, root, as_date(as_of))
     store = store or new_run_dir(spark, "load_constituents")
     rejected_constituents(inp.raw("constituents")).write.mode("overwrite").parquet(f"{store}/quarantine")
     accepted = inp.universe
@@ -94,8 +94,9 @@ def extract_page_quotes(spark: SparkSession, root: str) -> DataFrame:
 def weekly_quote_load(spark: SparkSession, root: str, run_date=quote_ops.DEFAULT_RUN_DATE, store: str | None = None) -> DataFrame:
     """The quotes table of one Saturday, stored in its date partition (a reload replaces it)."""
     inp = Inputs(spark, root)
+    run_date = as_date(run_date)
     store = store or new_run_dir(spark, "weekly_quote_load")
-    day_pages = inp.raw("quote_pages").filter(utc_date("fetched_at") == F.lit(run_date).cast("date"))
+    day_pages = inp.raw("quote_pages").filter(on_utc_day("fetched_at", run_date))
     from ridgeline.sources.pages import extract_quotes
 
     quotes = quote_ops.weekly_quotes(inp.universe, extract_quotes(day_pages), run_date)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridgeline import schemas
-from ridgeline.functions.columns import gap, in_price_band, naive_momentum, ratio, within_pct
+from ridgeline.functions.columns import as_date, gap, in_price_band, naive_momentum, ratio, within_pct
 from ridgeline.operators import bars as bar_ops
 from ridgeline.operators import portfolio as pf
 from ridgeline.operators import screens
@@ -24,7 +24,7 @@ DECIMALS = pf.SCORE_DECIMALS
 def _on_date(quotes: DataFrame, as_of) -> DataFrame:
     """Quotes of ``as_of``, or of the latest snapshot date when ``as_of`` is None."""
     if as_of is not None:
-        return quotes.filter(F.col("quote_date") == F.lit(as_of).cast("date"))
+        return quotes.filter(F.col("quote_date") == F.lit(as_date(as_of)))
     latest = quotes.agg(F.max("quote_date").alias("quote_date"))
     return quotes.join(latest, "quote_date", "left_semi")
 
@@ -201,8 +201,7 @@ def monthly_run_for_date(spark: SparkSession, root: str, as_of=None, adjusted: b
     """
     inp = Inputs(spark, root)
     bars = inp.bars
-    if as_of is None:
-        as_of = pf.rebalance_dates(bars).agg(F.max("as_of")).first()[0]
+    as_of = pf.rebalance_dates(bars).agg(F.max("as_of")).first()[0] if as_of is None else as_date(as_of)
     day = F.lit(as_of).cast("date")
     known = bars.filter(F.col("trade_date") <= day)
     dates = pf.rebalance_dates(known)
@@ -225,14 +224,14 @@ def monthly_run_for_date(spark: SparkSession, root: str, as_of=None, adjusted: b
 def reconcile_exchange_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Exchange snapshots against values derived from clean bars on the same day."""
     inp = Inputs(spark, root)
-    ranges = bar_ops.rolling_52week_range(inp.bars).join(inp.bars.select("symbol", "trade_date", "close", "high"), ["symbol", "trade_date"])
+    ranges = bar_ops.rolling_extremes(inp.bars.withColumn("day_high", F.col("high")), carry=("close", "day_high"))
     quotes = inp.raw("exchange_quotes").distinct()
     joined = quotes.join(
         ranges.select(
             "symbol",
             F.col("trade_date").alias("quote_date"),
             F.col("close").alias("bar_close"),
-            F.col("high").alias("bar_high"),
+            F.col("day_high").alias("bar_high"),
             F.col("high_52w").alias("bar_yearlyhigh"),
             F.col("low_52w").alias("bar_yearlylow"),
         ),
@@ -258,7 +257,7 @@ def reconcile_page_quotes(spark: SparkSession, root: str) -> DataFrame:
     from ridgeline.functions.columns import utc_date
 
     inp = Inputs(spark, root)
-    ranges = bar_ops.rolling_52week_range(inp.bars).join(inp.bars.select("symbol", "trade_date", "close"), ["symbol", "trade_date"])
+    ranges = bar_ops.rolling_extremes(inp.bars, carry=("close",))
     bar_rows = ranges.select(
         "symbol",
         F.col("trade_date").alias("d"),

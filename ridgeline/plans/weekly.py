@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline import schemas
-from ridgeline.functions.columns import clean_text, signal_label, utc_date
+from ridgeline.functions.columns import as_date, clean_text, on_utc_day, signal_label, utc_date
 from ridgeline.operators import portfolio as pf
 from ridgeline.operators import quotes as quote_ops
 from ridgeline.operators import screens
@@ -41,7 +41,8 @@ class CheckFailed(RuntimeError):
 def near_high_screen(spark: SparkSession, root: str, run_date=quote_ops.DEFAULT_RUN_DATE, n: int = 20) -> DataFrame:
     """The first weekly buy list of one Saturday: the ``n`` stocks closest to their high in currency, within 5%."""
     inp = Inputs(spark, root)
-    day_pages = inp.raw("quote_pages").filter(utc_date("fetched_at") == F.lit(run_date).cast("date"))
+    run_date = as_date(run_date)
+    day_pages = inp.raw("quote_pages").filter(on_utc_day("fetched_at", run_date))
     quotes = quote_ops.weekly_quotes(inp.universe, extract_quotes(day_pages), run_date)
     return screens.near_high_screen(quotes, n)
 
@@ -120,7 +121,7 @@ def weekly_changes(spark: SparkSession, root: str, store: str | None = None) ->
 
 def open_positions(spark: SparkSession, root: str, on=None, store: str | None = None) -> DataFrame:
     """Open buy signals after the latest weekly run, optionally only those dated ``on``."""
-    return sig.open_positions(weekly_signal_run(spark, root, store), on)
+    return sig.open_positions(weekly_signal_run(spark, root, store), as_date(on))
 
 
 def signal_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -270,7 +271,7 @@ def _apply_weekly_run(inp: Inputs, store: str, universe: DataFrame, day, previou
     """One Saturday applied to stored state; the run is recorded only after every output is written."""
     spark = inp.spark
     lit_day = F.lit(day).cast("date")
-    pages = extract_quotes(inp.raw("quote_pages").filter(utc_date("fetched_at") == lit_day))
+    pages = extract_quotes(inp.raw("quote_pages").filter(on_utc_day("fetched_at", day)))
     replace_partitions(quote_ops.weekly_quotes(universe, pages, day), f"{store}/quotes", ["updatedat"])
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{store}/quotes").filter(F.col("updatedat") == lit_day)
     replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"])
@@ -306,8 +307,7 @@ def weekly_run_for_date(spark: SparkSession, root: str, run_date=None, store: st
     store = store or new_run_dir(spark, "weekly_run_for_date")
     log = RunLog(spark, f"{store}/_runs")
     saturdays = [r.updatedat for r in quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")).orderBy("updatedat").collect()]
-    if run_date is None:
-        run_date = saturdays[-1]
+    run_date = saturdays[-1] if run_date is None else as_date(run_date)
     from ridgeline.plans.loading import load_constituents
 
     universe = load_constituents(spark, root, store=f"{store}/constituents").select("company", "industry", "symbol")
