@@ -42,7 +42,7 @@ class Inputs:
     @cached_property
     def page_quotes(self) -> DataFrame:
         """Price and 52-week high extracted from every saved page."""
-        return extract_quotes(self.raw("quote_pages"))
+        return extract_quotes(tables.spread(self.raw("quote_pages")))
 
     @cached_property
     def exchange_quotes(self) -> DataFrame:
@@ -52,7 +52,7 @@ class Inputs:
     @cached_property
     def feed(self) -> DataFrame:
         """Every feed line, judged."""
-        return feed_src.classify_lines(self.raw("quote_feed"))
+        return feed_src.classify_lines(tables.spread(self.raw("quote_feed")))
 
     @cached_property
     def records(self) -> DataFrame:

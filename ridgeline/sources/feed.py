@@ -30,11 +30,6 @@ _DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _vtype(path: str) -> Column:
-    """JSON type name of the value at ``path``: NULL if absent, VOID if JSON null."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
-
-
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
@@ -43,58 +38,81 @@ def _iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_DATETIME_PATTERN), text.try_cast("timestamp"))
 
 
+def _field_value(name: str, dtype: str) -> Column:
+    return F.expr(f"try_variant_get(try_element_at(_rec, '{name}'), '$', '{dtype}')")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Judge every feed line.
 
     Adds ``kind`` ('record', 'skip' for SCHEMA and STATE, or 'reject'), ``reason``
-    for rejects, the typed record fields, and ``bookmark`` for STATE messages.
+    for rejects, the typed record fields, ``bookmark`` for STATE messages and
+    ``message_type``.  Each line is parsed once; the record object becomes one
+    ``map<string, variant>`` whose keys give the extra-field test and whose
+    values give the JSON type of each field.  The work is done in stacked
+    projections so that no expensive expression is evaluated twice per line.
     """
-    v = lines.withColumn("_v", F.expr("try_parse_json(line)"))
-    top = F.expr("schema_of_variant(_v)")
-    is_object = top.startswith("OBJECT")
-    mtype = F.expr("try_variant_get(_v, '$.type', 'string')")
-    stream = F.expr("try_variant_get(_v, '$.stream', 'string')")
-    rec_type = _vtype("$.record")
-    rec_keys = F.expr("map_keys(try_variant_get(_v, '$.record', 'map<string,variant>'))")
-    extra = F.size(F.array_except(rec_keys, F.array(*[F.lit(f) for f in RECORD_FIELDS]))) > 0
-
-    ts_text = F.expr("try_variant_get(_v, '$.record.timestamp', 'string')")
+    cols = list(lines.columns)
+    # Each parse sits behind a one-row explode (a Generate), which later filters
+    # on the derived columns cannot be pushed below; without it a filter such
+    # as kind = 'record' would be inlined down to the scan and parse every
+    # line once per referenced field.
+    parsed = lines.select(*cols, F.explode(F.array(F.expr("try_parse_json(line)"))).alias("_v"))
+    parts = parsed.select(
+        *cols,
+        (F.col("_v").isNotNull() & F.col("line").rlike(r"^\s*\{")).alias("_obj"),
+        F.expr("try_variant_get(_v, '$.type', 'string')").alias("_type"),
+        F.expr("try_variant_get(_v, '$.stream', 'string')").alias("_stream"),
+        F.expr(f"try_variant_get(_v, '$.value.bookmarks.{STREAM}.timestamp', 'string')").alias("_bm"),
+        F.explode(F.array(F.expr("try_variant_get(_v, '$.record', 'map<string,variant>')"))).alias("_rec"),
+    )
+    typed = parts.select(
+        *cols,
+        "_obj",
+        "_type",
+        "_stream",
+        F.col("_rec").isNotNull().alias("_rec_ok"),
+        (F.size(F.array_except(F.map_keys("_rec"), F.array(*[F.lit(f) for f in RECORD_FIELDS]))) > 0).alias("_extra"),
+        *[F.expr(f"schema_of_variant(try_element_at(_rec, '{f}'))").alias(f"_t_{f}") for f in RECORD_FIELDS],
+        _field_value("timestamp", "string").alias("_ts_text"),
+        _field_value("company", "string").alias("company"),
+        _field_value("symbol", "string").alias("symbol"),
+        _field_value("ltp", PRICE.simpleString()).alias("ltp"),
+        _field_value("yearlyhigh", PRICE.simpleString()).alias("yearlyhigh"),
+        _iso_instant(F.col("_bm")).alias("_bookmark"),
+    )
+    stamped = typed.withColumn("timestamp", _iso_instant(F.col("_ts_text")))
     wrong = F.lit(False)
     for f in STRING_FIELDS:
-        t = _vtype(f"$.record.{f}")
+        t = F.col(f"_t_{f}")
         wrong = wrong | (t.isNotNull() & (t != "VOID") & (t != "STRING"))
     for f in NUMBER_FIELDS:
-        t = _vtype(f"$.record.{f}")
+        t = F.col(f"_t_{f}")
         wrong = wrong | (t.isNotNull() & (t != "VOID") & ~_is_number(t))
-    ts_type = _vtype("$.record.timestamp")
-    wrong = wrong | ((ts_type == "STRING") & _iso_instant(ts_text).isNull())
-
-    is_record = is_object & (mtype == "RECORD")
-    is_skip = is_object & mtype.isin("SCHEMA", "STATE")
-    well_formed = is_record & (stream == STREAM) & rec_type.startswith("OBJECT")
+    wrong = wrong | ((F.col("_t_timestamp") == "STRING") & F.col("timestamp").isNull())
+    obj = F.col("_obj")
+    mtype = F.col("_type")
+    is_skip = obj & mtype.isin("SCHEMA", "STATE")
+    well_formed = obj & (mtype == "RECORD") & (F.col("_stream") == STREAM) & F.col("_rec_ok")
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable"))
-        .when(is_skip, F.lit(None))
+        F.when(~obj, F.lit("unparseable"))
+        .when(F.coalesce(is_skip, F.lit(False)), F.lit(None))
         .when(~F.coalesce(well_formed, F.lit(False)), F.lit("unknown_message"))
-        .when(extra, F.lit("extra_field"))
+        .when(F.col("_extra"), F.lit("extra_field"))
         .when(wrong, F.lit("wrong_type"))
     )
     kind = F.when(F.coalesce(is_skip, F.lit(False)), F.lit("skip")).when(reason.isNull(), F.lit("record")).otherwise(F.lit("reject"))
-    bookmark = F.when(
-        mtype == "STATE",
-        _iso_instant(F.expr(f"try_variant_get(_v, '$.value.bookmarks.{STREAM}.timestamp', 'string')")),
-    )
-    return v.select(
-        *[c for c in lines.columns],
+    return stamped.select(
+        *cols,
         kind.alias("kind"),
         reason.alias("reason"),
-        _iso_instant(ts_text).alias("timestamp"),
-        F.expr("try_variant_get(_v, '$.record.company', 'string')").alias("company"),
-        F.expr("try_variant_get(_v, '$.record.symbol', 'string')").alias("symbol"),
-        F.expr(f"try_variant_get(_v, '$.record.ltp', '{PRICE.simpleString()}')").alias("ltp"),
-        F.expr(f"try_variant_get(_v, '$.record.yearlyhigh', '{PRICE.simpleString()}')").alias("yearlyhigh"),
-        bookmark.alias("bookmark"),
-        F.when(is_object, mtype).alias("message_type"),
+        "timestamp",
+        "company",
+        "symbol",
+        "ltp",
+        "yearlyhigh",
+        F.when(obj & (mtype == "STATE"), F.col("_bookmark")).alias("bookmark"),
+        F.when(obj, mtype).alias("message_type"),
     )
 
 
