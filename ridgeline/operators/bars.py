@@ -295,3 +295,37 @@ def extremes_at(bars: DataFrame, probes: DataFrame, days: int = 365) -> DataFram
         "symbol", "as_of", last.alias("last"),
         F.greatest("p_hi", "s_hi").alias("high_w"), F.least("p_lo", "s_lo").alias("low_w"),
     )
+
+
+def last_before(values: DataFrame, probes: DataFrame, value_col: str, days: int = 365) -> DataFrame:
+    """As-of lookup: each probe row gets ``prior``, the latest value dated strictly before its ``d``.
+
+    ``values`` holds ``symbol, d, value_col`` with ``value_col`` a struct whose
+    first field is its date, so the greatest struct is the latest value.
+    ``probes`` holds ``symbol, d`` and any other columns, all kept.  Rows are
+    windowed per symbol and ``days``-long block, so a symbol with very many
+    probes spreads over many window partitions; a probe whose block holds no
+    earlier value takes the latest value of the symbol's earlier blocks, from
+    a table with one row per symbol-block.  ``prior`` is NULL when nothing
+    precedes the probe.
+    """
+    value_type = values.schema[value_col].dataType
+    extra = [c for c in probes.columns if c not in ("symbol", "d")]
+    value_rows = values.select(
+        "symbol", "d", F.lit(1).alias("kind"), F.col(value_col).alias("_v"),
+        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in extra],
+    )
+    probe_rows = probes.select("symbol", "d", F.lit(0).alias("kind"), F.lit(None).cast(value_type).alias("_v"), *extra)
+    both = value_rows.unionByName(probe_rows).withColumn("blk", F.floor(F.unix_date("d") / F.lit(days)))
+    # Probes sort before values of the same day, so a same-day value is not "before".
+    seen = Window.partitionBy("symbol", "blk").orderBy("d", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("symbol").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        both.groupBy("symbol", "blk")
+        .agg(F.max("_v").alias("block_last"))
+        .select("symbol", "blk", F.max("block_last").over(earlier).alias("carry_in"))
+    )
+    in_block = both.withColumn("in_block", F.last("_v", ignorenulls=True).over(seen)).filter(F.col("kind") == 0)
+    return in_block.join(carry, ["symbol", "blk"], "left").select(
+        "symbol", "d", *extra, F.coalesce("in_block", "carry_in").alias("prior")
+    )

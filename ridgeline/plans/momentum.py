@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ridgeline import schemas
 from ridgeline.functions.columns import as_date, gap, in_price_band, naive_momentum, ratio, within_pct
@@ -251,8 +250,8 @@ def reconcile_exchange_quotes(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_page_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Prices scraped from quote pages against the latest clean bar before the fetch date.
 
-    The as-of lookup is a window over the union of bars and pages per symbol:
-    each page takes the last bar that precedes its fetch date.
+    The as-of lookup (:func:`ridgeline.operators.bars.last_before`) gives
+    each page the last bar that precedes its fetch date.
     """
     from ridgeline.functions.columns import utc_date
 
@@ -261,25 +260,11 @@ def reconcile_page_quotes(spark: SparkSession, root: str) -> DataFrame:
     bar_rows = ranges.select(
         "symbol",
         F.col("trade_date").alias("d"),
-        F.lit(1).alias("kind"),
         F.struct(F.col("trade_date").alias("bar_date"), F.col("close").alias("bar_close"), F.col("high_52w").alias("bar_yearlyhigh")).alias("bar"),
-        F.lit(None).cast("bigint").alias("page_id"),
-        F.lit(None).cast(schemas.PRICE).alias("ltp"),
-        F.lit(None).cast(schemas.PRICE).alias("yearlyhigh"),
     )
     pages = inp.page_quotes.filter(~F.col("error"))
-    page_rows = pages.select(
-        "symbol",
-        utc_date("fetched_at").alias("d"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast(bar_rows.schema["bar"].dataType).alias("bar"),
-        "page_id",
-        "ltp",
-        "yearlyhigh",
-    )
-    w = Window.partitionBy("symbol").orderBy("d", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    both = bar_rows.unionByName(page_rows).withColumn("prior", F.last("bar", ignorenulls=True).over(w))
-    found = both.filter((F.col("kind") == 0) & F.col("prior").isNotNull())
+    page_rows = pages.select("symbol", utc_date("fetched_at").alias("d"), "page_id", "ltp", "yearlyhigh")
+    found = bar_ops.last_before(bar_rows, page_rows, "bar").filter(F.col("prior").isNotNull())
     return found.select(
         "page_id",
         "symbol",

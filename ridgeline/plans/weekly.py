@@ -183,10 +183,13 @@ def quotes_from_bars(spark: SparkSession, root: str) -> DataFrame:
     return quote_ops.quotes_from_bars(Inputs(spark, root).bars)
 
 
-def _bar_rankings(inp: Inputs, path: str) -> DataFrame:
+def _bar_ranking_rows(inp: Inputs) -> DataFrame:
     q = quote_ops.quotes_from_bars(inp.bars).join(inp.universe.select("symbol", "company"), "symbol")
-    ranks = screens.rankings(q.withColumnRenamed("as_of", "updatedat"))
-    replace_partitions(ranks, path, ["updatedat"])
+    return screens.rankings(q.withColumnRenamed("as_of", "updatedat"))
+
+
+def _bar_rankings(inp: Inputs, path: str) -> DataFrame:
+    replace_partitions(_bar_ranking_rows(inp), path, ["updatedat"])
     return inp.spark.read.parquet(path).select(*schemas.RANKINGS.fieldNames())
 
 
@@ -197,23 +200,28 @@ def rankings_from_bars(spark: SparkSession, root: str, store: str | None = None)
     return _bar_rankings(inp, f"{store}/rankings")
 
 
-def _bar_replay(spark: SparkSession, root: str, store: str | None, job: str):
+def _bar_replay(spark: SparkSession, root: str):
+    """Listings and runs of the whole bar history.
+
+    The ranking rows are an intermediate here, read twice (run dates and the
+    per-date cut), so they are checkpointed rather than written as a table
+    with one partition per date.
+    """
     inp = Inputs(spark, root)
-    store = store or new_run_dir(spark, job)
-    ranks = _bar_rankings(inp, f"{store}/rankings")
+    ranks = _bar_ranking_rows(inp).checkpoint()
     runs = sig.index_runs(ranks.select("updatedat")).checkpoint()
     return sig.listings(ranks, runs), runs
 
 
-def signal_events_from_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def signal_events_from_bars(spark: SparkSession, root: str) -> DataFrame:
     """Entries and exits of the weekly top-20 list for every Saturday of the bar history."""
-    listed, runs = _bar_replay(spark, root, store, "signal_events_from_bars")
+    listed, runs = _bar_replay(spark, root)
     return sig.signal_events(listed, runs)
 
 
-def signal_holding_periods(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def signal_holding_periods(spark: SparkSession, root: str) -> DataFrame:
     """Every spell a symbol spent on the weekly list over the bar history."""
-    listed, runs = _bar_replay(spark, root, store, "signal_holding_periods")
+    listed, runs = _bar_replay(spark, root)
     return sig.holding_periods(sig.listing_events(listed, runs), runs)
 
 

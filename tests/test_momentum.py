@@ -82,3 +82,30 @@ def test_rebalance_dates_weights_and_trades(spark):
     }
     turn = {r.as_of: (r.turnover, r.names_in, r.names_out, r.names_held) for r in pf.turnover(pf.rebalance_trades(weights, dates), dates).collect()}
     assert turn[days[2]] == (0.5, 1, 1, 2) and turn[days[4]] == (0.5, 0, 1, 1)
+
+
+def test_last_before_crosses_blocks(spark):
+    d = dt.date
+    # Values of one symbol with a gap of more than a year between them, so
+    # some probes must take a value from an earlier 365-day block.
+    values = [("A", d(2020, 1, 1)), ("A", d(2023, 6, 1)), ("A", d(2023, 6, 3)), ("B", d(2022, 2, 2))]
+    probes = [
+        ("A", d(2019, 12, 31), 1),  # nothing before
+        ("A", d(2020, 1, 1), 2),  # same-day value does not count
+        ("A", d(2022, 12, 30), 3),  # two blocks after the last value
+        ("A", d(2023, 6, 1), 4),
+        ("A", d(2023, 6, 2), 5),
+        ("A", d(2023, 6, 4), 6),
+        ("A", d(2023, 6, 4), 7),  # repeated probe date
+        ("B", d(2030, 1, 1), 8),
+        ("C", d(2023, 1, 1), 9),  # symbol without values
+        (None, d(2023, 1, 1), 10),
+    ]
+    vdf = spark.createDataFrame(values, "symbol string, d date").withColumn("v", F.struct(F.col("d").alias("at"), F.lit(1).alias("x")))
+    pdf = spark.createDataFrame(probes, "symbol string, d date, id int")
+    got = {r.id: (r.prior.at if r.prior else None) for r in bar_ops.last_before(vdf, pdf, "v").collect()}
+    expected = {}
+    for sym, day, pid in probes:
+        before = [vd for vs, vd in values if vs == sym and sym is not None and vd < day]
+        expected[pid] = max(before) if before else None
+    assert got == expected
