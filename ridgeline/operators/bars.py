@@ -52,13 +52,23 @@ def clean_bars(raw: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_keys(raw: DataFrame, universe: DataFrame) -> DataFrame:
-    """(symbol, trade_date) keys of accepted symbols delivered with more than one distinct row."""
+def clean_bars_flagged(raw: DataFrame, universe: DataFrame) -> DataFrame:
+    """:func:`clean_bars` plus ``conflicting``: whether the key arrived as more than one distinct row.
+
+    One aggregation gives both: the key's rows differ exactly when the least
+    and the greatest of its full rows (ticker included) differ, and ``min`` /
+    ``max`` combine map-side like the winner, so the bars shuffle once.
+    """
+    winner = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w")
+    full_row = F.struct(*[F.col(c) for c in ("ticker",) + BAR_VALUES])
     return (
         known_bars(raw, universe)
         .groupBy("symbol", "trade_date")
-        .agg(F.count_distinct(F.struct(*[F.col(c) for c in ("ticker",) + BAR_VALUES])).alias("n_versions"))
-        .filter("n_versions > 1")
+        .agg(winner, F.min(full_row).alias("lo"), F.max(full_row).alias("hi"))
+        .select(
+            "symbol", "trade_date", *[F.col(f"w.{c}").alias(c) for c in BAR_VALUES],
+            (F.col("lo") != F.col("hi")).alias("conflicting"),
+        )
     )
 
 

@@ -47,15 +47,21 @@ def clean_daily_bars(spark: SparkSession, root: str, store: str | None = None) -
     """Clean vendor bars and store them partitioned by year.
 
     Bars of unknown tickers go to ``quarantine``; keys delivered with
-    conflicting rows are reported in ``conflicts``.
+    conflicting rows are reported in ``conflicts``.  The stored bars keep a
+    ``conflicting`` flag from the same aggregation that picks the winners, so
+    the bars are shuffled once and the report is a filtered read of one
+    boolean column (row groups without a conflict are skipped by their
+    statistics).
     """
     inp = Inputs(spark, root)
     store = store or new_run_dir(spark, "clean_daily_bars")
     raw = inp.raw("daily_bars")
     bar_ops.unknown_bars(raw, inp.universe).write.mode("overwrite").parquet(f"{store}/quarantine")
-    bar_ops.conflicting_keys(raw, inp.universe).write.mode("overwrite").parquet(f"{store}/conflicts")
-    replace_partitions(inp.bars.withColumn("year", F.year("trade_date")), f"{store}/bars", ["year"])
-    return spark.read.parquet(f"{store}/bars").select(*schemas.CLEAN_BARS.fieldNames())
+    flagged = bar_ops.clean_bars_flagged(raw, inp.universe)
+    replace_partitions(flagged.withColumn("year", F.year("trade_date")), f"{store}/bars", ["year"])
+    stored = spark.read.parquet(f"{store}/bars")
+    stored.filter(F.col("conflicting")).select("symbol", "trade_date").write.mode("overwrite").parquet(f"{store}/conflicts")
+    return stored.select(*schemas.CLEAN_BARS.fieldNames())
 
 
 def bars_quality_report(spark: SparkSession, root: str) -> DataFrame:

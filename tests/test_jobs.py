@@ -70,3 +70,22 @@ def test_volatility_percentiles_within_rank_bound(spark, data_root):
         for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_clean_bars_conflict_report(spark, data_root, scratch):
+    import pyarrow.parquet as pq
+
+    root = os.path.join(data_root, "odd")
+    kept = {(r.symbol, r.trade_date) for r in loading.clean_daily_bars(spark, root, store=scratch).select("symbol", "trade_date").collect()}
+    reported = {(r.symbol, r.trade_date) for r in spark.read.parquet(f"{scratch}/conflicts").collect()}
+    accepted = {r.symbol for r in Inputs(spark, root).universe.select("symbol").collect()}
+    versions = {}
+    for row in pq.read_table(os.path.join(root, "daily_bars.parquet")).to_pylist():
+        ticker = row["ticker"]
+        symbol = ticker[:-3] if ticker is not None and ticker.endswith(".NS") else ticker
+        if symbol in accepted:
+            full = tuple(row[c] for c in ("ticker", "open", "high", "low", "close", "volume"))
+            versions.setdefault((symbol, row["trade_date"]), set()).add(full)
+    assert kept == set(versions)
+    assert reported == {k for k, v in versions.items() if len(v) > 1}
+    assert reported
