@@ -72,6 +72,23 @@ def near_high_screen(quotes: DataFrame, n: int = LIST_SIZE, pct: float = NEAR_PC
     return tag_signal(listed, "buy")
 
 
+def near_high_breadth(quotes: DataFrame, keys: list[str], pct: float = NEAR_PCT) -> DataFrame:
+    """Per group: quoted rows, rows that are gap candidates within ``pct`` of price, and their share.
+
+    A plain grouped count that combines map-side, so a large group costs no
+    more than a small one.  Groups without a quoted row are left out.
+    """
+    quoted = F.col("ltp").isNotNull() & F.col("yearlyhigh").isNotNull()
+    near = quoted & in_price_band("ltp") & (gap() > 0) & within_pct(pct=pct)
+    agg = quotes.groupBy(*keys).agg(F.count_if(quoted).alias("n_quoted"), F.count_if(near).alias("n_near"))
+    return agg.filter("n_quoted > 0").select(
+        *keys,
+        F.col("n_quoted").cast("bigint").alias("n_quoted"),
+        F.col("n_near").cast("bigint").alias("n_near"),
+        (F.col("n_near").cast("double") / F.col("n_quoted").cast("double")).alias("share"),
+    )
+
+
 def top_by_score(scores: DataFrame, k: int, date_col: str = "as_of", score_col: str = "score", group_cols=()) -> DataFrame:
     """Per date (and group), the ``k`` highest non-NULL, non-NaN scores, ties by symbol; adds ``position``."""
     w = Window.partitionBy(date_col, *group_cols).orderBy(F.desc(score_col), F.asc("symbol"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline import schemas
-from ridgeline.functions.columns import as_date, gap, in_price_band, naive_momentum, ratio, within_pct
+from ridgeline.functions.columns import as_date, naive_momentum, ratio
 from ridgeline.operators import bars as bar_ops
 from ridgeline.operators import portfolio as pf
 from ridgeline.operators import screens
@@ -78,17 +78,7 @@ def near_high_screen_history(spark: SparkSession, root: str, n: int = 20) -> Dat
 def industry_near_high_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Per industry and snapshot date, the share of quoted stocks within 5% of their high."""
     inp = Inputs(spark, root)
-    q = inp.exchange_quotes
-    quoted = F.col("ltp").isNotNull() & F.col("yearlyhigh").isNotNull()
-    near = quoted & in_price_band("ltp") & (gap() > 0) & within_pct()
-    agg = q.groupBy("quote_date", "industry").agg(F.count_if(quoted).alias("n_quoted"), F.count_if(near).alias("n_near"))
-    return agg.filter("n_quoted > 0").select(
-        "quote_date",
-        "industry",
-        F.col("n_quoted").cast("bigint").alias("n_quoted"),
-        F.col("n_near").cast("bigint").alias("n_near"),
-        (F.col("n_near").cast("double") / F.col("n_quoted").cast("double")).alias("share"),
-    )
+    return screens.near_high_breadth(inp.exchange_quotes, ["quote_date", "industry"])
 
 
 def _vol_adjusted(inp: Inputs, quotes: DataFrame, k: int) -> DataFrame:

@@ -200,6 +200,17 @@ def rankings_from_bars(spark: SparkSession, root: str, store: str | None = None)
     return _bar_rankings(inp, f"{store}/rankings")
 
 
+def near_high_breadth_from_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Per Saturday of the bar history: how many quoted constituents sit within 5% of their 52-week high.
+
+    Market breadth for the weekly screen over years of history: the share of
+    symbols that pass the candidate rules (price band, below the high) and the
+    5% test on the bar-derived weekly quotes, one row per Saturday.
+    """
+    inp = Inputs(spark, root)
+    return screens.near_high_breadth(quote_ops.quotes_from_bars(inp.bars), ["as_of"])
+
+
 def _bar_replay(spark: SparkSession, root: str):
     """Listings and runs of the whole bar history.
 
@@ -360,6 +371,20 @@ SELECT symbol, as_of, max(trade_date) AS last_trade_date,
 FROM w GROUP BY symbol, as_of
 """
 
+NEAR_HIGH_BREADTH_FROM_BARS_SQL = f"""
+WITH q AS ({QUOTES_FROM_BARS_SQL}),
+f AS (
+  SELECT as_of,
+         ltp IS NOT NULL AND yearlyhigh IS NOT NULL AS quoted,
+         ltp IS NOT NULL AND yearlyhigh IS NOT NULL AND ltp > 20 AND ltp < 50000
+           AND yearlyhigh - ltp > 0 AND (yearlyhigh - ltp) * 100 <= 5 * ltp AS near
+  FROM q
+),
+a AS (SELECT as_of, count(*) FILTER (WHERE quoted) AS n_quoted, count(*) FILTER (WHERE near) AS n_near FROM f GROUP BY as_of)
+SELECT as_of, n_quoted::BIGINT AS n_quoted, n_near::BIGINT AS n_near, n_near::DOUBLE / n_quoted::DOUBLE AS share
+FROM a WHERE n_quoted > 0
+"""
+
 RANKINGS_FROM_BARS_SQL = f"""
 WITH q AS ({QUOTES_FROM_BARS_SQL}),
 u AS ({ACCEPTED_UNIVERSE_SQL}),
