@@ -10,7 +10,7 @@ from ridgeline.operators import feed as feed_ops
 from ridgeline.operators import screens
 from ridgeline.operators import signals as sig
 from ridgeline.plans.common import Inputs
-from ridgeline.session import new_run_dir
+from ridgeline.session import cut_lineage, new_run_dir
 from ridgeline.sources import feed as feed_src
 from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL
 from ridgeline.sources.store import replace_partitions
@@ -25,7 +25,7 @@ def ingest_quote_feed(spark: SparkSession, root: str, store: str | None = None)
     """
     inp = Inputs(spark, root)
     store = store or new_run_dir(spark, "ingest_quote_feed")
-    judged = inp.feed.checkpoint()
+    judged = cut_lineage(inp.feed)
     feed_src.feed_rejects(judged).write.mode("append").parquet(f"{store}/quarantine")
     feed_src.feed_records(judged).write.mode("append").parquet(f"{store}/records")
     return spark.read.schema(schemas.FEED_RECORDS).parquet(f"{store}/records")
@@ -78,11 +78,11 @@ def weekly_signal_run_from_feed(spark: SparkSession, root: str, store: str | Non
     """The weekly buy/sell replay fed by the quote feed: Saturday quotes from each symbol's latest record."""
     inp = Inputs(spark, root)
     store = store or new_run_dir(spark, "weekly_signal_run_from_feed")
-    records = inp.records.checkpoint()
+    records = cut_lineage(inp.records)
     quotes = feed_ops.saturday_quotes(records, inp.universe)
     replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"])
     ranks = spark.read.parquet(f"{store}/rankings").select(*schemas.RANKINGS.fieldNames())
-    runs = sig.index_runs(feed_ops.feed_saturdays(records)).checkpoint()
+    runs = cut_lineage(sig.index_runs(feed_ops.feed_saturdays(records)))
     final = sig.replay_signals(sig.listings(ranks, runs), runs)
     final.write.mode("overwrite").parquet(f"{store}/signals")
     return spark.read.schema(schemas.SIGNALS).parquet(f"{store}/signals")

@@ -24,7 +24,7 @@ from ridgeline.operators.quality import LENGTH_LIMITS, SIDES, count_breaches
 from ridgeline.operators.universe import COLUMNS as CONSTITUENT_COLUMNS
 from ridgeline.plans.common import Inputs
 from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL, CLEAN_BARS_SQL
-from ridgeline.session import new_run_dir
+from ridgeline.session import cut_lineage, new_run_dir
 from ridgeline.sources.pages import extract_quotes
 from ridgeline.sources.store import RunLog, path_exists, read_or_empty, replace_partitions
 
@@ -75,7 +75,7 @@ class _Replay:
         self.inp = Inputs(spark, root)
         self.store = store or new_run_dir(spark, job)
         self.rankings = store_rankings(self.inp, f"{self.store}/rankings")
-        self.runs = _scrape_runs(self.inp).checkpoint()
+        self.runs = cut_lineage(_scrape_runs(self.inp))
         self.listed = sig.listings(self.rankings, self.runs)
 
 
@@ -219,8 +219,8 @@ def _bar_replay(spark: SparkSession, root: str):
     with one partition per date.
     """
     inp = Inputs(spark, root)
-    ranks = _bar_ranking_rows(inp).checkpoint()
-    runs = sig.index_runs(ranks.select("updatedat")).checkpoint()
+    ranks = cut_lineage(_bar_ranking_rows(inp))
+    runs = cut_lineage(sig.index_runs(ranks.select("updatedat")))
     return sig.listings(ranks, runs), runs
 
 
@@ -255,7 +255,7 @@ def fixed_size_rebalance(spark: SparkSession, root: str, size: int = pf.FIXED_SI
         replace_partitions(quote_ops.quoted_weekly(inp.universe, inp.page_quotes), staged, ["updatedat"])
     dates = [r.updatedat for r in quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")).orderBy("updatedat").collect()]
     done = set(log.completed())
-    universe = inp.universe.select("company", "symbol").checkpoint()
+    universe = cut_lineage(inp.universe.select("company", "symbol"))
     previous = None
     for day in dates:
         if day not in done:

@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -73,3 +73,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the checkpoint folder, so later stages and retries start from the files."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
