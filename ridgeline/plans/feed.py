@@ -58,8 +58,14 @@ def feed_distinct_symbols_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_late_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records that arrived after a newer record of their symbol, with their lateness in seconds."""
-    return feed_ops.late_records(Inputs(spark, root).records)
+    """Records that arrived after a newer record of their symbol, with their lateness in seconds.
+
+    The usable records are cut from their lineage once: the lateness test reads
+    them in two branches (per-bucket maxima and the in-bucket running maximum),
+    and the cut keeps the JSON parse to a single pass.
+    """
+    records = Inputs(spark, root).records
+    return feed_ops.late_records(cut_lineage(feed_ops.usable_records(records)))
 
 
 def feed_redeliveries(spark: SparkSession, root: str) -> DataFrame:
