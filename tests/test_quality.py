@@ -50,3 +50,27 @@ def test_each_fault_trips_one_check(spark):
     assert [(r.symbol, r.column_name) for r in lengths.collect()] == [("S" * 21, "symbol")]
     assert quality.check_not_null(_df(spark, CLEAN), ["symbol", "company"]).count() == 0
     assert signals.filter(F.col("buyorsell") == "buy").count() == 1
+
+
+def test_conflict_flag_edge_cases(spark):
+    from datetime import date
+    from decimal import Decimal as D
+
+    from ridgeline.operators import bars as bar_ops
+
+    universe = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",), ("DDD",)], "symbol string")
+    d1 = date(2024, 1, 2)
+    one = D("10.00")
+    rows = [
+        ("AAA", d1, one, one, one, None, 5),  # the same row twice, NULL close included: no conflict
+        ("AAA", d1, one, one, one, None, 5),
+        ("BBB", d1, one, one, one, None, 5),  # NULL against a value: conflict, the value wins
+        ("BBB", d1, one, one, one, one, 5),
+        ("CCC", d1, one, one, one, one, 5),  # two tickers for one symbol, same values: conflict
+        ("CCC.NS", d1, one, one, one, one, 5),
+        ("DDD.NS", d1, one, one, one, one, 7),  # a single delivery
+        ("ZZZ", d1, one, one, one, one, 1),  # not a constituent: not output
+    ]
+    raw = spark.createDataFrame(rows, schemas.DAILY_BARS)
+    got = {r.symbol: (r.conflicting, r.close) for r in bar_ops.clean_bars_flagged(raw, universe).collect()}
+    assert got == {"AAA": (False, None), "BBB": (True, one), "CCC": (True, one), "DDD": (False, one)}
