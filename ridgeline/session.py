@@ -8,7 +8,6 @@ created when Spark runs in local mode and no folder is configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -67,12 +66,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint root."""
+    """A fresh folder name for one run of ``job`` under the checkpoint root; the first write creates it."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    path = f"{checkpoint_root(spark)}/ridgeline-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/ridgeline-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def drop_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_run_dir` named in this run, once nothing reads it any more."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
