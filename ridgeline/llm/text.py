@@ -68,7 +68,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"]
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each span; equal contents hash equally wherever they stand."""
     up, down = _power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -100,7 +100,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     closes = ~inside[1:] & inside[:-1]
     closes[cuts] |= inside[cuts]
     ends = np.flatnonzero(closes)
-    hashes = _span_hashes(_CODES[data], starts, ends)
+    hashes = span_hashes(_CODES[data], starts, ends)
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
 
@@ -115,5 +115,5 @@ def window_hashes(words: Words, size: int) -> np.ndarray:
     last = words.first[1:][text]
     whole = (index == words.first[:-1][text]) & (last - index < size)
     ends = np.where(whole, last, np.minimum(index + size, n))
-    hashes = _span_hashes(words.hashes, index, ends)
+    hashes = span_hashes(words.hashes, index, ends)
     return np.where(whole | (index + size <= last), np.maximum(hashes, np.uint64(1)), np.uint64(0))
