@@ -95,11 +95,33 @@ def _ids(column: pa.Array, sizes: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), "<u2" if len(x.as_buffer()) == 2 * n else "<u4") for x, n in zip(column, sizes.to_pylist(), strict=True)]
 
 
+class _Distinct:
+    """Distinct tokens of documents by a table of marks, which is faster than sorting each document."""
+
+    def __init__(self) -> None:
+        self.marks = np.zeros(1 << 16, bool)
+        self.rank = np.zeros(1 << 16, np.int64)
+
+    def tokens(self, ids: np.ndarray) -> np.ndarray:
+        if ids.itemsize > 2 and ids.max() >= len(self.marks):
+            self.marks = np.zeros(int(ids.max()) + 1, bool)
+            self.rank = np.zeros(len(self.marks), np.int64)
+        self.marks[ids] = True
+        found = np.flatnonzero(self.marks)
+        self.marks[found] = False
+        return found
+
+    def counted(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokens(ids)
+        self.rank[found] = np.arange(len(found))
+        return found, np.bincount(self.rank[ids])
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << 16, np.int64)
+    counts, distinct = np.zeros(1 << 16, np.int64), _Distinct()
     for batch in batches:
         for ids in _ids(batch.column("ids"), batch.column("n")):
-            held = np.unique(ids)
+            held = distinct.tokens(ids)
             if held[-1] >= len(counts):
                 counts = np.pad(counts, (0, int(held[-1]) + 1))
             counts[held] += 1
@@ -111,10 +133,11 @@ class ShardIndex:
     """BM25 inverted index of a shard's documents."""
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        held = [np.unique(ids, return_counts=True) for ids in documents]
+        distinct = _Distinct()
+        held = [distinct.counted(ids) for ids in documents]
         sizes = np.array([len(h[0]) for h in held])
         self.first = np.concatenate([[0], np.cumsum(sizes)])
-        self.tokens = np.concatenate([h[0] for h in held]).astype(np.int64)
+        self.tokens = np.concatenate([h[0] for h in held])
         counts = np.concatenate([h[1] for h in held])
         length = np.repeat([len(ids) / mean_length for ids in documents], sizes)
         self.weights = idf[self.tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
