@@ -11,6 +11,7 @@ rest seeds the next window, so only a shard's last window can have padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -29,7 +30,7 @@ from ridgeline.session import cut_lineage, drop_run_dir, new_run_dir
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Tokens of a shard, which one task holds in memory with their index.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 # A seed asks for documents that share its most telling tokens.
 QUERY_TERMS = 16
 
@@ -44,11 +45,13 @@ class Vocabulary(NamedTuple):
 
     definition: str
     ranks: bytes
+    special_tokens: tuple[str, ...]
 
     @classmethod
     def read(cls, folder: str, name: str = "byte_bpe_50k") -> Vocabulary:
         with open(os.path.join(folder, f"{name}.json"), encoding="utf-8") as definition, open(os.path.join(folder, f"{name}.tiktoken"), "rb") as ranks:
-            return cls(definition.read(), ranks.read())
+            text = definition.read()
+            return cls(text, ranks.read(), tuple(token["content"] for token in json.loads(text)["added_tokens"]))
 
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from text to token ids, without added special tokens.
@@ -59,14 +62,15 @@ class Vocabulary(NamedTuple):
         import tiktoken
         from tokenizers import Tokenizer
 
-        exact = Tokenizer.from_str(self.definition)
-        special = [t.content for t in exact.get_added_tokens_decoder().values()]
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
         fast = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+        exact: list[Tokenizer] = []
+
         def encode(text: str) -> np.ndarray:
-            if any(s in text for s in special):
-                return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+            if any(s in text for s in self.special_tokens):
+                exact[:] = exact or [Tokenizer.from_str(self.definition)]
+                return np.array(exact[0].encode(text, add_special_tokens=False).ids, np.uint32)
             return np.array(fast.encode_ordinary(text), np.uint32)
 
         return encode

@@ -35,7 +35,7 @@ SMALL_SET = 64
 SKETCH_WORDS = 48
 # A group whose sets are compared in one task holds at most this many sets and about this many shingles.
 GROUP_SETS = 1000
-GROUP_SHINGLES = 1_000_000
+GROUP_SHINGLES = 500_000
 
 # Stands for the id of documents without one.
 NO_ID = (1 << 63) - 1
@@ -127,7 +127,7 @@ def _linked(sets: list[np.ndarray]) -> np.ndarray:
     _, column = np.unique(column[shared], return_inverse=True)
     owner = owner[shared]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    step = max(1, 8_000_000 // len(sets))
+    step = max(1, 2_000_000 // len(sets))
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
         a, b = np.searchsorted(column, [low, low + step])
         holds = np.zeros((len(sets), step), np.float32)
