@@ -179,3 +179,8 @@ def record_json(stream: str, *fields: str) -> Column:
         ),
         {"ignoreNullFields": "false"},
     )
+
+
+def saturdays(first: Column, last: Column) -> Column:
+    """Every seventh day from ``first`` to ``last``; NULL, which explodes to no row, if ``last`` comes before."""
+    return F.when(first <= last, F.sequence(first, last, F.expr("interval 7 days")))

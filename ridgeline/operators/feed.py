@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridgeline.functions.columns import utc_date
+from ridgeline.functions.columns import saturdays, utc_date
 
 QUOTE_COLUMNS = ("symbol", "timestamp", "company", "ltp", "yearlyhigh")
 
@@ -61,7 +61,7 @@ def saturday_quotes(records: DataFrame, universe: DataFrame) -> DataFrame:
     last_sat = F.date_sub(F.next_day(F.lit(span["hi"]), "Sat"), 7)
     weekly = usable.withColumn("updatedat", F.next_day(day, "Sat")).groupBy("symbol", "updatedat").agg(_latest_struct())
     starts = weekly.groupBy("symbol").agg(F.min("updatedat").alias("first"))
-    grid = starts.select("symbol", F.explode(F.sequence(F.greatest("first", first_sat), last_sat, F.expr("interval 7 days"))).alias("updatedat"))
+    grid = starts.select("symbol", F.explode(saturdays(F.greatest("first", first_sat), last_sat)).alias("updatedat"))
     w = Window.partitionBy("symbol").orderBy("updatedat").rowsBetween(Window.unboundedPreceding, 0)
     carried = grid.join(weekly, ["symbol", "updatedat"], "left").withColumn("q", F.max("q").over(w)).filter(F.col("q").isNotNull())
     return carried.join(universe.select("symbol", "company", "industry"), "symbol").select(
@@ -74,9 +74,7 @@ def feed_saturdays(records: DataFrame) -> DataFrame:
     day = utc_date("timestamp")
     span = usable_records(records).agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
     return span.select(
-        F.explode(
-            F.sequence(F.next_day(F.date_sub("lo", 1), "Sat"), F.date_sub(F.next_day("hi", "Sat"), 7), F.expr("interval 7 days"))
-        ).alias("updatedat")
+        F.explode(saturdays(F.next_day(F.date_sub("lo", 1), "Sat"), F.date_sub(F.next_day("hi", "Sat"), 7))).alias("updatedat")
     )
 
 

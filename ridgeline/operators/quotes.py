@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridgeline.functions.columns import utc_date
+from ridgeline.functions.columns import saturdays, utc_date
 
 DEFAULT_RUN_DATE = dt.date(2024, 12, 28)
 SATURDAY = 7  # dayofweek() numbering: Sunday is 1
@@ -99,11 +99,7 @@ def quotes_from_bars(bars: DataFrame, days: int = 365) -> DataFrame:
     probes = bounds.select(
         "symbol",
         F.explode(
-            F.sequence(
-                F.greatest(F.next_day(F.date_sub("first", 1), "Sat"), first_sat),
-                F.least(F.date_add("last", days - 1), last_sat),
-                F.expr("interval 7 days"),
-            )
+            saturdays(F.greatest(F.next_day(F.date_sub("first", 1), "Sat"), first_sat), F.least(F.date_add("last", days - 1), last_sat))
         ).alias("as_of"),
     )
     found = extremes_at(bars, probes, days)

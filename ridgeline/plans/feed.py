@@ -87,7 +87,7 @@ def weekly_signal_run_from_feed(spark: SparkSession, root: str, store: str | Non
     records = cut_lineage(inp.records)
     quotes = feed_ops.saturday_quotes(records, inp.universe)
     replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"])
-    ranks = spark.read.parquet(f"{store}/rankings").select(*schemas.RANKINGS.fieldNames())
+    ranks = spark.read.schema(schemas.RANKINGS).parquet(f"{store}/rankings").select(*schemas.RANKINGS.fieldNames())
     runs = cut_lineage(sig.index_runs(feed_ops.feed_saturdays(records)))
     final = sig.replay_signals(sig.listings(ranks, runs), runs)
     final.write.mode("overwrite").parquet(f"{store}/signals")

@@ -146,7 +146,7 @@ def volatility_percentiles_approx(spark: SparkSession, root: str, accuracy: int
 def _write_portfolio(weights: DataFrame, store: str) -> DataFrame:
     replace_partitions(weights, f"{store}/portfolio", ["as_of"])
     spark = weights.sparkSession
-    return spark.read.parquet(f"{store}/portfolio").select(*schemas.WEIGHTS.fieldNames())
+    return spark.read.schema(schemas.WEIGHTS).parquet(f"{store}/portfolio").select(*schemas.WEIGHTS.fieldNames())
 
 
 def monthly_portfolio_naive(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -200,7 +200,7 @@ def monthly_run_for_date(spark: SparkSession, root: str, as_of=None, adjusted: b
     store = store or new_run_dir(spark, "monthly_run_for_date")
     replace_partitions(weights.filter(F.col("as_of") == day), f"{store}/portfolio", ["as_of"])
     replace_partitions(trades, f"{store}/trades", ["as_of"])
-    return spark.read.parquet(f"{store}/trades").filter(F.col("as_of") == day).select(
+    return spark.read.schema(trades.schema).parquet(f"{store}/trades").filter(F.col("as_of") == day).select(
         "as_of", "symbol", "old_weight", "new_weight", "change"
     )
 

@@ -54,7 +54,7 @@ def store_rankings(inp: Inputs, path: str) -> DataFrame:
     """
     ranks = screens.rankings(quote_ops.quoted_weekly(inp.universe, inp.page_quotes))
     replace_partitions(ranks, path, ["updatedat"])
-    return inp.spark.read.parquet(path).select(*schemas.RANKINGS.fieldNames())
+    return inp.spark.read.schema(schemas.RANKINGS).parquet(path).select(*schemas.RANKINGS.fieldNames())
 
 
 def append_rankings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -190,7 +190,7 @@ def _bar_ranking_rows(inp: Inputs) -> DataFrame:
 
 def _bar_rankings(inp: Inputs, path: str) -> DataFrame:
     replace_partitions(_bar_ranking_rows(inp), path, ["updatedat"])
-    return inp.spark.read.parquet(path).select(*schemas.RANKINGS.fieldNames())
+    return inp.spark.read.schema(schemas.RANKINGS).parquet(path).select(*schemas.RANKINGS.fieldNames())
 
 
 def rankings_from_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

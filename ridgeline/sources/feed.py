@@ -102,8 +102,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(wrong, F.lit("wrong_type"))
     )
     kind = F.when(F.coalesce(is_skip, F.lit(False)), F.lit("skip")).when(reason.isNull(), F.lit("record")).otherwise(F.lit("reject"))
-    return stamped.select(
-        *cols,
+    # One more one-row explode keeps filters on the verdict above it, so each line is judged once.
+    verdict = F.struct(
         kind.alias("kind"),
         reason.alias("reason"),
         "timestamp",
@@ -114,6 +114,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(obj & (mtype == "STATE"), F.col("_bookmark")).alias("bookmark"),
         F.when(obj, mtype).alias("message_type"),
     )
+    return stamped.select(*cols, F.explode(F.array(verdict)).alias("_judged")).select(*cols, "_judged.*")
 
 
 RECORD_COLUMNS = ("file_name", "line_no", "received_at", "timestamp", "company", "symbol", "ltp", "yearlyhigh")

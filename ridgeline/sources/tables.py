@@ -64,15 +64,3 @@ def read_constituents_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the cluster's default parallelism before CPU-heavy row work.
-
-    A large input already has many splits and is returned unchanged; a small
-    file with one or two row groups would otherwise parse on one or two cores.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ridgeline import schemas
 from ridgeline.functions.columns import gap_pct, in_price_band, utc_date, within_pct
 from ridgeline.operators import feed as feed_ops
 from ridgeline.sources import feed as feed_src
-from ridgeline.sources.store import null_safe_anti_join, path_exists, replace_partitions
+from ridgeline.sources.store import null_safe_anti_join, path_exists, read_or_empty, replace_partitions
+
+ALERT_FIELDS = "symbol string, timestamp timestamp, ltp decimal(18,2), yearlyhigh decimal(18,2), gap_pct double"
 
 
 def read_landing(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -34,9 +37,7 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def _latest_batch(spark: SparkSession, path: str):
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.parquet(path).select(F.max("batch_id").alias("b")).first()
+    rows = read_or_empty(spark, path, "batch_id bigint").select(F.max("batch_id").alias("b")).first()
     return None if rows is None else rows["b"]
 
 
@@ -63,11 +64,11 @@ def stream_feed_ingest(spark: SparkSession, landing: str, store: str, max_files:
 
 
 def ingested_records(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/records").select(*schemas.FEED_RECORDS.fieldNames())
+    return read_or_empty(spark, f"{store}/records", schemas.FEED_RECORDS).select(*schemas.FEED_RECORDS.fieldNames())
 
 
 def ingested_rejects(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/quarantine").select(*schemas.FEED_REJECTS.fieldNames())
+    return read_or_empty(spark, f"{store}/quarantine", schemas.FEED_REJECTS).select(*schemas.FEED_REJECTS.fieldNames())
 
 
 # ----------------------------------------------------------------------------
@@ -106,23 +107,21 @@ def stream_latest_quotes(
     records = _record_stream(spark, landing, max_files)
     state = records.groupBy("symbol").agg(F.max(F.struct("timestamp", "ltp", "yearlyhigh", "company")).alias("q"))
     latest_path, alerts_path = f"{store}/latest", f"{store}/alerts"
+    versioned = StructType([*schemas.LATEST_QUOTES.fields, StructField("batch_id", LongType())])
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        prior = spark.read.parquet(latest_path).filter(F.col("batch_id") < batch_id) if path_exists(spark, latest_path) else None
+        prior = read_or_empty(spark, latest_path, versioned).filter(F.col("batch_id") < batch_id)
         updates = changed.select("symbol", "q")
-        if prior is not None:
-            last = prior.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                kept = prior.filter(F.col("batch_id") == last).select(
-                    "symbol", F.struct("timestamp", "ltp", "yearlyhigh", "company").alias("q")
-                )
-                updates = kept.unionByName(updates).groupBy("symbol").agg(F.max("q").alias("q"))
+        last = prior.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            kept = prior.filter(F.col("batch_id") == last).select("symbol", F.struct("timestamp", "ltp", "yearlyhigh", "company").alias("q"))
+            updates = kept.unionByName(updates).groupBy("symbol").agg(F.max("q").alias("q"))
         table = updates.select(
             "symbol", *[F.col(f"q.{c}").alias(c) for c in ("timestamp", "company", "ltp", "yearlyhigh")]
         ).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(table, latest_path, ["batch_id"])
         if universe is not None:
-            current = spark.read.parquet(latest_path).filter(F.col("batch_id") == batch_id)
+            current = read_or_empty(spark, latest_path, versioned).filter(F.col("batch_id") == batch_id)
             replace_partitions(near_high_alerts(current, universe).withColumn("batch_id", F.lit(batch_id)), alerts_path, ["batch_id"])
 
     _run(state.writeStream.outputMode("update").foreachBatch(merge_batch), f"{store}/_checkpoints/latest")
@@ -138,12 +137,10 @@ def current_latest_quotes(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_alerts(spark: SparkSession, store: str) -> DataFrame:
-    """The alerts of the newest complete version."""
-    path = f"{store}/alerts"
-    last = _latest_batch(spark, path)
-    if last is None:
-        return spark.createDataFrame([], "symbol string, timestamp timestamp, ltp decimal(18,2), yearlyhigh decimal(18,2), gap_pct double")
-    return spark.read.parquet(path).filter(F.col("batch_id") == last).select("symbol", "timestamp", "ltp", "yearlyhigh", "gap_pct")
+    """The alerts of the newest version of the latest quotes; none if that version raised none."""
+    last = _latest_batch(spark, f"{store}/latest")
+    stored = read_or_empty(spark, f"{store}/alerts", f"{ALERT_FIELDS}, batch_id bigint")
+    return stored.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 # ----------------------------------------------------------------------------
