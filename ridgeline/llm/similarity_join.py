@@ -210,8 +210,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Near copies mostly share their pivots, so a set joins few groups.
     shared = keys.selectExpr("node", "min(node) over (partition by key) AS pivot", "max(node) over (partition by key) AS other")
     grouped = cut_lineage(shared.filter("pivot != other").select("pivot", "node").distinct())
-    wanted = found.join(grouped.select("node").distinct(), "node").groupBy("node", "n").agg(F.min("doc_id").alias("doc_id"))
-    wanted = cut_lineage(wanted)
+    # Copies collapse before the join, so a set that very many documents share is one row of it.
+    sizes = found.filter("n > 0").groupBy("node").agg(F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    wanted = cut_lineage(sizes.join(grouped.select("node").distinct(), "node"))
     # Large groups are cut into blocks, and each pair of blocks is one group to compare.
     size = grouped.join(wanted.select("node", "n"), "node").groupBy("pivot").agg(
         F.ceil(F.greatest(F.count("*") * 2 / GROUP_SETS, F.sum("n") * 2 / GROUP_SHINGLES)).alias("blocks")
