@@ -2,7 +2,7 @@
 
 The feed is skewed (one symbol can carry a large share of all records), so
 per-symbol work is done with aggregations that combine map-side, and the one
-ordered scan per symbol (lateness) is split into hourly arrival buckets whose
+ordered scan per symbol (lateness) is split into arrival buckets of a minute whose
 carried-in maxima come from a small per-bucket aggregate.
 """
 
@@ -78,7 +78,7 @@ def feed_saturdays(records: DataFrame) -> DataFrame:
     )
 
 
-def late_records(records: DataFrame, bucket: str = "hour") -> DataFrame:
+def late_records(records: DataFrame, bucket: str = "minute") -> DataFrame:
     """Records that arrived after a newer record of their symbol, with how far behind they were.
 
     Arrival order is (received_at, file_name, line_no).  The newest earlier

@@ -81,12 +81,15 @@ def trailing_returns_on(bars: DataFrame, dates: DataFrame, lookback: int = LOOKB
     return picked.select("symbol", F.col("trade_date").alias("as_of"), (F.col("r") - 1.0).alias("ret"))
 
 
-def monthly_portfolio(bars: DataFrame, adjust_for_volatility: bool, k: int = PORTFOLIO_SIZE) -> DataFrame:
+def monthly_portfolio(
+    bars: DataFrame, adjust_for_volatility: bool, k: int = PORTFOLIO_SIZE, dates: DataFrame | None = None
+) -> DataFrame:
     """Equal-weight monthly portfolio: the ``k`` best 250-bar returns, or returns over volatility.
 
-    Returns ``as_of, symbol, score, weight`` for every picked symbol.
+    Returns ``as_of, symbol, score, weight`` for every picked symbol, on all
+    rebalance dates or those of ``dates`` alone.
     """
-    dates = rebalance_dates(bars)
+    dates = rebalance_dates(bars) if dates is None else dates
     rets = trailing_returns_on(bars, dates)
     if adjust_for_volatility:
         vol = window_volatility(bars, dates)

@@ -4,31 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridgeline import schemas
 from ridgeline.operators import feed as feed_ops
 from ridgeline.operators import screens
 from ridgeline.operators import signals as sig
 from ridgeline.plans.common import Inputs
-from ridgeline.session import cut_lineage, new_run_dir
+from ridgeline.session import cut_lineage, new_run_dir, prepare
 from ridgeline.sources import feed as feed_src
 from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL
-from ridgeline.sources.store import replace_partitions
+from ridgeline.sources.store import null_safe_anti_join, path_exists, read_partitions, replace_partitions
+
+_LINES = StructType([*schemas.FEED_RECORDS.fields, *schemas.FEED_REJECTS.fields[2:], StructField("kind", StringType())])
 
 
 def ingest_quote_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Load feed lines under the closed record schema: records appended, bad lines quarantined.
+    """Load the ``quote_feed`` table under the closed record schema; see :func:`ingest_lines`."""
+    return ingest_lines(Inputs(spark, root).raw("quote_feed"), store or new_run_dir(spark, "ingest_quote_feed"))
+
+
+def ingest_feed_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Load landing files of newline-delimited JSON messages; see :func:`ingest_lines`."""
+    return ingest_lines(feed_src.read_line_files(prepare(spark), folder), store)
+
+
+def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
+    """Append the records of feed lines to ``store``, set bad lines aside, and return all stored records.
 
-    Lines are judged once (the judged lines are checkpointed) and split into
-    the record table and the quarantine; the streaming ingest in
-    :mod:`ridgeline.streaming.feed` does the same file by file.
+    Each line is judged once and written to the partition of its outcome, records
+    and quarantine in one commit.  Landing files do not change, so lines of
+    files that the store already holds are passed over and a load can be repeated.
+    The streaming ingest in :mod:`ridgeline.streaming.feed` does the same file by file.
     """
-    inp = Inputs(spark, root)
-    store = store or new_run_dir(spark, "ingest_quote_feed")
-    judged = cut_lineage(inp.feed)
-    feed_src.feed_rejects(judged).write.mode("append").parquet(f"{store}/quarantine")
-    feed_src.feed_records(judged).write.mode("append").parquet(f"{store}/records")
-    return spark.read.schema(schemas.FEED_RECORDS).parquet(f"{store}/records")
+    spark = lines.sparkSession
+    path = f"{store}/lines"
+    if path_exists(spark, path):
+        lines = null_safe_anti_join(lines, _stored_lines(spark, store).select("file_name").distinct(), ["file_name"])
+    judged = feed_src.classify_lines(lines).filter("kind != 'skip'")
+    rejected = F.when(F.col("kind") == "reject", F.col("line"))
+    judged.withColumn("line", rejected).select(*_LINES.fieldNames()).write.mode("append").partitionBy("kind").parquet(path)
+    return feed_src.feed_records(_stored_lines(spark, store))
+
+
+def quarantined_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The lines that :func:`ingest_lines` set aside, with their reason."""
+    return feed_src.feed_rejects(_stored_lines(spark, store))
+
+
+def _stored_lines(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(_LINES).parquet(f"{store}/lines")
 
 
 def quote_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -86,9 +111,9 @@ def weekly_signal_run_from_feed(spark: SparkSession, root: str, store: str | Non
     store = store or new_run_dir(spark, "weekly_signal_run_from_feed")
     records = cut_lineage(inp.records)
     quotes = feed_ops.saturday_quotes(records, inp.universe)
-    replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"])
-    ranks = spark.read.schema(schemas.RANKINGS).parquet(f"{store}/rankings").select(*schemas.RANKINGS.fieldNames())
     runs = cut_lineage(sig.index_runs(feed_ops.feed_saturdays(records)))
+    replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"], runs.withColumnRenamed("run_date", "updatedat"))
+    ranks = read_partitions(spark, f"{store}/rankings", schemas.RANKINGS, ["updatedat"])
     final = sig.replay_signals(sig.listings(ranks, runs), runs)
     final.write.mode("overwrite").parquet(f"{store}/signals")
     return spark.read.schema(schemas.SIGNALS).parquet(f"{store}/signals")

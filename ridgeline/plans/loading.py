@@ -14,19 +14,24 @@ from ridgeline.functions.columns import as_date, on_utc_day, utc_date
 from ridgeline.operators import bars as bar_ops
 from ridgeline.operators import quotes as quote_ops
 from ridgeline.operators.quality import count_breaches
-from ridgeline.operators.universe import DEFAULT_AS_OF, rejected_constituents, universe_checks
+from ridgeline.operators.universe import DEFAULT_AS_OF, accepted_universe, rejected_constituents, universe_checks
 from ridgeline.plans.common import Inputs
 from ridgeline.session import new_run_dir
-from ridgeline.sources.store import replace_partitions
+from ridgeline.sources.store import read_partitions, replace_partitions
+from ridgeline.sources.tables import read_constituents_csv
 
 
 class ValidationError(RuntimeError):
     """A table failed the checks it must pass before it is stored."""
 
 
-def load_constituents(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+def load_constituents(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None, csv: str | None = None
+) -> DataFrame:
     """Validate the delivered constituent list and replace the stored universe with the accepted rows.
 
+    The list is the ``constituents`` table of ``root``, or the CSV file ``csv`` if given.
+
     Rejected rows go to ``quarantine`` with the check they fail.  The accepted
     rows are checked again (unique and non-NULL symbol, non-NULL company,
     lengths) and only then overwrite ``universe``; the same input always
@@ -34,8 +39,9 @@ def load_constituents(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     """
     inp = Inputs(spark, root, as_date(as_of))
     store = store or new_run_dir(spark, "load_constituents")
-    rejected_constituents(inp.raw("constituents")).write.mode("overwrite").parquet(f"{store}/quarantine")
-    accepted = inp.universe
+    delivered = read_constituents_csv(spark, csv) if csv else inp.raw("constituents")
+    rejected_constituents(delivered).write.mode("overwrite").parquet(f"{store}/quarantine")
+    accepted = accepted_universe(delivered, inp.as_of)
     breaches = count_breaches(universe_checks(accepted))
     if breaches:
         raise ValidationError(f"accepted universe fails {breaches} checks; stored universe left unchanged")
@@ -86,10 +92,8 @@ def load_exchange_quotes(spark: SparkSession, root: str, store: str | None = Non
     accepted = judged.filter(F.col("reason").isNull()).select(
         "symbol", "quote_date", "company", "industry", *quote_ops.EXCHANGE_PRICES
     )
-    replace_partitions(accepted, f"{store}/quotes", ["quote_date"])
-    return spark.read.parquet(f"{store}/quotes").select(
-        "symbol", "quote_date", "company", "industry", *quote_ops.EXCHANGE_PRICES
-    )
+    replace_partitions(accepted, f"{store}/quotes", ["quote_date"], judged.select("quote_date"))
+    return read_partitions(spark, f"{store}/quotes", accepted.schema, ["quote_date"])
 
 
 def extract_page_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -106,9 +110,10 @@ def weekly_quote_load(spark: SparkSession, root: str, run_date=quote_ops.DEFAULT
     from ridgeline.sources.pages import extract_quotes
 
     quotes = quote_ops.weekly_quotes(inp.universe, extract_quotes(day_pages), run_date)
-    replace_partitions(quotes, f"{store}/quotes", ["updatedat"])
+    today = spark.range(1).select(F.lit(run_date).cast("date").alias("updatedat"))
+    replace_partitions(quotes, f"{store}/quotes", ["updatedat"], today)
     return (
-        spark.read.parquet(f"{store}/quotes")
+        read_partitions(spark, f"{store}/quotes", schemas.QUOTES, ["updatedat"])
         .filter(F.col("updatedat") == F.lit(run_date).cast("date"))
         .select(*schemas.QUOTES.fieldNames())
     )

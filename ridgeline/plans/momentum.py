@@ -13,7 +13,7 @@ from ridgeline.operators import screens
 from ridgeline.plans.common import Inputs
 from ridgeline.plans.loading import CLEAN_BARS_SQL, EXCHANGE_QUOTES_SQL
 from ridgeline.session import new_run_dir
-from ridgeline.sources.store import replace_partitions
+from ridgeline.sources.store import read_partitions, replace_partitions
 
 NAIVE_LIST = 20
 VOL_LIST = 30
@@ -143,22 +143,21 @@ def volatility_percentiles_approx(spark: SparkSession, root: str, accuracy: int
     return agg.select("as_of", "n", F.col("p")[0].alias("p10"), F.col("p")[1].alias("p50"), F.col("p")[2].alias("p90"))
 
 
-def _write_portfolio(weights: DataFrame, store: str) -> DataFrame:
-    replace_partitions(weights, f"{store}/portfolio", ["as_of"])
-    spark = weights.sparkSession
-    return spark.read.schema(schemas.WEIGHTS).parquet(f"{store}/portfolio").select(*schemas.WEIGHTS.fieldNames())
+def _store_portfolios(bars: DataFrame, adjusted: bool, store: str) -> DataFrame:
+    replace_partitions(pf.monthly_portfolio(bars, adjusted), f"{store}/portfolio", ["as_of"], pf.rebalance_dates(bars))
+    return read_partitions(bars.sparkSession, f"{store}/portfolio", schemas.WEIGHTS, ["as_of"])
 
 
 def monthly_portfolio_naive(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Each month's first trading day, the 30 best 250-bar returns in equal weight; one partition per date."""
     store = store or new_run_dir(spark, "monthly_portfolio_naive")
-    return _write_portfolio(pf.monthly_portfolio(Inputs(spark, root).bars, False), store)
+    return _store_portfolios(Inputs(spark, root).bars, False, store)
 
 
 def monthly_portfolio_vol_adjusted(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Each month's first trading day, the 30 best 250-bar returns over volatility in equal weight."""
     store = store or new_run_dir(spark, "monthly_portfolio_vol_adjusted")
-    return _write_portfolio(pf.monthly_portfolio(Inputs(spark, root).bars, True), store)
+    return _store_portfolios(Inputs(spark, root).bars, True, store)
 
 
 def rebalance_trades(spark: SparkSession, root: str, adjusted: bool = True) -> DataFrame:
@@ -195,12 +194,13 @@ def monthly_run_for_date(spark: SparkSession, root: str, as_of=None, adjusted: b
     known = bars.filter(F.col("trade_date") <= day)
     dates = pf.rebalance_dates(known)
     last_two = dates.filter(F.col("as_of") <= day).orderBy(F.desc("as_of")).limit(2)
-    weights = pf.monthly_portfolio(known, adjusted).join(last_two, "as_of", "left_semi")
+    weights = pf.monthly_portfolio(known, adjusted, dates=last_two)
     trades = pf.rebalance_trades(weights, last_two).filter(F.col("as_of") == day)
     store = store or new_run_dir(spark, "monthly_run_for_date")
-    replace_partitions(weights.filter(F.col("as_of") == day), f"{store}/portfolio", ["as_of"])
-    replace_partitions(trades, f"{store}/trades", ["as_of"])
-    return spark.read.schema(trades.schema).parquet(f"{store}/trades").filter(F.col("as_of") == day).select(
+    today = spark.range(1).select(day.alias("as_of"))
+    replace_partitions(weights.filter(F.col("as_of") == day), f"{store}/portfolio", ["as_of"], today)
+    replace_partitions(trades, f"{store}/trades", ["as_of"], today)
+    return read_partitions(spark, f"{store}/trades", trades.schema, ["as_of"]).filter(F.col("as_of") == day).select(
         "as_of", "symbol", "old_weight", "new_weight", "change"
     )
 

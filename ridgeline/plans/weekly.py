@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ridgeline import schemas
 from ridgeline.functions.columns import as_date, clean_text, on_utc_day, signal_label, utc_date
@@ -26,7 +27,7 @@ from ridgeline.plans.common import Inputs
 from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL, CLEAN_BARS_SQL
 from ridgeline.session import cut_lineage, new_run_dir
 from ridgeline.sources.pages import extract_quotes
-from ridgeline.sources.store import RunLog, path_exists, read_or_empty, replace_partitions
+from ridgeline.sources.store import RunLog, path_exists, read_or_empty, read_partitions, replace_partitions
 
 
 class CheckFailed(RuntimeError):
@@ -50,11 +51,11 @@ def near_high_screen(spark: SparkSession, root: str, run_date=quote_ops.DEFAULT_
 def store_rankings(inp: Inputs, path: str) -> DataFrame:
     """Rank every scrape Saturday's quotes by gap and write one partition per run date.
 
-    Rerunning replaces the partitions of the dates written, never adding copies.
+    Rerunning replaces the rows of every scrape Saturday, also where none qualifies any more.
     """
     ranks = screens.rankings(quote_ops.quoted_weekly(inp.universe, inp.page_quotes))
-    replace_partitions(ranks, path, ["updatedat"])
-    return inp.spark.read.schema(schemas.RANKINGS).parquet(path).select(*schemas.RANKINGS.fieldNames())
+    replace_partitions(ranks, path, ["updatedat"], quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")))
+    return read_partitions(inp.spark, path, schemas.RANKINGS, ["updatedat"])
 
 
 def append_rankings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -286,29 +287,36 @@ def signal_report_lines(spark: SparkSession, root: str, store: str | None = None
 # ----------------------------------------------------------------------------
 
 
+def _version(spark: SparkSession, path: str, schema: StructType, run_date: Column) -> DataFrame:
+    """A stored table as one weekly run left it."""
+    stored = read_partitions(spark, path, StructType([*schema.fields, StructField("run_date", DateType())]), ["run_date"])
+    return stored.filter(F.col("run_date") == run_date).drop("run_date")
+
+
 def _apply_weekly_run(inp: Inputs, store: str, universe: DataFrame, day, previous) -> None:
     """One Saturday applied to stored state; the run is recorded only after every output is written."""
     spark = inp.spark
     lit_day = F.lit(day).cast("date")
+    today = spark.range(1).select(lit_day.alias("updatedat"), lit_day.alias("run_date"))
     pages = extract_quotes(inp.raw("quote_pages").filter(on_utc_day("fetched_at", day)))
-    replace_partitions(quote_ops.weekly_quotes(universe, pages, day), f"{store}/quotes", ["updatedat"])
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{store}/quotes").filter(F.col("updatedat") == lit_day)
-    replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"])
-    ranks = spark.read.schema(schemas.RANKINGS).parquet(f"{store}/rankings").filter(F.col("updatedat") <= lit_day)
+    replace_partitions(quote_ops.weekly_quotes(universe, pages, day), f"{store}/quotes", ["updatedat"], today)
+    quotes = read_partitions(spark, f"{store}/quotes", schemas.QUOTES, ["updatedat"]).filter(F.col("updatedat") == lit_day)
+    replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"], today)
+    ranks = read_partitions(spark, f"{store}/rankings", schemas.RANKINGS, ["updatedat"]).filter(F.col("updatedat") <= lit_day)
     current = sig.current_list(ranks)
     signal_path, history_path = f"{store}/signals", f"{store}/signal_history"
     stored = history = None
     if previous is not None:
         lit_prev = F.lit(previous).cast("date")
-        stored = spark.read.parquet(signal_path).filter(F.col("run_date") == lit_prev).select(*sig.SIGNAL_COLUMNS)
-        history = spark.read.parquet(history_path).filter(F.col("run_date") == lit_prev).drop("run_date")
+        stored = _version(spark, signal_path, schemas.SIGNALS, lit_prev)
+        history = _version(spark, history_path, schemas.SIGNAL_HISTORY, lit_prev)
     signals = sig.upsert_signals(stored, sig.weekly_changes(current, stored))
-    replace_partitions(signals.withColumn("run_date", lit_day), signal_path, ["run_date"])
-    new_signals = spark.read.parquet(signal_path).filter(F.col("run_date") == lit_day).select(*sig.SIGNAL_COLUMNS)
+    replace_partitions(signals.withColumn("run_date", lit_day), signal_path, ["run_date"], today)
+    new_signals = _version(spark, signal_path, schemas.SIGNALS, lit_day)
     if count_breaches(signal_checks(new_signals)):
         raise CheckFailed(f"signals of {day} breach their checks")
     merged = sig.snapshot_signals(history, new_signals)
-    replace_partitions(merged.withColumn("run_date", lit_day), history_path, ["run_date"])
+    replace_partitions(merged.withColumn("run_date", lit_day), history_path, ["run_date"], today)
 
 
 def weekly_run_for_date(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
@@ -341,11 +349,7 @@ def weekly_run_for_date(spark: SparkSession, root: str, run_date=None, store: st
         previous = day
     if previous is None:
         return spark.createDataFrame([], schemas.SIGNALS)
-    return (
-        spark.read.parquet(f"{store}/signals")
-        .filter(F.col("run_date") == F.lit(previous).cast("date"))
-        .select(*sig.SIGNAL_COLUMNS)
-    )
+    return _version(spark, f"{store}/signals", schemas.SIGNALS, F.lit(previous).cast("date"))
 
 
 # ----------------------------------------------------------------------------

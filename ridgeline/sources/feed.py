@@ -8,7 +8,7 @@ closed five-field record schema is checked inside the JVM without inference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import iso_utc, record_json
@@ -30,6 +30,21 @@ _DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files as (file_name, line_no, received_at, line), lines counted from 1.
+
+    Line numbers need a file's lines together, so each file is read as one row;
+    a landing file must fit a task's memory.
+    """
+    files = spark.read.text(folder, wholetext=True).filter("value != ''")
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.posexplode(lines).alias("line_no", "line"),
+    ).select("file_name", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "received_at", "line")
+
+
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 

@@ -30,6 +30,18 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
+# End tags may be left out: the start of an element ends these open ones, up to the enclosing element named last.
+_CELLS, _ROWS = {"td", "th"}, {"td", "th", "tr"}
+OMITTED_ENDS = {
+    "td": (_CELLS, {"table"}),
+    "th": (_CELLS, {"table"}),
+    "tr": (_ROWS, {"table"}),
+    "tbody": (_ROWS | {"thead", "tbody"}, {"table"}),
+    "tfoot": (_ROWS | {"thead", "tbody"}, {"table"}),
+    "li": ({"li"}, {"ul", "ol"}),
+    "option": ({"option"}, {"select"}),
+} | dict.fromkeys(("p", "div", "table", "ul", "ol", "h1", "h2", "h3"), ({"p"}, {"td", "th", "table", "button"}))
+
 
 class _Node:
     __slots__ = ("tag", "attrs", "children", "parent")
@@ -52,7 +64,17 @@ class _TreeBuilder(HTMLParser):
         self.wanted = set(wanted_ids)
         self.open_wanted = 0
 
+    def _end_omitted(self, tag):
+        ended, within = OMITTED_ENDS[tag]
+        node = self.current
+        while node is not None and node.tag not in within:
+            if node.tag in ended:
+                self.current = node.parent
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        if tag in OMITTED_ENDS:
+            self._end_omitted(tag)
         node = _Node(tag, dict(attrs), self.current)
         self.current.children.append(node)
         ident = node.attrs.get("id")

@@ -2,13 +2,15 @@
 
 Parquet has no MERGE, so upserts are written as new versions and partition
 rewrites use dynamic partition overwrite, which replaces only the partitions
-present in the written data.
+present in the written data.  A partition that is rewritten without any rows
+therefore gets a row of NULLs, which :func:`read_partitions` leaves out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,8 +29,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], rewritten: DataFrame | None = None) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    ``rewritten`` names all partitions that this write stands for.  Those without
+    rows in ``df`` lose their earlier ones too; read such a table with
+    :func:`read_partitions`.
+    """
+    if rewritten is not None:
+        df = df.unionByName(rewritten.select(*partition_cols).distinct(), allowMissingColumns=True)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -37,6 +46,12 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_cols: list[str]) -> DataFrame:
+    """The rows of a table written by :func:`replace_partitions`."""
+    values = [c for c in schema.fieldNames() if c not in partition_cols]
+    return spark.read.schema(schema).parquet(path).dropna("all", subset=values).select(*schema.fieldNames())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored Parquet table, or an empty frame of ``schema`` if it does not exist yet."""
     if path_exists(spark, path):

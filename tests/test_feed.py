@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from ridgeline import schemas
 from ridgeline.operators import feed as feed_ops
+from ridgeline.plans import feed
 from ridgeline.sources import feed as feed_src
 
 T0 = dt.datetime(2024, 7, 1, 4, 0)
@@ -113,3 +115,18 @@ def test_record_lines_round_trip(spark):
     assert (back.company, back.symbol, str(back.ltp), str(back.yearlyhigh), back.timestamp) == (
         "Made-up & Co's", "M&M", "1234.50", "1300.05", dt.datetime(2024, 7, 6, 3, 50, 10, 123456)
     )
+
+
+def test_files_are_loaded_once(spark, scratch):
+    line = '{"type": "RECORD", "stream": "momentum_stream", "record": {"symbol": "A"}}'
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/1", "w") as f:
+        f.write(f"{line}\r\n\n{line}\n")
+    store = f"{scratch}/store"
+    assert sorted((r.file_name, r.line_no, r.symbol) for r in feed.ingest_feed_files(spark, f"{scratch}/in", store).collect()) == [("1", 1, "A"), ("1", 3, "A")]
+    open(f"{scratch}/in/2", "w").close()
+    with open(f"{scratch}/in/3", "w") as f:
+        f.write(line)
+    for _ in range(2):
+        assert feed.ingest_feed_files(spark, f"{scratch}/in", store).count() == 3
+        assert [(r.file_name, r.line_no, r.reason) for r in feed.quarantined_lines(spark, store).collect()] == [("1", 2, "unparseable")]

@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from ridgeline.plans import feed, loading, momentum
 from ridgeline.plans.common import Inputs
-from ridgeline.sources import feed as feed_src
 from tests.oracle import compare
 
 
 def test_publish_round_trip(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.001")
     published = feed.publish_quote_records(spark, root, store=scratch)
-    lines = spark.read.text(f"{scratch}/records").select(
-        F.lit("published").alias("file_name"), F.lit(1).cast("bigint").alias("line_no"),
-        F.current_timestamp().alias("received_at"), F.col("value").alias("line"),
-    )
-    back = feed_src.feed_records(feed_src.classify_lines(lines)).select("company", "timestamp", "symbol", "ltp", "yearlyhigh")
-    assert lines.count() == published.count() > 0
+    for _ in range(2):
+        loaded = feed.ingest_feed_files(spark, f"{scratch}/records", f"{scratch}/loaded")
+        assert loaded.count() == published.count() > 0
+    assert feed.quarantined_lines(spark, f"{scratch}/loaded").count() == 0
+    back = loaded.select("company", "timestamp", "symbol", "ltp", "yearlyhigh")
     assert compare([tuple(r) for r in back.collect()],
                    [tuple(r) for r in published.select("company", "timestamp", "symbol", "ltp", "yearlyhigh").collect()]) == []
 

@@ -45,3 +45,13 @@ def test_extract_quotes(spark):
         assert r.error is error, pid
         assert (str(r.ltp) if r.ltp is not None else None) == ltp, pid
         assert (str(r.yearlyhigh) if r.yearlyhigh is not None else None) == high, pid
+
+
+def test_end_tags_may_be_left_out():
+    html = page("10.00", "5.00 - 20.00").replace("</td>", "").replace("</tr>", "").replace("<h1>", "<p>").replace("</h1>", "")
+    assert page_texts(html) == ["10.00", "5.00 - 20.00"]
+
+
+def test_nested_tables_keep_their_cells():
+    inner = "<table><tr><td>5.00<td> - 20.00</table>"
+    assert page_texts(page("10.00", inner)) == ["10.00", "5.00 - 20.00"]
