@@ -2,8 +2,8 @@
 
 Parquet has no MERGE, so upserts are written as new versions and partition
 rewrites use dynamic partition overwrite, which replaces only the partitions
-present in the written data.  A partition that is rewritten without any rows
-therefore gets a row of NULLs, which :func:`read_partitions` leaves out.
+present in the written data.  So that a partition can lose all its rows, each
+rewritten one gets a row of NULLs, which :func:`read_partitions` leaves out.
 """
 
 from __future__ import annotations
