@@ -81,24 +81,27 @@ def trailing_returns_on(bars: DataFrame, dates: DataFrame, lookback: int = LOOKB
     return picked.select("symbol", F.col("trade_date").alias("as_of"), (F.col("r") - 1.0).alias("ret"))
 
 
+def monthly_scores(bars: DataFrame, adjust_for_volatility: bool, dates: DataFrame) -> DataFrame:
+    """``as_of, symbol, score`` of every bar on ``dates``: the 250-bar return, or that return over volatility."""
+    rets = trailing_returns_on(bars, dates)
+    if not adjust_for_volatility:
+        return rets.select("as_of", "symbol", F.round("ret", SCORE_DECIMALS).alias("score"))
+    vol = window_volatility(bars, dates)
+    return rets.join(vol, ["symbol", "as_of"], "left").select(
+        "as_of", "symbol", F.round(ratio(F.col("ret"), F.col("volatility")), SCORE_DECIMALS).alias("score")
+    )
+
+
 def monthly_portfolio(
     bars: DataFrame, adjust_for_volatility: bool, k: int = PORTFOLIO_SIZE, dates: DataFrame | None = None
 ) -> DataFrame:
-    """Equal-weight monthly portfolio: the ``k`` best 250-bar returns, or returns over volatility.
+    """Equal-weight monthly portfolio: the ``k`` best scores of :func:`monthly_scores`.
 
     Returns ``as_of, symbol, score, weight`` for every picked symbol, on all
     rebalance dates or those of ``dates`` alone.
     """
     dates = rebalance_dates(bars) if dates is None else dates
-    rets = trailing_returns_on(bars, dates)
-    if adjust_for_volatility:
-        vol = window_volatility(bars, dates)
-        scored = rets.join(vol, ["symbol", "as_of"], "left").select(
-            "as_of", "symbol", F.round(ratio(F.col("ret"), F.col("volatility")), SCORE_DECIMALS).alias("score")
-        )
-    else:
-        scored = rets.select("as_of", "symbol", F.round("ret", SCORE_DECIMALS).alias("score"))
-    picks = top_by_score(scored, k)
+    picks = top_by_score(monthly_scores(bars, adjust_for_volatility, dates), k)
     n = F.count("*").over(Window.partitionBy("as_of"))
     return picks.select("as_of", "symbol", "score", (F.lit(1.0) / n).alias("weight"))
 

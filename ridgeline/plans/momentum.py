@@ -339,7 +339,7 @@ SELECT symbol, trade_date, high_52w, low_52w,
 FROM w
 """
 
-_REBALANCE_DATES_SQL = f"""
+REBALANCE_DATES_SQL = f"""
 SELECT min(trade_date) AS as_of FROM ({CLEAN_BARS_SQL}) GROUP BY date_trunc('month', trade_date)
 """
 
@@ -352,7 +352,7 @@ SELECT * FROM l WHERE prev_date IS NOT NULL
 """
 
 ANNUALIZED_VOLATILITY_HISTORY_SQL = f"""
-WITH d AS ({_REBALANCE_DATES_SQL}),
+WITH d AS ({REBALANCE_DATES_SQL}),
 b AS ({CLEAN_BARS_SQL}),
 on_date AS (SELECT b.symbol, d.as_of FROM b JOIN d ON b.trade_date = d.as_of),
 r AS ({_WINDOW_RETURNS_SQL}),
@@ -365,7 +365,7 @@ SELECT as_of, symbol, volatility, n_returns::BIGINT AS n_returns FROM v
 """
 
 MONTHLY_PORTFOLIO_NAIVE_SQL = f"""
-WITH d AS ({_REBALANCE_DATES_SQL}),
+WITH d AS ({REBALANCE_DATES_SQL}),
 b AS ({CLEAN_BARS_SQL}),
 l AS (SELECT symbol, trade_date, close, lag(close, 250) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM b),
 s AS (SELECT trade_date AS as_of, symbol, round(close::DOUBLE / prev::DOUBLE - 1, 6) AS score
@@ -376,7 +376,7 @@ SELECT as_of, symbol, score, 1.0 / count(*) OVER (PARTITION BY as_of) AS weight
 """
 
 MONTHLY_PORTFOLIO_VOL_ADJUSTED_SQL = f"""
-WITH d AS ({_REBALANCE_DATES_SQL}),
+WITH d AS ({REBALANCE_DATES_SQL}),
 b AS ({CLEAN_BARS_SQL}),
 l AS (SELECT symbol, trade_date, close, lag(close, 250) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM b),
 ret AS (SELECT trade_date AS as_of, symbol, close::DOUBLE / prev::DOUBLE - 1 AS ret
@@ -419,7 +419,7 @@ WHERE as_of = (SELECT max(quote_date) FROM exchange_quotes)
 """
 
 _REBALANCE_INDEX_SQL = f"""
-SELECT as_of, row_number() OVER (ORDER BY as_of) AS k FROM ({_REBALANCE_DATES_SQL})
+SELECT as_of, row_number() OVER (ORDER BY as_of) AS k FROM ({REBALANCE_DATES_SQL})
 """
 
 REBALANCE_TRADES_SQL = f"""
@@ -436,7 +436,7 @@ FROM j JOIN d USING (k)
 
 PORTFOLIO_TURNOVER_SQL = f"""
 WITH t AS ({REBALANCE_TRADES_SQL}),
-d AS ({_REBALANCE_DATES_SQL}),
+d AS ({REBALANCE_DATES_SQL}),
 a AS (SELECT as_of, sum(abs(change)) / 2 AS turnover,
              count(*) FILTER (WHERE old_weight = 0 AND new_weight > 0) AS names_in,
              count(*) FILTER (WHERE old_weight > 0 AND new_weight = 0) AS names_out,
@@ -450,7 +450,7 @@ FROM d LEFT JOIN a USING (as_of)
 MOMENTUM_PORTFOLIO_OVERLAP_SQL = f"""
 WITH n AS ({MONTHLY_PORTFOLIO_NAIVE_SQL}),
 v AS ({MONTHLY_PORTFOLIO_VOL_ADJUSTED_SQL}),
-d AS ({_REBALANCE_DATES_SQL}),
+d AS ({REBALANCE_DATES_SQL}),
 c AS (
   SELECT d.as_of,
     (SELECT count(*) FROM n WHERE n.as_of = d.as_of) AS n_naive,
@@ -464,7 +464,7 @@ FROM c
 """
 
 MONTHLY_RUN_FOR_DATE_SQL = f"""
-SELECT * FROM ({REBALANCE_TRADES_SQL}) WHERE as_of = (SELECT max(as_of) FROM ({_REBALANCE_DATES_SQL}))
+SELECT * FROM ({REBALANCE_TRADES_SQL}) WHERE as_of = (SELECT max(as_of) FROM ({REBALANCE_DATES_SQL}))
 """
 
 RECONCILE_EXCHANGE_QUOTES_SQL = f"""

@@ -212,7 +212,7 @@ def near_high_breadth_from_bars(spark: SparkSession, root: str) -> DataFrame:
     return screens.near_high_breadth(quote_ops.quotes_from_bars(inp.bars), ["as_of"])
 
 
-def _bar_replay(spark: SparkSession, root: str):
+def bar_replay(spark: SparkSession, root: str):
     """Listings and runs of the whole bar history.
 
     The ranking rows are an intermediate here, read twice (run dates and the
@@ -227,13 +227,13 @@ def _bar_replay(spark: SparkSession, root: str):
 
 def signal_events_from_bars(spark: SparkSession, root: str) -> DataFrame:
     """Entries and exits of the weekly top-20 list for every Saturday of the bar history."""
-    listed, runs = _bar_replay(spark, root)
+    listed, runs = bar_replay(spark, root)
     return sig.signal_events(listed, runs)
 
 
 def signal_holding_periods(spark: SparkSession, root: str) -> DataFrame:
     """Every spell a symbol spent on the weekly list over the bar history."""
-    listed, runs = _bar_replay(spark, root)
+    listed, runs = bar_replay(spark, root)
     return sig.holding_periods(sig.listing_events(listed, runs), runs)
 
 
@@ -275,6 +275,14 @@ def fixed_size_rebalance(spark: SparkSession, root: str, size: int = pf.FIXED_SI
     return read_or_empty(spark, out_path, schemas.PORTFOLIO).select(*schemas.PORTFOLIO.fieldNames())
 
 
+def fixed_size_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Dated entries and exits of the fixed-size list; a holding that is kept gives no row."""
+    rows = fixed_size_rebalance(spark, root, store=store)
+    runs = cut_lineage(_scrape_runs(Inputs(spark, root)))
+    held = rows.filter(F.col("buyorsell") == "buy").select("symbol", F.col("updatedat").alias("run_date")).join(runs, "run_date")
+    return sig.signal_events(held, runs)
+
+
 def signal_report_lines(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Report lines ``company - (symbol) - (side)`` for the newest date of the fixed-size list."""
     rows = fixed_size_rebalance(spark, root, store=store)
