@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from ridgeline.operators import portfolio as pf
+from ridgeline.plans import weekly
 
 DAY = dt.date(2024, 7, 13)
 
@@ -34,3 +35,16 @@ def test_first_date_buys_smallest_gaps(spark):
     held = spark.createDataFrame([], "symbol string")
     got = sorted(r.symbol for r in pf.fixed_size_step(quotes, held, DAY, size=2).collect())
     assert got == ["A", "C"]
+
+
+def test_events_match_the_stored_list(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    rows = weekly.fixed_size_rebalance(spark, tables, store=scratch).collect()
+    events = weekly.fixed_size_events(spark, tables, store=scratch).collect()
+    assert {(r.symbol, r.run_date) for r in events if r.event == "exit"} == {(r.symbol, r.updatedat) for r in rows if r.buyorsell == "sell"}
+    held = {}
+    for r in sorted(events, key=lambda r: r.run_date):
+        assert (r.event == "entry") != held.get(r.symbol, False)
+        held[r.symbol] = r.event == "entry"
+    newest = max(r.updatedat for r in rows)
+    assert {s for s, on in held.items() if on} == {r.symbol for r in rows if r.updatedat == newest and r.buyorsell == "buy"}
