@@ -1,10 +1,11 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-The corpus is tokenized once and dealt over shards by each document's rarest
-token.  A shard holds a BM25 inverted index over token ids, weighed by document
-frequencies of the whole corpus.  Its documents are taken in turn as seeds; the
-index returns a seed's best neighbours that are still unused, and these greedily
-fill the rest of the seed's window.  A document that does not fit is cut, and its
+The corpus is tokenized once, and every document looks for its best BM25 neighbour
+among all others: the corpus is indexed part by part, and each part answers all
+documents.  Documents that these neighbours connect are placed in one shard.  A
+shard holds an inverted index of its own; its documents are taken in turn as
+seeds, the index returns a seed's best neighbours that are still unused, and these
+greedily fill the rest of the seed's window.  A document that does not fit is cut, and its
 rest seeds the next window, so only a shard's last window can have padding.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
+from ridgeline.llm.similarity_join import components
 from ridgeline.llm.text import read_table
 from ridgeline.session import cut_lineage, drop_run_dir, new_run_dir
 
@@ -31,6 +33,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Tokens of a shard, which one task holds in memory with their index.
 SHARD_TOKENS = 2_000_000
+# Tokens of the documents that one broadcast index covers in the search for best neighbours.
+INDEX_TOKENS = 50_000_000
+# The search runs over files of so many documents, so that it spreads over all cores.
+SEARCH_ROWS = 5000
 # A seed asks for documents that share its most telling tokens.
 QUERY_TERMS = 16
 
@@ -77,19 +83,19 @@ class Vocabulary(NamedTuple):
 
 
 def _tokenizer(vocabulary) -> Callable:
-    """A UDF giving a text's ids as little-endian bytes, their number and the highest, which is the rarest token."""
+    """A UDF giving a text's ids as little-endian bytes, their number and the highest."""
     cache: dict[str, Callable] = {}
 
-    @arrow_udf(T.StructType().add("ids", "binary").add("n", "long").add("rarest", "integer"))
+    @arrow_udf(T.StructType().add("ids", "binary").add("n", "long").add("highest", "integer"))
     def tokenize(texts: pa.Array) -> pa.Array:
         encode = cache.get("encode") or cache.setdefault("encode", vocabulary.value.encoder())
-        ids, n, rarest = [], [], []
+        ids, n, highest = [], [], []
         for text in texts:
             found = np.append(encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
-            rarest.append(int(found.max()))
+            highest.append(int(found.max()))
             n.append(len(found))
-            ids.append((found.astype("<u2") if rarest[-1] < 1 << 16 else found.astype("<u4")).tobytes())
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(n, pa.int64()), pa.array(rarest, pa.int32())], ["ids", "n", "rarest"])
+            ids.append((found.astype("<u2") if highest[-1] < 1 << 16 else found.astype("<u4")).tobytes())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(n, pa.int64()), pa.array(highest, pa.int32())], ["ids", "n", "highest"])
 
     return tokenize
 
@@ -133,6 +139,120 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch([tokens, counts[tokens]], names=["token", "df"])
 
 
+def _bm25(idf: np.ndarray, tokens: np.ndarray, counts: np.ndarray, length: np.ndarray | float) -> np.ndarray:
+    """Weights of tokens that documents of relative ``length`` hold ``counts`` times."""
+    return idf[tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
+
+
+def _weigher(idf, mean_length: float, most: int | None = None) -> Callable:
+    """Gives each document's distinct tokens and their weights, or only those of its ``most`` telling ones."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distinct = _Distinct()
+        for batch in batches:
+            tokens, weights = [], []
+            for ids in _ids(batch.column("ids"), batch.column("n")):
+                held, counts = distinct.counted(ids)
+                weight = _bm25(idf.value, held, counts, len(ids) / mean_length)
+                if most:
+                    best = np.argsort(-weight, kind="stable")[:most]
+                    held, weight = held[best], weight[best]
+                tokens.append(held.astype("<u4").tobytes())
+                weights.append(weight.astype("<f4").tobytes())
+            yield pa.record_batch([batch.column("row"), pa.array(tokens, pa.binary()), pa.array(weights, pa.binary())], names=["row", "tokens", "weights"])
+
+    return weigh
+
+
+class Postings(NamedTuple):
+    """An inverted index of documents ``rows``, in ascending order."""
+
+    rows: np.ndarray
+    first: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, weighed: pa.Table, n_tokens: int) -> Postings:
+        weighed = weighed.sort_by("row")
+        held = [np.frombuffer(t.as_buffer(), "<u4") for t in weighed.column("tokens")]
+        tokens = np.concatenate(held)
+        order = np.argsort(tokens.astype(np.uint16) if n_tokens <= 1 << 16 else tokens, kind="stable")
+        holders = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])[order]
+        weights = np.concatenate([np.frombuffer(w.as_buffer(), "<f4") for w in weighed.column("weights")])[order]
+        first = np.concatenate([[0], np.cumsum(np.bincount(tokens, minlength=n_tokens))])
+        return cls(weighed.column("row").to_numpy(), first, holders, weights)
+
+
+_NEAREST_FIELDS = "row bigint, tokens binary, near bigint, score float"
+
+
+def _searcher(index) -> Callable:
+    """Replaces each document's neighbour where the index holds a better one."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, first, holders, weights = index.value
+        total = np.zeros(len(rows), np.float32)
+        for batch in batches:
+            row, near, score = (batch.column(c).to_numpy(zero_copy_only=False).copy() for c in ("row", "near", "score"))
+            own = np.searchsorted(rows, row)
+            for i, tokens in enumerate(batch.column("tokens")):
+                total[:] = 0
+                for token in np.frombuffer(tokens.as_buffer(), "<u4").tolist():
+                    a, b = first[token], first[token + 1]
+                    total[holders[a:b]] += weights[a:b]
+                if own[i] < len(rows) and rows[own[i]] == row[i]:
+                    total[own[i]] = 0
+                best = int(total.argmax())
+                if total[best] > score[i]:
+                    near[i], score[i] = rows[best], total[best]
+            yield pa.record_batch([batch.column("row"), batch.column("tokens"), near, score], names=["row", "tokens", "near", "score"])
+
+    return search
+
+
+def _index_parts(chunks: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """First and last of consecutive ``chunks`` (number, tokens) that hold at most ``most`` tokens together, or are one."""
+    parts: list[tuple[int, int]] = []
+    filled = 0
+    for chunk, total in sorted(chunks):
+        if parts and filled + total <= most:
+            parts[-1] = parts[-1][0], chunk
+            filled += total
+        else:
+            parts.append((chunk, chunk))
+            filled = total
+    return parts
+
+
+def best_neighbours(tokens: DataFrame, folder: str, idf, mean_length: float, index_tokens: int = INDEX_TOKENS) -> DataFrame:
+    """(row, near): for each of the ``tokens`` (row, ids, n) the document that scores best of all others.
+
+    ``near`` is the row itself if no other document shares a telling token.  The work
+    grows with the square of the corpus, since every document is compared with all
+    holders of its telling tokens.  ``folder`` takes the results between the parts.
+    """
+    spark = tokens.sparkSession
+    weighed = "row bigint, tokens binary, weights binary"
+    inputs = tokens.select("row", "ids", "n")
+    found = inputs.mapInArrow(_weigher(idf, mean_length, QUERY_TERMS), weighed).select("row", "tokens", F.col("row").alias("near"), F.lit(0.0).cast("float").alias("score"))
+    chunk = F.shiftright("row", 10)
+    parts = _index_parts([tuple(r) for r in tokens.groupBy(chunk).agg(F.sum("n")).collect()], index_tokens)
+    for i in range(len(parts) + 1):
+        path = f"{folder}/nearest-{i}"
+        found.write.option("maxRecordsPerFile", SEARCH_ROWS).parquet(path)
+        found = spark.read.schema(_NEAREST_FIELDS).parquet(path)
+        if i:
+            index.destroy()
+            drop_run_dir(spark, f"{folder}/nearest-{i - 1}")
+        if i < len(parts):
+            low, high = parts[i][0] << 10, (parts[i][1] + 1 << 10) - 1
+            part = inputs.filter(F.col("row").between(low, high)).mapInArrow(_weigher(idf, mean_length), weighed).toArrow()
+            index = spark.sparkContext.broadcast(Postings.of(part, len(idf.value)))
+            found = found.mapInArrow(_searcher(index), _NEAREST_FIELDS)
+    return found.select("row", "near")
+
+
 class ShardIndex:
     """BM25 inverted index of a shard's documents."""
 
@@ -144,7 +264,7 @@ class ShardIndex:
         self.tokens = np.concatenate([h[0] for h in held])
         counts = np.concatenate([h[1] for h in held])
         length = np.repeat([len(ids) / mean_length for ids in documents], sizes)
-        self.weights = idf[self.tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
+        self.weights = _bm25(idf, self.tokens, counts, length)
         order = np.argsort(self.tokens, kind="stable")
         self.holders = np.repeat(np.arange(len(documents)), sizes)[order]
         self.holder_weights = self.weights[order]
@@ -189,8 +309,8 @@ def fill_windows(documents: list[np.ndarray], index: ShardIndex, size: int) -> I
                     index.unused[at] = False
 
 
-def _packer(idf, mean_length: float, size: int, with_ids: bool) -> Callable:
-    def pack_shard(shard: int, rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+def _packer(idf, mean_length: float, size: int, with_ids: bool, shard_tokens: int) -> Callable:
+    def pack_shard(sequence: int, rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         documents = [ids for _, ids in rows]
         pieces = list(fill_windows(documents, ShardIndex(documents, idf.value, mean_length), size))
         doc, start, length, window, offset = np.array(pieces, np.int64).T
@@ -201,7 +321,7 @@ def _packer(idf, mean_length: float, size: int, with_ids: bool) -> Callable:
             "length": length,
             "ids_crc32": np.array([zlib.crc32(c.tobytes()) for c in cuts], np.int64),
             "doc_tokens": np.array([len(documents[d]) for d in doc], np.int64),
-            "sequence_id": window + (shard << 32),
+            "sequence_id": window + sequence,
             "offset": offset,
         }
         if with_ids:
@@ -209,37 +329,25 @@ def _packer(idf, mean_length: float, size: int, with_ids: bool) -> Callable:
         return pa.record_batch(columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, rows = None, []
+        place, sequence, filled, rows = None, 0, 0, []
         for batch in batches:
-            found = zip(batch.column("shard").to_pylist(), batch.column("doc_id").to_pylist(), _ids(batch.column("ids"), batch.column("n")), strict=True)
+            found = zip(batch.column("place").to_pylist(), batch.column("doc_id").to_pylist(), _ids(batch.column("ids"), batch.column("n")), strict=True)
             for own, doc_id, ids in found:
-                if own != shard and rows:
-                    yield pack_shard(shard, rows)
-                    rows = []
-                shard = own
+                if rows and (own != place or filled + len(ids) > shard_tokens):
+                    packed = pack_shard(sequence, rows)
+                    yield packed
+                    sequence, filled, rows = packed.column("sequence_id")[-1].as_py() + 1, 0, []
+                if own != place:
+                    place, sequence = own, own << 32
                 rows.append((doc_id, ids))
+                filled += len(ids)
         if rows:
-            yield pack_shard(shard, rows)
+            yield pack_shard(sequence, rows)
 
     return pack
 
 
-def _shard_plan(buckets: list, shard_tokens: int) -> list[tuple[int, int, int]]:
-    """(rarest token, first shard, shards): neighbouring tokens share a shard until it is full, a large one is split."""
-    plan, shard, filled = [], 0, 0
-    for token, total in sorted(buckets):
-        parts = -(-total // shard_tokens)
-        if parts > 1 or filled + total > shard_tokens:
-            shard, filled = shard + (filled > 0), 0
-        plan.append((token, shard, parts))
-        if parts > 1:
-            shard += parts
-        else:
-            filled += total
-    return plan
-
-
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE_TOKENS, with_ids: bool = True, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE_TOKENS, with_ids: bool = True, shard_tokens: int = SHARD_TOKENS, index_tokens: int = INDEX_TOKENS) -> DataFrame:
     """Pieces of documents in sequences of at most ``size`` tokens.
 
     Each row is ``length`` tokens of document ``doc_id`` from its token ``start``
@@ -252,25 +360,30 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE
     spark = docs.sparkSession
     folder = new_run_dir(spark, "packing")
     tokenize = _tokenizer(spark.sparkContext.broadcast(vocabulary))
-    tokenized = docs.select("doc_id", tokenize("text").alias("t")).select("doc_id", "t.*")
+    tokenized = docs.select("doc_id", tokenize("text").alias("t")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "t.*")
     tokenized.write.option("compression", "zstd").parquet(f"{folder}/tokens")
     tokens = spark.read.schema(tokenized.schema).parquet(f"{folder}/tokens")
     # All statistics have at most one row per token of the vocabulary.
     counts = tokens.select("ids", "n").mapInArrow(_document_frequencies, "token bigint, df bigint").groupBy("token").agg(F.sum("df").alias("df")).toArrow()
-    buckets = [(r.rarest, r.total) for r in tokens.groupBy("rarest").agg(F.sum("n").alias("total")).collect()]
-    n, total = tokens.agg(F.count("*"), F.sum("n")).first()
-    df = np.zeros(max((t for t, _ in buckets), default=0) + 2)
+    n, total, highest = tokens.agg(F.count("*"), F.sum("n"), F.max("highest")).first()
+    total, mean_length = total or 0, (total or 1) / max(1, n)
+    df = np.zeros((highest or 0) + 2)
     df[counts.column("token").to_numpy()] = counts.column("df").to_numpy()
     idf = spark.sparkContext.broadcast(np.log1p((n - df + 0.5) / (df + 0.5)))
-    plan = spark.createDataFrame(_shard_plan(buckets, shard_tokens), "rarest int, shard bigint, parts bigint")
-    part = F.pmod(F.xxhash64("doc_id", "ids"), "parts")
+    near = best_neighbours(tokens, folder, idf, mean_length, index_tokens)
+    groups = components(near.select(F.col("row").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "row")
+    # Groups follow one another, and within a group those that share their best neighbour, so a cut parts few of them.
+    order = ["group", "near", "row"]
+    placed = near.join(groups, "row", "left").select("row", "near", F.coalesce("root", "row").alias("group"))
+    placed = cut_lineage(placed.repartitionByRange(max(1, -(-total // (2 * shard_tokens))), *order).withColumn("place", F.spark_partition_id().cast("bigint")))
     fields = _PIECE_FIELDS + (", ids array<int>" if with_ids else "")
     pieces = (
-        tokens.join(F.broadcast(plan), "rarest")
-        .select((F.col("shard") + part).alias("shard"), "doc_id", "ids", "n")
-        .repartition("shard")
-        .sortWithinPartitions("shard", "doc_id", "ids")
-        .mapInArrow(_packer(idf, (total or 1) / max(1, n), size, with_ids), fields)
+        tokens.select("row", "doc_id", "ids", "n")
+        .join(placed, "row")
+        .repartition("place")
+        .sortWithinPartitions("place", *order)
+        .select("place", "doc_id", "ids", "n")
+        .mapInArrow(_packer(idf, mean_length, size, with_ids, shard_tokens), fields)
     )
     pieces = cut_lineage(pieces)
     drop_run_dir(spark, folder)

@@ -170,6 +170,22 @@ def test_packing_is_an_exact_round_trip(spark, docs, rows, empty):
     assert packing.pack_documents(empty, vocabulary).count() == 0
 
 
+def test_packing_finds_neighbours_in_the_whole_corpus(spark):
+    """Made-up pairs share most words, but each text also has a rare word of its own; a shard holds few of the texts."""
+    rng = random.Random(4)
+    texts = []
+    for i in range(60):
+        words = sentence(rng, 40)
+        texts += [(i, f"{words} {rng.choice('αβγδεζηθ')}{i}"), (i + 60, f"{words} {rng.choice('жзийклмн')}{i}")]
+    rng.shuffle(texts)
+    vocabulary = packing.Vocabulary.read(os.environ["TOKENIZER_DIR"])
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    pieces = packing.pack_documents(frame, vocabulary, size=4096, shard_tokens=1500, index_tokens=4000).collect()
+    sequences = {p.doc_id: p.sequence_id for p in pieces}
+    assert len(set(sequences.values())) > 5
+    assert sum(sequences[i] == sequences[i + 60] for i in range(60)) >= 50
+
+
 def test_fingerprints(docs, rows, empty):
     found = fingerprints.fingerprint_documents(docs).collect()
     order = sorted(((fingerprints.NO_ID if i is None else i, (text or "")) for i, text in rows), key=lambda r: (r[0], r[1].encode()))
