@@ -3,7 +3,8 @@
 Hosts are linked where a page names another host in a link or a mail address.
 Trust starts at hosts whose pages the rules allow and follows the links; distrust
 starts at hosts whose pages they block and follows the links backwards, to those
-who link there.  Both are personalised PageRanks, computed together.
+who link there.  Trust is a personalised PageRank.  Distrust is the mean distrust
+of the hosts that a host links to, so it does not depend on who else links there.
 """
 
 from __future__ import annotations
@@ -67,14 +68,15 @@ def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(host, trust, distrust) from ``seeds`` (host, trust, distrust) over ``links`` (source, target).
 
     Hosts that neither seeds nor links reach have no row.  A seed keeps
-    ``1 - DAMPING`` of its weight; a host without links passes nothing on.
+    ``1 - DAMPING`` of its weight.  A host shares its trust among the hosts that it
+    links to, and takes on their distrust by the share of its links that lead there.
     """
     out = links.groupBy("source").agg((1 / F.count("*")).alias("share"))
-    into = links.groupBy("target").agg((1 / F.count("*")).alias("share"))
+    shared = links.join(out, "source")
     moves = cut_lineage(
-        links.join(out, "source")
-        .select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "share")
-        .unionByName(links.join(into, "target").select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "share"))
+        shared.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "share").unionByName(
+            shared.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "share")
+        )
     )
     start = cut_lineage(
         seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "rank")).filter("rank > 0")

@@ -293,3 +293,10 @@ def test_host_trust(spark, empty):
     ]
     assert found[2].distrust > 0 and found[2].verdict == "block" and found[4].trust > 0 and found[4].verdict == "allow"
     assert host_trust.judge_pages(empty.selectExpr("doc_id AS page_id", "text AS url", "text AS html")).count() == 0
+
+
+def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
+    pages = [(0, "http://bad.net/", "")] + [(i, f"http://friend{i}.io/", "<a href='http://bad.net/'>") for i in range(1, 31)]
+    pages.append((31, "http://directory.io/", "<a href='http://bad.net/'>" + "".join(f"<a href='http://other{i}.io/'>" for i in range(9))))
+    found = {r.page_id: r.verdict for r in host_trust.judge_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: "allow" if i == 31 else "block" for i in range(32)}
