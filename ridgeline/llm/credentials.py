@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from ridgeline.llm.text import read_table
 from ridgeline.session import cut_lineage
 
-# Characters between the starts of two parts that belong together.
+# Most characters between the end of a part and the start of a later one that belongs to it.
 SCOPE = 200
 
 _GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
@@ -70,14 +70,15 @@ def complete_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``parts`` without weak ones that no complementary part stands near to.
 
     Identifiers and addresses need a secret, and a weak secret needs one of them,
-    within ``scope`` characters.
+    with at most ``scope`` characters between them.
     """
     secret = F.col("kind").isin("assign", "hex", "secret")
-    sided = parts.withColumns({"is_secret": secret, "block": F.floor(F.col("start") / scope)})
-    near = sided.select(
-        "h1", "h2", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"), (~F.col("is_secret")).alias("is_secret"), F.col("start").alias("other")
-    )
-    weak = sided.filter(~F.col("kind").isin(*BASE_KINDS)).join(near, ["h1", "h2", "block", "is_secret"]).filter(F.abs(F.col("start") - F.col("other")) <= scope)
+    # A part enters every block that it covers, and the parts that may complete it also the blocks beside theirs.
+    blocks = lambda beside: F.explode(F.sequence(F.floor(F.col("start") / scope) - beside, F.floor(F.col("end") / scope) + beside)).alias("block")
+    near = parts.select("h1", "h2", blocks(1), (~secret).alias("is_secret"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
+    sided = parts.filter(~F.col("kind").isin(*BASE_KINDS)).select("*", secret.alias("is_secret"), blocks(0))
+    gap = F.greatest(F.col("start") - F.col("other_end"), F.col("other_start") - F.col("end"))
+    weak = sided.join(near, ["h1", "h2", "block", "is_secret"]).filter(gap <= scope)
     return parts.filter(F.col("kind").isin(*BASE_KINDS)).unionByName(weak.select(parts.columns).distinct())
 
 

@@ -246,6 +246,7 @@ def test_credentials_need_their_complement(spark, docs, empty):
         5: "secret: token: abcdefghijklmnop",
         6: "AKIA" + "B" * 14 + " deadbeefdeadbeef",
         7: None,
+        8: "token: " + "Zz" * 450 + " user: smith",
     }
     rows = spark.createDataFrame([*texts.items(), (1, texts[1])], "doc_id bigint, text string")
     found = {r.doc_id: [(s.start, credentials.KINDS[s.kind], s.end) for s in r.spans] for r in credentials.find_credentials(rows).collect()}
@@ -257,8 +258,9 @@ def test_credentials_need_their_complement(spark, docs, empty):
         5: [],
         6: [(0, "access", 18), (19, "hex", 35)],
         7: [],
+        8: [(0, "assign", 907), (908, "identifier", 919)],
     }
-    assert credentials.find_credentials(rows).count() == 8 and credentials.find_credentials(empty).count() == 0
+    assert credentials.find_credentials(rows).count() == 9 and credentials.find_credentials(empty).count() == 0
 
 
 def test_license_expressions():
