@@ -8,6 +8,7 @@ fingerprints, and its positions tell where.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.text import read_table, span_hashes
 
-GRAM = 24
-WINDOW = 105
+# Together they guarantee a common hash from 18 shared characters on, so that short texts are told too.
+GRAM = 10
+WINDOW = 9
 # Stands for the id of documents without one, which come last.
 NO_ID = (1 << 63) - 1
 
@@ -49,8 +51,14 @@ def winnow(text: str) -> np.ndarray:
 
 
 def as_text(fingerprint: np.ndarray) -> str:
-    """``hash@position`` of each selected gram, space-separated."""
-    return " ".join(f"{v >> 32:08x}@{v & 0xFFFFFFFF}" for v in fingerprint.tolist())
+    """Base64 of five bytes for each selected gram: its hash, high byte first, and how far it stands behind the previous one.
+
+    The first counts from the text's beginning.  No distance exceeds ``WINDOW``.
+    """
+    entries = np.empty((len(fingerprint), 5), np.uint8)
+    entries[:, :4] = (fingerprint >> np.uint64(32)).astype(">u4").view(np.uint8).reshape(-1, 4)
+    entries[:, 4] = np.diff((fingerprint & _LOW).astype(np.int64), prepend=0)
+    return base64.b64encode(entries.tobytes()).decode()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -1,5 +1,6 @@
 """The corpus operators on small made-up documents, against plain Python versions."""
 
+import base64
 import hashlib
 import os
 import random
@@ -206,6 +207,18 @@ def test_winnowing_guarantee():
     assert len({v >> 32 for v in repeated.tolist()}) == 1 and (repeated & 0xFFFFFFFF).tolist()[0] == fingerprints.WINDOW - 1
 
 
+def test_short_texts_stay_like_their_edited_text():
+    rng = random.Random(6)
+    for n in range(24, 200):
+        text, following = (sentence(rng, 100)[:n] for _ in range(2))
+        own = fingerprints.winnow(text)
+        assert fingerprints.likeness(own, fingerprints.winnow(fingerprints.with_next_tail(text, following))) > 0
+        stored, place = base64.b64decode(fingerprints.as_text(own)), 0
+        for k, value in enumerate(own.tolist()):
+            place += stored[5 * k + 4]
+            assert (int.from_bytes(stored[5 * k : 5 * k + 4]), place) == (value >> 32, value & 0xFFFFFFFF)
+
+
 def labelled(spark, good, bad, column):
     rng = random.Random(3)
     texts = [(i, bad(rng) if i % 4 == 0 else good(rng), int(i % 4 == 0)) for i in range(900)]
