@@ -86,10 +86,9 @@ def _word_keys(hashes: np.ndarray, langs: np.ndarray) -> np.ndarray:
     return mix(hashes ^ langs)
 
 
-def _phrase_keys(words: np.ndarray, size: int) -> np.ndarray:
-    """Key of the ``size`` words from each word on, as far as there are so many."""
-    starts = np.arange(len(words) - size + 1)
-    return span_hashes(words, starts, starts + size)
+def _phrase_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Keys of phrases; the highest bit tells them from ranks."""
+    return span_hashes(words, starts, ends) | np.uint64(1 << 63)
 
 
 @arrow_udf(T.LongType())
@@ -101,7 +100,7 @@ def phrase_key(lang: pa.Array, phrase: pa.Array) -> pa.Array:
         words = hash_words(data, offsets, _IN_WORD)
         n = np.diff(words.first)
         keys = _word_keys(words.hashes, np.repeat(langs[first : first + len(n)], n))
-        out.append(span_hashes(keys, words.first[:-1], words.first[1:]))
+        out.append(_phrase_keys(keys, words.first[:-1], words.first[1:]))
     return pa.array(np.concatenate(out or [np.zeros(0, np.uint64)]).view(np.int64))
 
 
@@ -176,7 +175,10 @@ def _pair_rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordB
 
 
 def _pair_counter(units, size: int) -> Callable:
-    """Counts how often two frequent phrases of ``size`` words overlap in all but one word."""
+    """Counts how often two frequent phrases of ``size`` words overlap in all but one word.
+
+    Both are given by rank, which takes little room in a shuffle, or by key if one has no rank.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranked, pairs = units.value, PairCounts()
@@ -187,7 +189,8 @@ def _pair_counter(units, size: int) -> Callable:
                 if len(words.hashes) <= size:
                     continue
                 text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
-                keys = _phrase_keys(_word_keys(words.hashes, langs[first + text]), size)
+                starts = np.arange(len(text) - size + 1)
+                keys = _phrase_keys(_word_keys(words.hashes, langs[first + text]), starts, starts + size)
                 rank, frequent = ranked.find(keys)
                 piece = np.cumsum(_ENDS_PIECE[data])[words.starts] + text
                 together = (piece[:-size] == piece[size:]) & frequent[:-1] & frequent[1:]
@@ -199,14 +202,24 @@ def _pair_counter(units, size: int) -> Callable:
                     _, at, n = np.unique(mix(left + mix(right)), return_index=True, return_counts=True)
                     yield _pair_rows(left[at], right[at], n)
             if pairs.held > 2 * BUFFER:
-                left, right, n = pairs.take()
-                yield _pair_rows(ranked.keys[left], ranked.keys[right], n)
-        left, right, n = pairs.take()
-        yield _pair_rows(ranked.keys[left], ranked.keys[right], n)
+                yield _pair_rows(*pairs.take())
+        yield _pair_rows(*pairs.take())
 
     return count
 
 
+def _key_of(units) -> Callable:
+    """A UDF giving the keys of units that are ranks or keys."""
+
+    @arrow_udf(T.LongType())
+    def key(found: pa.Array) -> pa.Array:
+        out = found.to_numpy(zero_copy_only=False).copy()
+        out[out >= 0] = units.value.keys.view(np.int64)[out[out >= 0]]
+        return pa.array(out)
+
+    return key
+
+
 def _ranked(frequent: DataFrame) -> Units:
     """The lookup tables of frequent phrases; their size does not depend on the number of phrases."""
     head = frequent.orderBy(F.desc("n"), "key").limit(HEAD).select("key").toArrow().column("key").to_numpy().view(np.uint64)
@@ -241,6 +254,8 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         units = spark.sparkContext.broadcast(_ranked(levels[-1]))
         pairs = texts.select("lang_key", "text").mapInArrow(_pair_counter(units, size), "left bigint, right bigint, n bigint")
         pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        key_of = _key_of(units)
+        pairs = pairs.select(key_of("left").alias("left"), key_of("right").alias("right"), "n")
         left = levels[-1].select(F.col("key").alias("left"), "lang", "phrase", "heads")
         right = levels[-1].select(F.col("key").alias("right"), F.substring_index("phrase", " ", -1).alias("last"), "tails")
         phrase = F.concat_ws(" ", "phrase", "last")
