@@ -1,12 +1,11 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-The corpus is tokenized once, and every document looks for its best BM25 neighbour
-among all others: the corpus is indexed part by part, and each part answers all
-documents.  Documents that these neighbours connect are placed in one shard.  A
-shard holds an inverted index of its own; its documents are taken in turn as
-seeds, the index returns a seed's best neighbours that are still unused, and these
-greedily fill the rest of the seed's window.  A document that does not fit is cut, and its
-rest seeds the next window, so only a shard's last window can have padding.
+The corpus is tokenized once and dealt over shards, each with a BM25 inverted index
+that a task builds.  Every 20th document is a seed: it asks all shards for its best
+neighbour, and each document learns which seed it answers best.  A seed is followed
+by its neighbours, best first, which greedily fill its window and the next ones; every
+document is used once.  A document that does not fit is cut, so only the last window
+of a partition has padding.
 """
 
 from __future__ import annotations
@@ -14,13 +13,14 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -31,17 +31,19 @@ from ridgeline.session import cut_lineage, drop_run_dir, new_run_dir
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-# Tokens of a shard, which one task holds in memory with their index.
-SHARD_TOKENS = 2_000_000
-# Tokens of the documents that one broadcast index covers in the search for best neighbours.
-INDEX_TOKENS = 50_000_000
-# The search runs over files of so many documents, so that it spreads over all cores.
-SEARCH_ROWS = 5000
-# A seed asks for documents that share its most telling tokens.
+# Tokens of the documents that a shard's index covers, which one task holds in memory.
+SHARD_TOKENS = 20_000_000
+# Tokens of a partition of the result; only its last sequence can have padding.
+PARTITION_TOKENS = 20_000_000
+# Documents whose id is a multiple of this are seeds.
+SEED_EVERY = 20
+# A seed asks for documents that hold its most telling tokens.
 QUERY_TERMS = 16
 
 K1, B = 1.2, 0.75
 
+# The fast encoder recurses over white space, so texts with longer runs of it go to the exact one.
+_LONG_BLANK = re.compile(r"\s{100000}")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE_FIELDS = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -74,7 +76,7 @@ class Vocabulary(NamedTuple):
         exact: list[Tokenizer] = []
 
         def encode(text: str) -> np.ndarray:
-            if any(s in text for s in self.special_tokens):
+            if any(s in text for s in self.special_tokens) or (len(text) > 100_000 and _LONG_BLANK.search(text)):
                 exact[:] = exact or [Tokenizer.from_str(self.definition)]
                 return np.array(exact[0].encode(text, add_special_tokens=False).ids, np.uint32)
             return np.array(fast.encode_ordinary(text), np.uint32)
@@ -144,218 +146,219 @@ def _bm25(idf: np.ndarray, tokens: np.ndarray, counts: np.ndarray, length: np.nd
     return idf[tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
 
 
-def _weigher(idf, mean_length: float, most: int | None = None) -> Callable:
-    """Gives each document's distinct tokens and their weights, or only those of its ``most`` telling ones."""
+def _token_type(idf) -> str:
+    return "<u2" if len(idf.value) <= 1 << 16 else "<u4"
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _telling_tokens(idf, mean_length: float) -> Callable:
+    """Each document's most telling tokens."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = _Distinct()
         for batch in batches:
-            tokens, weights = [], []
+            tokens = []
             for ids in _ids(batch.column("ids"), batch.column("n")):
                 held, counts = distinct.counted(ids)
-                weight = _bm25(idf.value, held, counts, len(ids) / mean_length)
-                if most:
-                    best = np.argsort(-weight, kind="stable")[:most]
-                    held, weight = held[best], weight[best]
-                tokens.append(held.astype("<u4").tobytes())
-                weights.append(weight.astype("<f4").tobytes())
-            yield pa.record_batch([batch.column("row"), pa.array(tokens, pa.binary()), pa.array(weights, pa.binary())], names=["row", "tokens", "weights"])
-
-    return weigh
+                best = np.argsort(-_bm25(idf.value, held, counts, len(ids) / mean_length), kind="stable")[:QUERY_TERMS]
+                tokens.append(held[best].astype(_token_type(idf)).tobytes())
+            yield pa.record_batch([batch.column("row"), pa.array(tokens, pa.binary())], names=["row", "tokens"])
 
+    return choose
 
-class Postings(NamedTuple):
-    """An inverted index of documents ``rows``, in ascending order."""
 
-    rows: np.ndarray
-    first: np.ndarray
-    holders: np.ndarray
-    weights: np.ndarray
+def _asked_counts(idf, asked) -> Callable:
+    """Each document's distinct tokens among the ``asked`` ones, and how often it holds them."""
 
-    @classmethod
-    def of(cls, weighed: pa.Table, n_tokens: int) -> Postings:
-        weighed = weighed.sort_by("row")
-        held = [np.frombuffer(t.as_buffer(), "<u4") for t in weighed.column("tokens")]
-        tokens = np.concatenate(held)
-        order = np.argsort(tokens.astype(np.uint16) if n_tokens <= 1 << 16 else tokens, kind="stable")
-        holders = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])[order]
-        weights = np.concatenate([np.frombuffer(w.as_buffer(), "<f4") for w in weighed.column("weights")])[order]
-        first = np.concatenate([[0], np.cumsum(np.bincount(tokens, minlength=n_tokens))])
-        return cls(weighed.column("row").to_numpy(), first, holders, weights)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distinct = _Distinct()
+        for batch in batches:
+            tokens, counts = [], []
+            for ids in _ids(batch.column("ids"), batch.column("n")):
+                held, times = distinct.counted(ids)
+                wanted = asked.value[held]
+                tokens.append(held[wanted].astype(_token_type(idf)).tobytes())
+                counts.append(np.minimum(times[wanted], 65535).astype("<u2").tobytes())
+            yield pa.record_batch([batch.column("row"), batch.column("n"), pa.array(tokens, pa.binary()), pa.array(counts, pa.binary())], names=["row", "n", "tokens", "counts"])
 
+    return count
 
-_NEAREST_FIELDS = "row bigint, tokens binary, near bigint, score float"
 
+class ShardIndex:
+    """BM25 inverted index of a shard's documents, which remembers the seed that each one answers best."""
+
+    def __init__(self, documents: list[tuple[int, int, np.ndarray, np.ndarray]], idf: np.ndarray, mean_length: float):
+        self.rows, self.sizes = (np.array([d[i] for d in documents], np.int64) for i in (0, 1))
+        held = np.array([len(d[2]) for d in documents])
+        tokens, counts = (np.concatenate([d[i] for d in documents]) for i in (2, 3))
+        order = np.argsort(tokens, kind="stable")
+        weights = _bm25(idf, tokens, counts.astype(np.float32), np.repeat(self.sizes / mean_length, held))
+        self.holders = np.repeat(np.arange(len(documents), dtype=np.int32), held)[order]
+        self.weights = weights[order].astype(np.float32)
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(tokens, minlength=len(idf)))])
+        self.total = np.zeros(len(documents), np.float32)
+        self.score = np.zeros(len(documents), np.float32)
+        self.seed = np.full(len(documents), -1)
+        self.place = {row: i for i, row in enumerate(self.rows.tolist())}
+
+    def nearest(self, seed: int, tokens: np.ndarray) -> tuple[int, float] | None:
+        """The document that answers best to the ``tokens`` of another one, and its score."""
+        self.total[:] = 0
+        for token in tokens.tolist():
+            held = slice(self.first[token], self.first[token + 1])
+            self.total[self.holders[held]] += self.weights[held]
+        if seed in self.place:
+            self.total[self.place[seed]] = 0
+        better = self.total > self.score
+        self.score[better] = self.total[better]
+        self.seed[better] = seed
+        best = int(self.total.argmax())
+        return (int(self.rows[best]), float(self.total[best])) if self.total[best] > 0 else None
+
+
+_HIT_FIELDS = "row bigint, n bigint, seed bigint, score float"
+
+
+def _searcher(idf, mean_length: float) -> Callable:
+    """Answers the seeds that follow a shard's documents.
+
+    Gives (row, n, seed, score) with the best seed of each document, and without ``n`` each seed's best neighbour.
+    """
 
-def _searcher(index) -> Callable:
-    """Replaces each document's neighbour where the index holds a better one."""
+    def hits(found: list[tuple]) -> pa.RecordBatch:
+        row, n, seed, score = zip(*found)
+        return pa.record_batch([pa.array(row, pa.int64()), pa.array(n, pa.int64()), pa.array(seed, pa.int64()), pa.array(score, pa.float32())], names=["row", "n", "seed", "score"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, first, holders, weights = index.value
-        total = np.zeros(len(rows), np.float32)
+        shard, documents, index, found = None, [], None, []
+        kind = _token_type(idf)
+
+        def answers() -> Iterator[pa.RecordBatch]:
+            own = index or ShardIndex(documents, idf.value, mean_length)
+            if found:
+                yield hits(found)
+            yield pa.record_batch([own.rows, own.sizes, pa.array(own.seed, mask=own.seed < 0), own.score], names=["row", "n", "seed", "score"])
+
         for batch in batches:
-            row, near, score = (batch.column(c).to_numpy(zero_copy_only=False).copy() for c in ("row", "near", "score"))
-            own = np.searchsorted(rows, row)
-            for i, tokens in enumerate(batch.column("tokens")):
-                total[:] = 0
-                for token in np.frombuffer(tokens.as_buffer(), "<u4").tolist():
-                    a, b = first[token], first[token + 1]
-                    total[holders[a:b]] += weights[a:b]
-                if own[i] < len(rows) and rows[own[i]] == row[i]:
-                    total[own[i]] = 0
-                best = int(total.argmax())
-                if total[best] > score[i]:
-                    near[i], score[i] = rows[best], total[best]
-            yield pa.record_batch([batch.column("row"), batch.column("tokens"), near, score], names=["row", "tokens", "near", "score"])
+            tokens, counts = batch.column("tokens"), batch.column("counts")
+            for i, (own, row, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("shard", "row", "n")), strict=True)):
+                if own != shard:
+                    if documents:
+                        yield from answers()
+                    shard, documents, index, found = own, [], None, []
+                held = np.frombuffer(tokens[i].as_buffer(), kind)
+                if n is not None:
+                    # Copied, since a batch's memory is only valid until the next one.
+                    documents.append((row, n, held.copy(), np.frombuffer(counts[i].as_buffer(), "<u2").copy()))
+                elif documents:
+                    index = index or ShardIndex(documents, idf.value, mean_length)
+                    best = index.nearest(row, held)
+                    if best:
+                        found.append((best[0], None, row, best[1]))
+        if documents:
+            yield from answers()
 
     return search
 
 
-def _index_parts(chunks: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
-    """First and last of consecutive ``chunks`` (number, tokens) that hold at most ``most`` tokens together, or are one."""
-    parts: list[tuple[int, int]] = []
-    filled = 0
-    for chunk, total in sorted(chunks):
-        if parts and filled + total <= most:
-            parts[-1] = parts[-1][0], chunk
-            filled += total
-        else:
-            parts.append((chunk, chunk))
-            filled = total
-    return parts
-
-
-def best_neighbours(tokens: DataFrame, folder: str, idf, mean_length: float, index_tokens: int = INDEX_TOKENS) -> DataFrame:
-    """(row, near): for each of the ``tokens`` (row, ids, n) the document that scores best of all others.
-
-    ``near`` is the row itself if no other document shares a telling token.  The work
-    grows with the square of the corpus, since every document is compared with all
-    holders of its telling tokens.  ``folder`` takes the results between the parts.
+def seed_hits(tokens: DataFrame, seeds: DataFrame, shards: int, idf, mean_length: float) -> DataFrame:
+    """Answers of all ``shards`` to all ``seeds`` (both row, ids, n); see :func:`_searcher`.
+
+    Every seed is compared with all holders of its telling tokens, so this work grows
+    with the number of seeds times that of documents.
     """
     spark = tokens.sparkSession
-    weighed = "row bigint, tokens binary, weights binary"
-    inputs = tokens.select("row", "ids", "n")
-    found = inputs.mapInArrow(_weigher(idf, mean_length, QUERY_TERMS), weighed).select("row", "tokens", F.col("row").alias("near"), F.lit(0.0).cast("float").alias("score"))
-    chunk = F.shiftright("row", 10)
-    parts = _index_parts([tuple(r) for r in tokens.groupBy(chunk).agg(F.sum("n")).collect()], index_tokens)
-    for i in range(len(parts) + 1):
-        path = f"{folder}/nearest-{i}"
-        found.write.option("maxRecordsPerFile", SEARCH_ROWS).parquet(path)
-        found = spark.read.schema(_NEAREST_FIELDS).parquet(path)
-        if i:
-            index.destroy()
-            drop_run_dir(spark, f"{folder}/nearest-{i - 1}")
-        if i < len(parts):
-            low, high = parts[i][0] << 10, (parts[i][1] + 1 << 10) - 1
-            part = inputs.filter(F.col("row").between(low, high)).mapInArrow(_weigher(idf, mean_length), weighed).toArrow()
-            index = spark.sparkContext.broadcast(Postings.of(part, len(idf.value)))
-            found = found.mapInArrow(_searcher(index), _NEAREST_FIELDS)
-    return found.select("row", "near")
+    queries = cut_lineage(seeds.select("row", "ids", "n").mapInArrow(_telling_tokens(idf, mean_length), "row bigint, tokens binary"))
+    kind = _token_type(idf)
 
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(idf.value), bool)
+        for batch in batches:
+            for asked in batch.column("tokens"):
+                seen[np.frombuffer(asked.as_buffer(), kind)] = True
+        yield pa.record_batch([np.flatnonzero(seen)], names=["token"])
+
+    # At most one row per token of the vocabulary.
+    asked = np.zeros(len(idf.value), bool)
+    asked[queries.mapInArrow(marks, "token bigint").distinct().toArrow().column("token").to_numpy()] = True
+    documents = tokens.select("row", "ids", "n").mapInArrow(_asked_counts(idf, spark.sparkContext.broadcast(asked)), "row bigint, n bigint, tokens binary, counts binary")
+    documents = documents.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
+    everywhere = queries.select("row", "tokens", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    both = documents.unionByName(everywhere, allowMissingColumns=True)
+    return both.repartition(shards, "shard").sortWithinPartitions("shard", F.desc_nulls_last("n"), "row").mapInArrow(_searcher(idf, mean_length), _HIT_FIELDS)
+
+
+def reading_order(hits: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """(row and n of all documents, columns to sort them by): each seed, its best neighbour, then what answers it best."""
+    best = hits.filter("n IS NULL").groupBy("seed").agg(F.max_by("row", F.struct("score", "row")).alias("near"))
+    # Seeds with a common best neighbour, or that are each other's, share a group.
+    groups = cut_lineage(components(best.select(F.col("seed").alias("a"), F.col("near").alias("b"))))
+    documents = hits.filter("n IS NOT NULL")
+    own = groups.select(F.col("node").alias("row"), F.col("root").alias("own"))
+    seeds = groups.select(F.col("node").alias("seed"), F.col("root").alias("group"))
+    placed = documents.join(own, "row", "left").join(seeds, "seed", "left")
+    order = [F.coalesce("own", "group", "seed", "row"), F.col("own").isNull(), F.coalesce("seed", "row"), F.desc("score"), F.col("row")]
+    return placed, order
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each document begins among the tokens of its partition."""
+    filled = 0
+    for batch in batches:
+        ends = filled + np.cumsum(batch.column("n").to_numpy())
+        yield pa.record_batch([batch.column("row"), batch.column("place"), ends - batch.column("n").to_numpy()], names=["row", "place", "first"])
+        filled = int(ends[-1]) if len(ends) else filled
 
-class ShardIndex:
-    """BM25 inverted index of a shard's documents."""
 
-    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        distinct = _Distinct()
-        held = [distinct.counted(ids) for ids in documents]
-        sizes = np.array([len(h[0]) for h in held])
-        self.first = np.concatenate([[0], np.cumsum(sizes)])
-        self.tokens = np.concatenate([h[0] for h in held])
-        counts = np.concatenate([h[1] for h in held])
-        length = np.repeat([len(ids) / mean_length for ids in documents], sizes)
-        self.weights = _bm25(idf, self.tokens, counts, length)
-        order = np.argsort(self.tokens, kind="stable")
-        self.holders = np.repeat(np.arange(len(documents)), sizes)[order]
-        self.holder_weights = self.weights[order]
-        self.postings = np.searchsorted(self.tokens[order], np.arange(len(idf) + 1))
-        self.unused = np.ones(len(documents), bool)
-
-    def neighbours(self, document: int) -> Iterator[int]:
-        """Unused documents that share telling tokens with this one, best first."""
-        a, b = self.first[document], self.first[document + 1]
-        best = np.argsort(-self.weights[a:b], kind="stable")[:QUERY_TERMS]
-        score = np.zeros(len(self.unused))
-        for token in self.tokens[a:b][best]:
-            lists = slice(self.postings[token], self.postings[token + 1])
-            score[self.holders[lists]] += self.holder_weights[lists]
-        score *= self.unused
-        while score.any():
-            nearest = int(score.argmax())
-            yield nearest
-            score[nearest] = 0
-
-
-def fill_windows(documents: list[np.ndarray], index: ShardIndex, size: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(document, start, length, window, offset) of each piece; every window but the last is full."""
-    window = offset = 0
-    rest: tuple[int, int] | None = None
-    for seed in range(len(documents)):
-        while rest or index.unused[seed]:
-            at, start = rest or (seed, 0)
-            index.unused[at] = False
-            rest = None
-            related = index.neighbours(at)
-            while at is not None:
-                length = min(len(documents[at]) - start, size - offset)
-                yield at, start, length, window, offset
-                offset += length
-                if offset == size:
-                    rest = (at, start + length) if start + length < len(documents[at]) else None
-                    window, offset = window + 1, 0
-                    break
-                at, start = next(related, None), 0
-                if at is not None:
-                    index.unused[at] = False
-
-
-def _packer(idf, mean_length: float, size: int, with_ids: bool, shard_tokens: int) -> Callable:
-    def pack_shard(sequence: int, rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        documents = [ids for _, ids in rows]
-        pieces = list(fill_windows(documents, ShardIndex(documents, idf.value, mean_length), size))
-        doc, start, length, window, offset = np.array(pieces, np.int64).T
-        cuts = [documents[d][s : s + n].astype("<u4") for d, s, n, _, _ in pieces]
-        columns = {
-            "doc_id": pa.array([rows[d][0] for d in doc], pa.int64()),
-            "start": start,
-            "length": length,
-            "ids_crc32": np.array([zlib.crc32(c.tobytes()) for c in cuts], np.int64),
-            "doc_tokens": np.array([len(documents[d]) for d in doc], np.int64),
-            "sequence_id": window + sequence,
-            "offset": offset,
-        }
-        if with_ids:
-            columns["ids"] = pa.array([c.view(np.int32) for c in cuts], pa.list_(pa.int32()))
-        return pa.record_batch(columns)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, sequence, filled, rows = None, 0, 0, []
+def _cutter(size: int, with_ids: bool) -> Callable:
+    """Cuts each document where a sequence ends."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = zip(batch.column("place").to_pylist(), batch.column("doc_id").to_pylist(), _ids(batch.column("ids"), batch.column("n")), strict=True)
-            for own, doc_id, ids in found:
-                if rows and (own != place or filled + len(ids) > shard_tokens):
-                    packed = pack_shard(sequence, rows)
-                    yield packed
-                    sequence, filled, rows = packed.column("sequence_id")[-1].as_py() + 1, 0, []
-                if own != place:
-                    place, sequence = own, own << 32
-                rows.append((doc_id, ids))
-                filled += len(ids)
-        if rows:
-            yield pack_shard(sequence, rows)
-
-    return pack
-
-
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE_TOKENS, with_ids: bool = True, shard_tokens: int = SHARD_TOKENS, index_tokens: int = INDEX_TOKENS) -> DataFrame:
+            n, first = (batch.column(c).to_numpy() for c in ("n", "first"))
+            window = first // size
+            pieces = (first + n - 1) // size - window + 1
+            document = np.repeat(np.arange(len(n)), pieces)
+            nth = np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            begin = np.maximum((window[document] + nth) * size, first[document])
+            end = np.minimum((window[document] + nth + 1) * size, (first + n)[document])
+            start = begin - first[document]
+            ids = _ids(batch.column("ids"), batch.column("n"))
+            cuts = [ids[d][a:b].astype("<u4") for d, a, b in zip(document.tolist(), start.tolist(), (start + end - begin).tolist(), strict=True)]
+            columns = {
+                "doc_id": batch.column("doc_id").take(pa.array(document)),
+                "start": start,
+                "length": end - begin,
+                "ids_crc32": np.array([zlib.crc32(c.tobytes()) for c in cuts], np.int64),
+                "doc_tokens": n[document],
+                "sequence_id": (batch.column("place").to_numpy() << 32)[document] + window[document] + nth,
+                "offset": begin % size,
+            }
+            if with_ids:
+                columns["ids"] = pa.array([c.view(np.int32) for c in cuts], pa.list_(pa.int32()))
+            yield pa.record_batch(columns)
+
+    return cut
+
+
+def pack_documents(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    size: int = SEQUENCE_TOKENS,
+    with_ids: bool = True,
+    shard_tokens: int = SHARD_TOKENS,
+    partition_tokens: int = PARTITION_TOKENS,
+    seed_every: int = SEED_EVERY,
+) -> DataFrame:
     """Pieces of documents in sequences of at most ``size`` tokens.
 
     Each row is ``length`` tokens of document ``doc_id`` from its token ``start``
     on, at ``offset`` of ``sequence_id``; ``ids_crc32`` is the checksum of the ids as
     little-endian 32-bit numbers, ``doc_tokens`` the document's length, and ``ids``
     the tokens themselves.  Every document ends with token ``END_OF_DOCUMENT``, so a
-    null or empty text is that token alone.  Rows without an id and repeated rows
-    are packed like any other.  An empty table gives no pieces.
+    null or empty text is that token alone.  Rows without an id are packed like others
+    but are no seeds; repeated rows are documents of their own.  Documents that no seed
+    shares a telling token with come in the order of the table.  An empty table gives no
+    pieces.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "packing")
@@ -370,22 +373,13 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE
     df = np.zeros((highest or 0) + 2)
     df[counts.column("token").to_numpy()] = counts.column("df").to_numpy()
     idf = spark.sparkContext.broadcast(np.log1p((n - df + 0.5) / (df + 0.5)))
-    near = best_neighbours(tokens, folder, idf, mean_length, index_tokens)
-    groups = components(near.select(F.col("row").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "row")
-    # Groups follow one another, and within a group those that share their best neighbour, so a cut parts few of them.
-    order = ["group", "near", "row"]
-    placed = near.join(groups, "row", "left").select("row", "near", F.coalesce("root", "row").alias("group"))
-    placed = cut_lineage(placed.repartitionByRange(max(1, -(-total // (2 * shard_tokens))), *order).withColumn("place", F.spark_partition_id().cast("bigint")))
+    seeds = tokens.filter(F.col("doc_id") % seed_every == 0)
+    hits = cut_lineage(seed_hits(tokens, seeds, -(-total // shard_tokens) or 1, idf, mean_length))
+    placed, order = reading_order(hits)
+    placed = placed.repartitionByRange(-(-total // partition_tokens) or 1, *order).sortWithinPartitions(*order)
+    placed = cut_lineage(placed.select("row", "n", F.spark_partition_id().cast("bigint").alias("place")).mapInArrow(_place, "row bigint, place bigint, first bigint"))
     fields = _PIECE_FIELDS + (", ids array<int>" if with_ids else "")
-    pieces = (
-        tokens.select("row", "doc_id", "ids", "n")
-        .join(placed, "row")
-        .repartition("place")
-        .sortWithinPartitions("place", *order)
-        .select("place", "doc_id", "ids", "n")
-        .mapInArrow(_packer(idf, mean_length, size, with_ids, shard_tokens), fields)
-    )
-    pieces = cut_lineage(pieces)
+    pieces = cut_lineage(tokens.select("row", "doc_id", "ids", "n").join(placed, "row").drop("row").mapInArrow(_cutter(size, with_ids), fields))
     drop_run_dir(spark, folder)
     return pieces
 

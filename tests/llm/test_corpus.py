@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from ridgeline.llm import (
@@ -157,7 +158,7 @@ def test_packing_is_an_exact_round_trip(spark, docs, rows, empty):
     texts = [*rows, (1000, "a <|endoftext|> b")]
     expected = [[*exact.encode(text or "", add_special_tokens=False).ids, 1] for _, text in texts]
     for shard in (packing.SHARD_TOKENS, 3000):
-        pieces = packing.pack_documents(both, vocabulary, size=256, shard_tokens=shard).collect()
+        pieces = packing.pack_documents(both, vocabulary, size=256, shard_tokens=shard, partition_tokens=shard).collect()
         assert sum(p.length for p in pieces) == sum(map(len, expected))
         alone = {i: ids for (i, _), ids in zip(texts, expected) if sum(i == j for j, _ in texts) == 1}
         for p in pieces:
@@ -181,12 +182,46 @@ def test_packing_finds_neighbours_in_the_whole_corpus(spark):
     rng.shuffle(texts)
     vocabulary = packing.Vocabulary.read(os.environ["TOKENIZER_DIR"])
     frame = spark.createDataFrame(texts, "doc_id bigint, text string")
-    pieces = packing.pack_documents(frame, vocabulary, size=4096, shard_tokens=1500, index_tokens=4000).collect()
+    pieces = packing.pack_documents(frame, vocabulary, size=2048, shard_tokens=4000, partition_tokens=50000, seed_every=1).collect()
     sequences = {p.doc_id: p.sequence_id for p in pieces}
     assert len(set(sequences.values())) > 5
     assert sum(sequences[i] == sequences[i + 60] for i in range(60)) >= 50
 
 
+def test_every_seed_gets_its_best_neighbour(spark):
+    """Against BM25 scores of all pairs, whatever the number of shards."""
+    rng = random.Random(9)
+    texts = {i: sentence(rng, rng.randint(5, 60)) for i in range(0, 400, 2)}
+    texts |= {i + 1: " ".join(rng.sample(texts[i].split(), 5)) + sentence(rng, 10) for i in range(0, 400, 2)}
+    from tokenizers import Tokenizer
+
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {i: np.array([*exact.encode(text, add_special_tokens=False).ids, 1]) for i, text in texts.items()}
+    df = np.bincount(np.concatenate([np.unique(x) for x in ids.values()]), minlength=65536)
+    idf = np.log1p((len(ids) - df + 0.5) / (df + 0.5))
+    mean = sum(map(len, ids.values())) / len(ids)
+    weights = np.zeros((len(ids), 65536))
+    for i, own in ids.items():
+        counts = np.bincount(own, minlength=65536)
+        weights[i] = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * len(own) / mean))
+    tokens = spark.createDataFrame([(i, own.astype("<u2").tobytes(), len(own)) for i, own in ids.items()], "row bigint, ids binary, n bigint")
+    sent = spark.sparkContext.broadcast(idf)
+    for shards in (1, 9):
+        hits = packing.seed_hits(tokens, tokens.filter("row % 20 = 0"), shards, sent, mean).collect()
+        assert sorted(h.row for h in hits if h.n) == sorted(ids)
+        for seed in range(0, 400, 20):
+            scores = weights[:, np.argsort(-weights[seed], kind="stable")[: packing.QUERY_TERMS]].sum(axis=1)
+            scores[seed] = 0
+            assert max(h.score for h in hits if h.seed == seed and h.n is None) == pytest.approx(scores.max(), rel=1e-4)
+
+
+def test_packing_takes_very_long_runs_of_blanks(spark):
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 1_000_000
+    vocabulary = packing.Vocabulary.read(os.environ["TOKENIZER_DIR"])
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), vocabulary, with_ids=False).collect()
+    assert sum(p.length for p in pieces) == pieces[0].doc_tokens > 100
+
+
 def test_fingerprints(docs, rows, empty):
     found = fingerprints.fingerprint_documents(docs).collect()
     order = sorted(((fingerprints.NO_ID if i is None else i, (text or "")) for i, text in rows), key=lambda r: (r[0], r[1].encode()))
