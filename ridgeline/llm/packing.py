@@ -192,27 +192,24 @@ class ShardIndex:
         tokens, counts = (np.concatenate([d[i] for d in documents]) for i in (2, 3))
         order = np.argsort(tokens, kind="stable")
         weights = _bm25(idf, tokens, counts.astype(np.float32), np.repeat(self.sizes / mean_length, held))
-        self.holders = np.repeat(np.arange(len(documents), dtype=np.int32), held)[order]
-        self.weights = weights[order].astype(np.float32)
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(tokens, minlength=len(idf)))])
-        self.total = np.zeros(len(documents), np.float32)
-        self.score = np.zeros(len(documents), np.float32)
+        self.holders = np.repeat(np.arange(len(documents)), held)[order]
+        self.weights = weights[order]
+        self.first = [0, *np.cumsum(np.bincount(tokens, minlength=len(idf))).tolist()]
+        self.score = np.zeros(len(documents))
         self.seed = np.full(len(documents), -1)
         self.place = {row: i for i, row in enumerate(self.rows.tolist())}
 
     def nearest(self, seed: int, tokens: np.ndarray) -> tuple[int, float] | None:
         """The document that answers best to the ``tokens`` of another one, and its score."""
-        self.total[:] = 0
-        for token in tokens.tolist():
-            held = slice(self.first[token], self.first[token + 1])
-            self.total[self.holders[held]] += self.weights[held]
+        held = [slice(self.first[t], self.first[t + 1]) for t in tokens.tolist()]
+        total = np.bincount(np.concatenate([self.holders[h] for h in held]), np.concatenate([self.weights[h] for h in held]), len(self.rows))
         if seed in self.place:
-            self.total[self.place[seed]] = 0
-        better = self.total > self.score
-        self.score[better] = self.total[better]
+            total[self.place[seed]] = 0
+        better = np.flatnonzero(total > self.score)
+        self.score[better] = total[better]
         self.seed[better] = seed
-        best = int(self.total.argmax())
-        return (int(self.rows[best]), float(self.total[best])) if self.total[best] > 0 else None
+        best = int(total.argmax())
+        return (int(self.rows[best]), float(total[best])) if total[best] > 0 else None
 
 
 _HIT_FIELDS = "row bigint, n bigint, seed bigint, score float"
@@ -236,7 +233,7 @@ def _searcher(idf, mean_length: float) -> Callable:
             own = index or ShardIndex(documents, idf.value, mean_length)
             if found:
                 yield hits(found)
-            yield pa.record_batch([own.rows, own.sizes, pa.array(own.seed, mask=own.seed < 0), own.score], names=["row", "n", "seed", "score"])
+            yield pa.record_batch([own.rows, own.sizes, pa.array(own.seed, mask=own.seed < 0), own.score.astype(np.float32)], names=["row", "n", "seed", "score"])
 
         for batch in batches:
             tokens, counts = batch.column("tokens"), batch.column("counts")
