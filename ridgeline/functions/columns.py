@@ -164,6 +164,14 @@ def on_utc_day(ts, day) -> Column:
     return (_c(ts) >= F.lit(start)) & (_c(ts) < F.lit(start + dt.timedelta(days=1)))
 
 
+def on_utc_days(ts, days) -> Column:
+    """Instants falling on one of the UTC calendar dates ``days``; the scan gets the range that they span."""
+    if not days:
+        return F.lit(False)
+    start, end = (dt.datetime.combine(as_date(d), dt.time(), dt.timezone.utc) for d in (min(days), max(days)))
+    return (_c(ts) >= F.lit(start)) & (_c(ts) < F.lit(end + dt.timedelta(days=1))) & utc_date(ts).isin(list(days))
+
+
 def iso_utc(ts) -> Column:
     """ISO-8601 UTC text of an instant with microseconds, for example 2024-07-06T03:50:10.000000Z."""
     return F.date_format(_c(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

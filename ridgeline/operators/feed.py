@@ -54,7 +54,7 @@ def saturday_quotes(records: DataFrame, universe: DataFrame) -> DataFrame:
     """
     usable = usable_records(records).join(universe.select("symbol"), "symbol", "left_semi")
     day = utc_date("timestamp")
-    span = usable_records(records).agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    span = records.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if span is None or span["lo"] is None:
         return records.sparkSession.createDataFrame([], "company string, industry string, symbol string, ltp decimal(18,2), yearlyhigh decimal(18,2), updatedat date")
     first_sat = F.next_day(F.date_sub(F.lit(span["lo"]), 1), "Sat")
@@ -70,9 +70,9 @@ def saturday_quotes(records: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def feed_saturdays(records: DataFrame) -> DataFrame:
-    """Every Saturday from the first to the last UTC date of usable record timestamps."""
+    """Every Saturday from the first to the last UTC date of record timestamps, also of records without a symbol."""
     day = utc_date("timestamp")
-    span = usable_records(records).agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
+    span = records.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
     return span.select(
         F.explode(saturdays(F.next_day(F.date_sub("lo", 1), "Sat"), F.date_sub(F.next_day("hi", "Sat"), 7))).alias("updatedat")
     )

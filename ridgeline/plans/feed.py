@@ -14,7 +14,7 @@ from ridgeline.plans.common import Inputs
 from ridgeline.session import cut_lineage, new_run_dir, prepare
 from ridgeline.sources import feed as feed_src
 from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL
-from ridgeline.sources.store import null_safe_anti_join, path_exists, read_partitions, replace_partitions
+from ridgeline.sources.store import RunLog, null_safe_anti_join, path_exists, read_partitions, replace_partitions
 
 _LINES = StructType([*schemas.FEED_RECORDS.fields, *schemas.FEED_REJECTS.fields[2:], StructField("kind", StringType())])
 
@@ -106,14 +106,24 @@ def feed_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_signal_run_from_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The weekly buy/sell replay fed by the quote feed: Saturday quotes from each symbol's latest record."""
+    """The weekly buy/sell replay fed by the quote feed: Saturday quotes from each symbol's latest record.
+
+    With a ``store``, only Saturdays that it does not hold yet are ranked.
+    """
     inp = Inputs(spark, root)
     store = store or new_run_dir(spark, "weekly_signal_run_from_feed")
     records = cut_lineage(inp.records)
-    quotes = feed_ops.saturday_quotes(records, inp.universe)
     runs = cut_lineage(sig.index_runs(feed_ops.feed_saturdays(records)))
-    replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"], runs.withColumnRenamed("run_date", "updatedat"))
-    ranks = read_partitions(spark, f"{store}/rankings", schemas.RANKINGS, ["updatedat"])
+    path, log = f"{store}/rankings", RunLog(spark, f"{store}/_ranked")
+    done = set(log.completed())
+    pending = [r.run_date for r in runs.orderBy("k").collect() if r.run_date not in done]
+    if pending:
+        quotes = feed_ops.saturday_quotes(records, inp.universe).filter(F.col("updatedat").isin(pending))
+        replace_partitions(screens.rankings(quotes), path, ["updatedat"], spark.createDataFrame([(d,) for d in pending], "updatedat date"))
+        log.record(*pending)
+    elif not done:
+        return spark.createDataFrame([], schemas.SIGNALS)
+    ranks = read_partitions(spark, path, schemas.RANKINGS, ["updatedat"])
     final = sig.replay_signals(sig.listings(ranks, runs), runs)
     final.write.mode("overwrite").parquet(f"{store}/signals")
     return spark.read.schema(schemas.SIGNALS).parquet(f"{store}/signals")

@@ -9,14 +9,14 @@ date before computing the next.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from ridgeline import schemas
-from ridgeline.functions.columns import as_date, clean_text, on_utc_day, signal_label, utc_date
+from ridgeline.functions.columns import as_date, clean_text, on_utc_day, on_utc_days, saturdays, signal_label
 from ridgeline.operators import portfolio as pf
 from ridgeline.operators import quotes as quote_ops
 from ridgeline.operators import screens
@@ -27,7 +27,7 @@ from ridgeline.plans.common import Inputs
 from ridgeline.plans.loading import ACCEPTED_UNIVERSE_SQL, CLEAN_BARS_SQL
 from ridgeline.session import cut_lineage, new_run_dir
 from ridgeline.sources.pages import extract_quotes
-from ridgeline.sources.store import RunLog, path_exists, read_or_empty, read_partitions, replace_partitions
+from ridgeline.sources.store import RunLog, null_safe_anti_join, read_changes, read_or_empty, read_partitions, replace_partitions
 
 
 class CheckFailed(RuntimeError):
@@ -69,16 +69,54 @@ def _scrape_runs(inp: Inputs) -> DataFrame:
     return sig.index_runs(quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")))
 
 
+def _days_frame(spark: SparkSession, days: list) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in days], "updatedat date")
+
+
+def _scrape_days(inp: Inputs, until=None) -> list:
+    """The scrape Saturdays in order, one value per week, up to ``until``."""
+    days = [r.updatedat for r in quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")).orderBy("updatedat").collect()]
+    return [d for d in days if until is None or d <= as_date(until)]
+
+
+def _quotes_of(inp: Inputs, days: list) -> DataFrame:
+    """Quoted constituents of some scrape Saturdays; the pages of other days are not parsed."""
+    return quote_ops.quoted_weekly(inp.universe, extract_quotes(inp.raw("quote_pages").filter(on_utc_days("fetched_at", days))))
+
+
 class _Replay:
-    """Stored rankings plus the listings of every run, shared by the replay jobs."""
+    """Stored rankings plus the listings of every run, shared by the replay jobs.
+
+    The first call ranks all Saturdays in one job.  Later calls with the same
+    ``store`` parse and rank only those that it does not hold yet; rankings of
+    completed Saturdays stay as they are.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, store: str | None, job: str):
+    def __init__(self, spark: SparkSession, root: str, store: str | None, job: str, until=None):
         self.inp = Inputs(spark, root)
         self.store = store or new_run_dir(spark, job)
-        self.rankings = store_rankings(self.inp, f"{self.store}/rankings")
-        self.runs = cut_lineage(_scrape_runs(self.inp))
+        path, log = f"{self.store}/rankings", RunLog(spark, f"{self.store}/_ranked")
+        self.days = _scrape_days(self.inp, until)
+        done = set(log.completed())
+        pending = [d for d in self.days if d not in done]
+        if pending:
+            replace_partitions(screens.rankings(_quotes_of(self.inp, pending)), path, ["updatedat"], _days_frame(spark, pending))
+            log.record(*pending)
+        self.rankings = (
+            read_partitions(spark, path, schemas.RANKINGS, ["updatedat"]).filter(F.col("updatedat").isin(self.days))
+            if self.days
+            else spark.createDataFrame([], schemas.RANKINGS)
+        )
+        self.runs = cut_lineage(sig.index_runs(_days_frame(spark, self.days)))
         self.listed = sig.listings(self.rankings, self.runs)
 
+    def signals(self, day=None) -> DataFrame:
+        """The signal table after the last run, or after that of ``day``."""
+        if day is None:
+            return sig.replay_signals(self.listed, self.runs)
+        runs = self.runs.filter(F.col("run_date") <= F.lit(day))
+        return sig.replay_signals(sig.listings(self.rankings.filter(F.col("updatedat") <= F.lit(day)), runs), runs)
+
 
 def signal_checks(signals: DataFrame) -> DataFrame:
     """The signal table's assertions: no NULL in six columns and an accepted side."""
@@ -99,15 +137,15 @@ def signal_checks(signals: DataFrame) -> DataFrame:
     )
 
 
-def weekly_signal_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The stored signal table after replaying every scrape Saturday.
+def weekly_signal_run(spark: SparkSession, root: str, store: str | None = None, until=None) -> DataFrame:
+    """The stored signal table after replaying every scrape Saturday, or those up to ``until``.
 
     Rankings are appended per run date, the signals of all runs are computed
-    in one job, checked (no NULL column, side buy or sell) and stored.
+    in one job, checked (no NULL column, side buy or sell) and stored.  With a
+    ``store``, completed Saturdays are neither parsed nor ranked again.
     """
-    rp = _Replay(spark, root, store, "weekly_signal_run")
-    final = sig.replay_signals(rp.listed, rp.runs)
-    final.write.mode("overwrite").parquet(f"{rp.store}/signals")
+    rp = _Replay(spark, root, store, "weekly_signal_run", until)
+    rp.signals().write.mode("overwrite").parquet(f"{rp.store}/signals")
     stored = spark.read.schema(schemas.SIGNALS).parquet(f"{rp.store}/signals")
     if count_breaches(signal_checks(stored)):
         raise CheckFailed("stored signals breach their checks")
@@ -131,12 +169,27 @@ def signal_events(spark: SparkSession, root: str, store: str | None = None) -> D
     return sig.signal_events(rp.listed, rp.runs)
 
 
-def signal_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Type-2 history of the signal table with a snapshot after every weekly run."""
-    rp = _Replay(spark, root, store, "signal_snapshot")
-    history = sig.replay_snapshot(rp.listed, rp.runs)
-    history.write.mode("overwrite").parquet(f"{rp.store}/signal_history")
-    return spark.read.schema(schemas.SIGNAL_HISTORY).parquet(f"{rp.store}/signal_history")
+def signal_snapshot(spark: SparkSession, root: str, store: str | None = None, until=None) -> DataFrame:
+    """Type-2 history of the signal table with a snapshot after every weekly run.
+
+    The history of all runs is computed in one job.  If ``store`` holds one, the
+    snapshots since then are merged into it one by one, each adding only the versions
+    that it opens or closes; a call without new runs changes nothing.
+    """
+    rp = _Replay(spark, root, store, "signal_snapshot", until)
+    path, log = f"{rp.store}/signal_history", RunLog(spark, f"{rp.store}/_snapshots")
+    done = set(log.completed())
+    pending = [d for d in rp.days if d not in done]
+    if pending and not done:
+        _store_changes(sig.replay_snapshot(rp.listed, rp.runs), path, pending[-1])
+        log.record(*pending)
+    elif pending:
+        for day in pending:
+            _merge_snapshot(spark, path, rp.signals(day), day)
+            log.record(day)
+    if not rp.days:
+        return spark.createDataFrame([], schemas.SIGNAL_HISTORY)
+    return read_changes(spark, path, schemas.SIGNAL_HISTORY, VERSION_KEY, rp.days[-1])
 
 
 def constituent_checks(raw: DataFrame) -> DataFrame:
@@ -170,8 +223,7 @@ def data_quality_checks(spark: SparkSession, root: str, store: str | None = None
 
 
 def weekly_signal_run_unchecked(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    rp = _Replay(spark, root, store, "weekly_signal_run")
-    return sig.replay_signals(rp.listed, rp.runs)
+    return _Replay(spark, root, store, "weekly_signal_run").signals()
 
 
 # ----------------------------------------------------------------------------
@@ -190,8 +242,10 @@ def _bar_ranking_rows(inp: Inputs) -> DataFrame:
 
 
 def _bar_rankings(inp: Inputs, path: str) -> DataFrame:
-    replace_partitions(_bar_ranking_rows(inp), path, ["updatedat"])
-    return inp.spark.read.schema(schemas.RANKINGS).parquet(path).select(*schemas.RANKINGS.fieldNames())
+    span = inp.bars.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
+    every = span.select(F.explode(saturdays(F.next_day(F.date_sub("lo", 1), "Sat"), F.date_sub(F.next_day("hi", "Sat"), 7))).alias("updatedat"))
+    replace_partitions(_bar_ranking_rows(inp), path, ["updatedat"], every)
+    return read_partitions(inp.spark, path, schemas.RANKINGS, ["updatedat"])
 
 
 def rankings_from_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -251,16 +305,19 @@ def fixed_size_rebalance(spark: SparkSession, root: str, size: int = pf.FIXED_SI
     inp = Inputs(spark, root)
     store = store or new_run_dir(spark, "fixed_size_rebalance")
     out_path, log = f"{store}/portfolio", RunLog(spark, f"{store}/_runs")
-    staged = f"{store}/weekly_quotes"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        replace_partitions(quote_ops.quoted_weekly(inp.universe, inp.page_quotes), staged, ["updatedat"])
-    dates = [r.updatedat for r in quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")).orderBy("updatedat").collect()]
+    staged, staged_log = f"{store}/weekly_quotes", RunLog(spark, f"{store}/_staged")
+    dates = _scrape_days(inp)
+    parsed = set(staged_log.completed())
+    missing = [d for d in dates if d not in parsed]
+    if missing:
+        replace_partitions(_quotes_of(inp, missing), staged, ["updatedat"], _days_frame(spark, missing))
+        staged_log.record(*missing)
     done = set(log.completed())
     universe = cut_lineage(inp.universe.select("company", "symbol"))
     previous = None
     for day in dates:
         if day not in done:
-            todays = spark.read.parquet(staged).filter(F.col("updatedat") == F.lit(day)).select("symbol", "ltp", "yearlyhigh")
+            todays = read_partitions(spark, staged, schemas.QUOTES, ["updatedat"]).filter(F.col("updatedat") == F.lit(day)).select("symbol", "ltp", "yearlyhigh")
             quotes = universe.join(todays, "symbol", "left")
             if previous is None:
                 held = spark.createDataFrame([], "symbol string")
@@ -295,10 +352,21 @@ def signal_report_lines(spark: SparkSession, root: str, store: str | None = None
 # ----------------------------------------------------------------------------
 
 
-def _version(spark: SparkSession, path: str, schema: StructType, run_date: Column) -> DataFrame:
-    """A stored table as one weekly run left it."""
-    stored = read_partitions(spark, path, StructType([*schema.fields, StructField("run_date", DateType())]), ["run_date"])
-    return stored.filter(F.col("run_date") == run_date).drop("run_date")
+SIGNAL_KEY = ["symbol", "updatedat"]
+VERSION_KEY = ["symbol", "valid_from"]
+
+
+def _store_changes(rows: DataFrame, path: str, day) -> None:
+    """Store what the run of ``day`` changes in a table; running it again replaces them."""
+    day = F.lit(day).cast("date")
+    replace_partitions(rows.withColumn("run_date", day), path, ["run_date"], rows.sparkSession.range(1).select(day.alias("run_date")))
+
+
+def _merge_snapshot(spark: SparkSession, path: str, signals: DataFrame, day, previous: bool = True) -> None:
+    """Merge the signals of ``day`` into the stored history, writing only versions that are new or now closed."""
+    history = read_changes(spark, path, schemas.SIGNAL_HISTORY, VERSION_KEY, day - dt.timedelta(days=1)) if previous else None
+    merged = sig.snapshot_signals(history, signals)
+    _store_changes(merged if history is None else null_safe_anti_join(merged, history, schemas.SIGNAL_HISTORY.fieldNames()), path, day)
 
 
 def _apply_weekly_run(inp: Inputs, store: str, universe: DataFrame, day, previous) -> None:
@@ -312,19 +380,14 @@ def _apply_weekly_run(inp: Inputs, store: str, universe: DataFrame, day, previou
     replace_partitions(screens.rankings(quotes), f"{store}/rankings", ["updatedat"], today)
     ranks = read_partitions(spark, f"{store}/rankings", schemas.RANKINGS, ["updatedat"]).filter(F.col("updatedat") <= lit_day)
     current = sig.current_list(ranks)
-    signal_path, history_path = f"{store}/signals", f"{store}/signal_history"
-    stored = history = None
-    if previous is not None:
-        lit_prev = F.lit(previous).cast("date")
-        stored = _version(spark, signal_path, schemas.SIGNALS, lit_prev)
-        history = _version(spark, history_path, schemas.SIGNAL_HISTORY, lit_prev)
-    signals = sig.upsert_signals(stored, sig.weekly_changes(current, stored))
-    replace_partitions(signals.withColumn("run_date", lit_day), signal_path, ["run_date"], today)
-    new_signals = _version(spark, signal_path, schemas.SIGNALS, lit_day)
-    if count_breaches(signal_checks(new_signals)):
+    path = f"{store}/signals"
+    stored = None if previous is None else read_changes(spark, path, schemas.SIGNALS, SIGNAL_KEY, previous)
+    changes = sig.weekly_changes(current, stored)
+    _store_changes(changes if stored is None else null_safe_anti_join(changes, stored, schemas.SIGNALS.fieldNames()), path, day)
+    signals = read_changes(spark, path, schemas.SIGNALS, SIGNAL_KEY, day)
+    if count_breaches(signal_checks(signals)):
         raise CheckFailed(f"signals of {day} breach their checks")
-    merged = sig.snapshot_signals(history, new_signals)
-    replace_partitions(merged.withColumn("run_date", lit_day), history_path, ["run_date"], today)
+    _merge_snapshot(spark, f"{store}/signal_history", signals, day, previous is not None)
 
 
 def weekly_run_for_date(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
@@ -333,31 +396,28 @@ def weekly_run_for_date(spark: SparkSession, root: str, run_date=None, store: st
     Every scrape Saturday up to ``run_date`` (default: the latest) that is not
     yet recorded as completed is applied in order: load and validate the
     universe, extract that day's pages, replace the day's quotes and rankings
-    partitions, upsert the signals (kept as one version per run date),
-    merge the snapshot history, check the signals and record the run.  A stop
+    partitions, upsert the signals, merge the snapshot history (both kept as the
+    changes of each run), check the signals and record the run.  A stop
     between runs resumes at the first run not completed, and a completed run
     is never applied again.
     """
     inp = Inputs(spark, root)
     store = store or new_run_dir(spark, "weekly_run_for_date")
     log = RunLog(spark, f"{store}/_runs")
-    saturdays = [r.updatedat for r in quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")).orderBy("updatedat").collect()]
-    run_date = saturdays[-1] if run_date is None else as_date(run_date)
+    days = _scrape_days(inp, run_date)
     from ridgeline.plans.loading import load_constituents
 
     universe = load_constituents(spark, root, store=f"{store}/constituents").select("company", "industry", "symbol")
     done = set(log.completed())
     previous = None
-    for day in saturdays:
-        if day > run_date:
-            break
+    for day in days:
         if day not in done:
             _apply_weekly_run(inp, store, universe, day, previous)
             log.record(day)
         previous = day
     if previous is None:
         return spark.createDataFrame([], schemas.SIGNALS)
-    return _version(spark, f"{store}/signals", schemas.SIGNALS, F.lit(previous).cast("date"))
+    return read_changes(spark, f"{store}/signals", schemas.SIGNALS, SIGNAL_KEY, previous)
 
 
 # ----------------------------------------------------------------------------

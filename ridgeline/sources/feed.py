@@ -8,7 +8,7 @@ closed five-field record schema is checked inside the JVM without inference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import iso_utc, record_json
@@ -30,19 +30,39 @@ _DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing files as (file_name, line_no, received_at, line), lines counted from 1.
+def line_columns() -> list[Column]:
+    """What :func:`number_lines` needs of a text file scan whose lines end with a line feed."""
+    meta = F.col("_metadata")
+    return [
+        F.col("value"),
+        meta["file_path"].alias("file_path"),
+        meta["file_name"].alias("file_name"),
+        meta["file_block_start"].alias("split"),
+        meta["file_modification_time"].alias("received_at"),
+    ]
+
 
-    Line numbers need a file's lines together, so each file is read as one row;
-    a landing file must fit a task's memory.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines of text files as (file_name, line_no, received_at, line), counted from 1 in each file.
+
+    A file may be read in many splits.  Rows of a split follow one another, so a line's
+    number is its place in the split plus the lines of the file's earlier splits.
     """
-    files = spark.read.text(folder, wholetext=True).filter("value != ''")
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(lines).alias("line_no", "line"),
-    ).select("file_name", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "received_at", "line")
+    placed = lines.withColumn("id", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_path", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    return placed.join(splits, ["file_path", "split"]).select(
+        "file_name",
+        (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"),
+        "received_at",
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files of any size as numbered lines; see :func:`number_lines`."""
+    return number_lines(spark.read.option("lineSep", "\n").text(folder).select(*line_columns()))
 
 
 def _is_number(t: Column) -> Column:

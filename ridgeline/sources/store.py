@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,6 +52,15 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, partitio
     return spark.read.schema(schema).parquet(path).dropna("all", subset=values).select(*schema.fieldNames())
 
 
+def read_changes(spark: SparkSession, path: str, schema: StructType, keys: list[str], until=None) -> DataFrame:
+    """A table stored as the changes of each run, in partitions by ``run_date``: per key the row of its last run up to ``until``."""
+    stored = read_partitions(spark, path, StructType([*schema.fields, StructField("run_date", DateType())]), ["run_date"])
+    if until is not None:
+        stored = stored.filter(F.col("run_date") <= F.lit(until).cast("date"))
+    row = F.max_by(F.struct(*schema.fieldNames()), "run_date").alias("row")
+    return stored.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(row).select("row.*")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored Parquet table, or an empty frame of ``schema`` if it does not exist yet."""
     if path_exists(spark, path):
@@ -76,8 +85,8 @@ class RunLog:
         rows = self.spark.read.parquet(self.path).select("run_key").distinct().collect()
         return sorted(r.run_key for r in rows)
 
-    def record(self, run_key) -> None:
-        frame = self.spark.createDataFrame([(run_key,)], "run_key date")
+    def record(self, *run_keys) -> None:
+        frame = self.spark.createDataFrame([(key,) for key in run_keys], "run_key date")
         frame.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path)
 
 

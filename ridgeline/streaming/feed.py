@@ -10,7 +10,7 @@ restarts.  All jobs process what is available and then stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,6 +20,7 @@ from ridgeline.operators import feed as feed_ops
 from ridgeline.sources import feed as feed_src
 from ridgeline.sources.store import null_safe_anti_join, path_exists, read_or_empty, replace_partitions
 
+SUMMARY_FIELDS = "symbol string, day date, open decimal(18,2), high decimal(18,2), low decimal(18,2), close decimal(18,2), n_records bigint"
 ALERT_FIELDS = "symbol string, timestamp timestamp, ltp decimal(18,2), yearlyhigh decimal(18,2), gap_pct double"
 
 
@@ -46,21 +47,33 @@ def _latest_batch(spark: SparkSession, path: str):
 # ----------------------------------------------------------------------------
 
 
-def stream_feed_ingest(spark: SparkSession, landing: str, store: str, max_files: int | None = None) -> None:
+def read_text_landing(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """Landed text files of JSON lines as a stream; :func:`ridgeline.sources.feed.number_lines` turns a batch into feed lines."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.text(landing).select(*feed_src.line_columns())
+
+
+def stream_feed_ingest(spark: SparkSession, landing: str, store: str, max_files: int | None = None, json_lines: bool = False) -> None:
     """Ingest landed feed files: valid records to ``records``, bad lines to ``quarantine``.
 
+    The files are tables of feed lines or, with ``json_lines``, text files of one message per line.
+
     Each micro-batch writes its own ``batch_id`` partition in both tables with
     overwrite, so a replayed batch replaces its earlier output.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = feed_src.classify_lines(batch).withColumn("batch_id", F.lit(batch_id))
+        lines = feed_src.number_lines(batch) if json_lines else batch
+        judged = feed_src.classify_lines(lines).withColumn("batch_id", F.lit(batch_id))
         judged.persist()
         replace_partitions(feed_src.feed_records(judged).withColumn("batch_id", F.lit(batch_id)), f"{store}/records", ["batch_id"])
         replace_partitions(feed_src.feed_rejects(judged).withColumn("batch_id", F.lit(batch_id)), f"{store}/quarantine", ["batch_id"])
         judged.unpersist()
 
-    _run(read_landing(spark, landing, max_files).writeStream.foreachBatch(write_batch), f"{store}/_checkpoints/ingest")
+    source = read_text_landing if json_lines else read_landing
+    _run(source(spark, landing, max_files).writeStream.foreachBatch(write_batch), f"{store}/_checkpoints/ingest")
 
 
 def ingested_records(spark: SparkSession, store: str) -> DataFrame:
@@ -179,4 +192,46 @@ def stream_feed_daily_summary(spark: SparkSession, landing: str, store: str, max
 
 
 def current_daily_summary(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/daily_summary").select("symbol", "day", "open", "high", "low", "close", "n_records")
+    """The summaries of all days so far; none if no priced record has arrived."""
+    return read_or_empty(spark, f"{store}/daily_summary", SUMMARY_FIELDS)
+
+
+# ----------------------------------------------------------------------------
+# Sell warnings between weekly runs
+# ----------------------------------------------------------------------------
+
+
+def stream_breaches(spark: SparkSession, landing: str, store: str, max_files: int | None = None, pct: int = 5) -> None:
+    """Keep, per symbol and UTC day, the first record that lies ``pct`` percent or more below its 52-week high.
+
+    First is by the record's own time, so a late record may replace a later one.  What
+    is kept does not depend on who holds the symbol: :func:`sell_warnings` looks that up,
+    also for a list that is only drawn up after the records have passed.
+    """
+    records = _record_stream(spark, landing, max_files).filter((F.col("yearlyhigh") - F.col("ltp")) * 100 >= F.col("yearlyhigh") * pct)
+    first = F.min(F.struct("timestamp", "ltp", (-F.col("yearlyhigh")).alias("below"))).alias("first")
+    state = records.groupBy("symbol", utc_date("timestamp").alias("day")).agg(first)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        # A batch that is repeated after a stop overwrites its own partition.
+        replace_partitions(changed.select("symbol", "day", "first.*").withColumn("batch_id", F.lit(batch_id)), f"{store}/breaches", ["batch_id"])
+
+    _run(state.writeStream.outputMode("update").foreachBatch(write_batch), f"{store}/_checkpoints/breaches")
+
+
+def sell_warnings(spark: SparkSession, store: str, holdings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The first breach of each holding while it was watched.
+
+    ``holdings`` has the ``symbol`` of every stock held from a ``run_date`` on, and ``runs``
+    all run dates.  A holding is watched from the day after its run to the day of the
+    next one, after the last run without end.  A recovery does not withdraw a warning.
+    """
+    breaches = read_or_empty(spark, f"{store}/breaches", "symbol string, day date, timestamp timestamp, ltp decimal(18,2), below decimal(18,2)")
+    # One row per run date, so the ordered window is small.
+    periods = runs.select("run_date").distinct().withColumn("until", F.lead("run_date").over(Window.orderBy("run_date")))
+    watched = holdings.select("symbol", "run_date").distinct().join(periods, "run_date")
+    inside = (F.col("day") > F.col("run_date")) & (F.col("until").isNull() | (F.col("day") <= F.col("until")))
+    first = F.min(F.struct("timestamp", "ltp", "below")).alias("first")
+    return breaches.join(watched, "symbol").filter(inside).groupBy("symbol", "run_date").agg(first).select(
+        "symbol", "run_date", F.col("first.timestamp").alias("warned_at"), "first.ltp", (-F.col("first.below")).cast(schemas.PRICE).alias("yearlyhigh")
+    )
