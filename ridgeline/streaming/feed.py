@@ -193,7 +193,8 @@ def stream_feed_daily_summary(spark: SparkSession, landing: str, store: str, max
 
 def current_daily_summary(spark: SparkSession, store: str) -> DataFrame:
     """The summaries of all days so far; none if no priced record has arrived."""
-    return read_or_empty(spark, f"{store}/daily_summary", SUMMARY_FIELDS)
+    stored = read_or_empty(spark, f"{store}/daily_summary", SUMMARY_FIELDS)
+    return stored.select("symbol", "day", "open", "high", "low", "close", "n_records")
 
 
 # ----------------------------------------------------------------------------
