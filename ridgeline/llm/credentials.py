@@ -28,7 +28,8 @@ ASSIGN = r"((?i:password|passwd|secret|token|api_?key))" + _GIVEN + r"([A-Za-z0-
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 IDENTIFIER = r"(?i:user(?:name|_?id)?|login|account|client_?id)" + _GIVEN + r"[A-Za-z0-9@._-]{3,}"
-ENDPOINT = r"(?i:[a-z][a-z0-9+.-]{1,15})://[A-Za-z0-9._~:@\[\]-]+"
+# The first group is the endpoint, the rest its path.
+ADDRESS = r"((?i:[a-z][a-z0-9+.-]{1,15})://[A-Za-z0-9._~:@\[\]-]+)[^\x00-\x20\"'<>]*"
 
 SECRET_CHARS = 12
 WEAK_SECRET_CHARS = 6
@@ -49,13 +50,16 @@ def _matches(text: str, pattern: str, value_group: int = 0) -> Column:
 
 
 def find_parts(texts: DataFrame) -> DataFrame:
-    """(key columns, kind, start, end) of every part in distinct ``texts`` (h1, h2, text)."""
+    """(key columns, kind, start, end, reach) of every part in distinct ``texts`` (h1, h2, text).
+
+    ``reach`` is where an endpoint's whole address ends, else the part's own end.
+    """
     by_kind = F.create_map(
         F.lit("assign"), _matches("text", ASSIGN, 2),
         F.lit("access"), _matches("text", ACCESS),
         F.lit("hex"), _matches("text", HEX),
         F.lit("identifier"), _matches("text", IDENTIFIER),
-        F.lit("endpoint"), _matches("text", ENDPOINT),
+        F.lit("endpoint"), _matches("text", ADDRESS, 1),
     )
     matched = texts.select("h1", "h2", F.explode(by_kind).alias("kind", "found"))
     rows = matched.select("h1", "h2", "kind", F.posexplode("found").alias("i", "m"))
@@ -63,22 +67,27 @@ def find_parts(texts: DataFrame) -> DataFrame:
     end = F.sum(F.col("m.gap") + F.col("m.size")).over(so_far)
     placed = rows.select("h1", "h2", "kind", (end - F.col("m.size")).alias("start"), end.alias("end"), "m.value")
     weak = (F.col("kind") == "assign") & (F.col("value") < SECRET_CHARS)
-    return placed.filter(~weak | (F.col("value") >= WEAK_SECRET_CHARS)).select("h1", "h2", F.when(weak, "secret").otherwise(F.col("kind")).alias("kind"), "start", "end")
+    own_end = F.when(F.col("kind") == "endpoint", F.col("start") + F.col("value")).otherwise(F.col("end"))
+    return placed.filter(~weak | (F.col("value") >= WEAK_SECRET_CHARS)).select(
+        "h1", "h2", F.when(weak, "secret").otherwise(F.col("kind")).alias("kind"), "start", own_end.alias("end"), F.col("end").alias("reach")
+    )
 
 
 def complete_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``parts`` without weak ones that no complementary part stands near to.
 
     Identifiers and addresses need a secret, and a weak secret needs one of them,
-    with at most ``scope`` characters between them.
+    with at most ``scope`` characters between them.  A hexadecimal number in an
+    address, such as the name of a revision, is no secret of that address.
     """
     secret = F.col("kind").isin("assign", "hex", "secret")
     # A part enters every block that it covers, and the parts that may complete it also the blocks beside theirs.
     blocks = lambda beside: F.explode(F.sequence(F.floor(F.col("start") / scope) - beside, F.floor(F.col("end") / scope) + beside)).alias("block")
-    near = parts.select("h1", "h2", blocks(1), (~secret).alias("is_secret"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
+    near = parts.select("h1", "h2", blocks(1), (~secret).alias("is_secret"), F.col("kind").alias("other_kind"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
     sided = parts.filter(~F.col("kind").isin(*BASE_KINDS)).select("*", secret.alias("is_secret"), blocks(0))
     gap = F.greatest(F.col("start") - F.col("other_end"), F.col("other_start") - F.col("end"))
-    weak = sided.join(near, ["h1", "h2", "block", "is_secret"]).filter(gap <= scope)
+    in_path = (F.col("kind") == "endpoint") & (F.col("other_kind") == "hex") & F.col("other_start").between(F.col("start"), F.col("reach"))
+    weak = sided.join(near, ["h1", "h2", "block", "is_secret"]).filter((gap <= scope) & ~in_path)
     return parts.filter(F.col("kind").isin(*BASE_KINDS)).unionByName(weak.select(parts.columns).distinct())
 
 

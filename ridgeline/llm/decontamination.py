@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from ridgeline.llm.text import ALNUM_WORDS, hash_words, read_table, text_slices, window_hashes
+from ridgeline.llm.text import ALNUM_WORDS, hash_words, read_table, spare_name, text_slices, window_hashes
 from ridgeline.session import cut_lineage
 
 WINDOW_WORDS = 10
@@ -160,11 +160,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, block_windows: int = B
 
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, spans_only: bool = False) -> DataFrame:
-    """``docs`` without the documents that hold benchmark text, or without just the spans that do."""
-    found = find_benchmark(docs, benchmark)
-    if spans_only:
-        return found.withColumn("text", without_spans("text", "hits.spans")).drop("hits")
-    return found.filter(F.size("hits.spans") == 0).drop("hits")
+    """``docs`` without the documents that hold benchmark text, or without just the spans that do.
+
+    All columns pass through.  Null and empty texts stay, and repeated rows are judged alike.
+    """
+    own = spare_name(docs, "own_hits")
+    renamed = docs.withColumnRenamed("hits", own)
+    found = find_benchmark(renamed, benchmark)
+    found = found.withColumn("text", without_spans("text", "hits.spans")) if spans_only else found.filter(F.size("hits.spans") == 0)
+    return found.drop("hits").withColumnRenamed(own, "hits").select(docs.columns)
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

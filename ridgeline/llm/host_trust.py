@@ -34,7 +34,11 @@ RULES = (
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_NAMED_HOST = r"(?://|@)([A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9])"
+# The host of an address in a link attribute or of a mail address; it has a dot.
+_NAMED_HOST = (
+    r"""(?:\b(?i:href|src|action)\s*=\s*["']?\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@"'\s>]*@)?|[A-Za-z0-9._%+-]@)"""
+    r"([A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]*[A-Za-z0-9])+)"
+)
 
 
 def url_host(url: str = "url") -> Column:
@@ -58,7 +62,7 @@ def fitting_rule(rules: Sequence[tuple[str, str]]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Distinct (source, target) hosts, where a page of the source names the target."""
+    """Distinct (source, target) hosts, where a page of the source links to the target or gives a mail address there."""
     named = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_NAMED_HOST), 1)))
     found = pages.select("host", named.alias("target")).select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target"))
     return found.filter("source != target AND source != ''").distinct()

@@ -62,7 +62,7 @@ FREEDOM = {
 }
 UNKNOWN_FREEDOM = 0.5
 
-_TAGGED = re.compile(r"SPDX-License-Identifier\s*:\s*([^\r\n]{1,1000})", re.IGNORECASE)
+_TAGGED = re.compile(r"SPDX-License-Identifier\s*:\s*([^\r\n]+)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from ridgeline.llm.text import read_table
+from ridgeline.llm.text import read_table, spare_name
 from ridgeline.session import checkpoint_root, cut_lineage
 
 MIN_KEY_CHARS = 10
@@ -149,6 +149,7 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, fanout: int = 2) -> D
     """
     spark = docs.sparkSession
     doc = F.coalesce(F.col("doc_id"), F.lit(NO_ID))
+    owner, dropped, kept = (spare_name(docs, name) for name in ("owner", "dropped", "kept"))
     bounds = docs.select(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or [] if batches > 1 else []
     keys = cut_lineage(
         docs.select(doc.alias("doc"), F.explode(line_keys("text")).alias("key"))
@@ -161,12 +162,12 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, fanout: int = 2) -> D
     repeats = cut_lineage(
         keys.select("key", "doc")
         .join(runs.owners(), ["key", "doc"], "left_anti")
-        .groupBy(F.col("doc").alias("_doc"))
-        .agg(F.collect_set("key").alias("_dropped"))
+        .groupBy(F.col("doc").alias(owner))
+        .agg(F.collect_set("key").alias(dropped))
     )
     runs.drop()
-    joined = docs.join(repeats, doc == F.col("_doc"), "left").withColumn("_kept", without_lines("text", "_dropped"))
-    return joined.withColumns({c: F.col("_kept")[c] for c in ("text", "n_lines", "n_dropped")}).drop("_doc", "_dropped", "_kept")
+    joined = docs.join(repeats, doc == F.col(owner), "left").withColumn(kept, without_lines("text", dropped))
+    return joined.withColumns({c: F.col(kept)[c] for c in ("text", "n_lines", "n_dropped")}).drop(owner, dropped, kept)
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from ridgeline.llm.text import SPACED_WORDS, hash_words, mix, read_table, text_slices, window_hashes
+from ridgeline.llm.text import SPACED_WORDS, hash_words, mix, read_table, spare_name, text_slices, window_hashes
 from ridgeline.session import checkpoint_root, cut_lineage
 
 SHINGLE_WORDS = 5
@@ -30,8 +30,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Sets up to this size are matched on their smallest shingle hashes, since the words of a short sketch are often empty.
 SMALL_SET = 64
-# Words of a sketch that are matched.  The chance that a linked pair of long documents
-# agrees in none of them is below 1e-9; up to 64 parts it is nil.
+# Words of a sketch that are matched.  Up to 32 parts all are, so a linked pair shares one.  For longer
+# documents the chance that a pair at the very threshold agrees in none of them is below 1e-7.
 SKETCH_WORDS = 48
 # A group whose sets are compared in one task holds at most this many sets and about this many shingles.
 GROUP_SETS = 1000
@@ -255,9 +255,10 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs)
     first = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "node")
     keep = found.filter("n_shingles > 0").groupBy("root").agg(F.min(first).alias("first")).select("first.*")
-    hashed = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit(NO_ID)), "_set": sketch_node("text")})
-    hit = hashed.join(keep.select(F.col("doc").alias("_doc"), F.col("node").alias("_set")), ["_doc", "_set"], "left_semi")
-    return hit.dropDuplicates(["_doc", "_set"]).unionByName(hashed.filter("_set IS NULL")).drop("_doc", "_set")
+    doc, own = spare_name(docs, "doc"), spare_name(docs, "set")
+    hashed = docs.withColumns({doc: F.coalesce("doc_id", F.lit(NO_ID)), own: sketch_node("text")})
+    hit = hashed.join(keep.select(F.col("doc").alias(doc), F.col("node").alias(own)), [doc, own], "left_semi")
+    return hit.dropDuplicates([doc, own]).unionByName(hashed.filter(F.col(own).isNull())).drop(doc, own)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spare_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits depend on all input bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from ridgeline.llm.labels import held_out, training_rows
-from ridgeline.llm.text import ALNUM_WORDS, hash_words, read_table, text_slices
+from ridgeline.llm.text import ALNUM_WORDS, hash_words, read_table, spare_name, text_slices
 
 # The model is fitted on at most this many labelled documents.
 TRAINING_DOCUMENTS = 12_000
@@ -161,8 +161,12 @@ def toxicity(model: Machine, text: str = "text") -> Column:
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score ``REJECT_SCORE`` or more; all columns pass through."""
-    return docs.withColumn("_score", toxicity(train(docs, labels))).filter(F.col("_score") < REJECT_SCORE).drop("_score")
+    """``docs`` without those that score ``REJECT_SCORE`` or more; all columns pass through.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
+    score = spare_name(docs, "score")
+    return docs.withColumn(score, toxicity(train(docs, labels))).filter(F.col(score) < REJECT_SCORE).drop(score)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -295,6 +295,8 @@ def test_credentials_need_their_complement(spark, docs, empty):
         6: "AKIA" + "B" * 14 + " deadbeefdeadbeef",
         7: None,
         8: "token: " + "Zz" * 450 + " user: smith",
+        9: "see https://github.com/x/commit/0123456789abcdef0123",
+        10: "https://db.example.org/x 0123456789abcdef0123",
     }
     rows = spark.createDataFrame([*texts.items(), (1, texts[1])], "doc_id bigint, text string")
     found = {r.doc_id: [(s.start, credentials.KINDS[s.kind], s.end) for s in r.spans] for r in credentials.find_credentials(rows).collect()}
@@ -307,8 +309,10 @@ def test_credentials_need_their_complement(spark, docs, empty):
         6: [(0, "access", 18), (19, "hex", 35)],
         7: [],
         8: [(0, "assign", 907), (908, "identifier", 919)],
+        9: [(32, "hex", 52)],
+        10: [(0, "endpoint", 22), (25, "hex", 45)],
     }
-    assert credentials.find_credentials(rows).count() == 9 and credentials.find_credentials(empty).count() == 0
+    assert credentials.find_credentials(rows).count() == 11 and credentials.find_credentials(empty).count() == 0
 
 
 def test_license_expressions():
@@ -316,6 +320,8 @@ def test_license_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only AND Apache-2.0").labels == {"mit"}
     assert licenses.evaluate("GPL-2.0-only WITH Classpath-exception-2.0").labels == {"gpl"}
     assert licenses.evaluate("(MIT") is None and licenses.evaluate("AND") is None and licenses.evaluate("") is None
+    long = licenses.scan_text("SPDX-License-Identifier: " + "MIT AND " * 900 + "ISC\n")
+    assert long["labels"] == "isc,mit"
     found = licenses.scan_text("Under the MIT-License;\nApache license. # SPDX-License-Identifier: ISC")
     assert (found["n_base"], found["first_word"], found["last_word"], found["base_labels"], found["labels"]) == (2, 2, 4, "apache,mit", "apache,isc,mit")
     assert licenses.scan_text("")["first_word"] is None
@@ -350,3 +356,19 @@ def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
     pages.append((31, "http://directory.io/", "<a href='http://bad.net/'>" + "".join(f"<a href='http://other{i}.io/'>" for i in range(9))))
     found = {r.page_id: r.verdict for r in host_trust.judge_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert found == {i: "allow" if i == 31 else "block" for i in range(32)}
+
+
+def test_style_sheets_are_no_links(spark):
+    style = "<style>@media screen {} @import url('x.css'); @font-face {}</style> https://named.only.in.text/"
+    pages = [(0, "http://bad.net/", ""), (1, "http://friend.io/", f"{style}<a href='http://bad.net/'>")]
+    found = {r.page_id: r.verdict for r in host_trust.judge_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert found == {0: "block", 1: "block"}
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["owner", "dropped", "kept", "score", "doc", "set", "hits", "_doc", "_set", "_score", "own_hits"]
+    docs = spark.createDataFrame([(i, f"text number {i} of the test", *names) for i in range(3)], ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int")
+    bench = spark.createDataFrame([(1, "nothing of it")], "item_id bigint, text string")
+    for kept in (toxicity.remove_toxic(docs, labels), line_dedup.drop_repeated_lines(docs).select(docs.columns), similarity_join.one_per_group(docs), decontamination.remove_benchmark(docs, bench)):
+        assert sorted(kept.collect()) == sorted(docs.collect())
