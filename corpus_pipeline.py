@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and its result is
 written as Parquet before the next one reads it, so a lost executor or a restart
-costs one stage at most.
+costs one stage at most if the run has a ``store`` of its own to go on from.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ridgeline.llm.similarity_join import one_per_group
 from ridgeline.llm.text import read_table
 from ridgeline.llm.toxicity import remove_toxic
 from ridgeline.session import new_run_dir
+from ridgeline.sources.store import is_complete
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,12 +54,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``folder`` and return the packed pieces."""
+def run(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of ``folder`` and return the packed pieces.
+
+    Stages whose result lies complete in ``store``, a shared folder, are passed over.
+    """
     docs = read_table(spark, folder, "documents")
-    store = new_run_dir(spark, "corpus")
+    store = store or new_run_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
         path = f"{store}/{i}"
-        stage(spark, docs, folder).write.parquet(path)
+        if not is_complete(spark, path):
+            stage(spark, docs, folder).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
