@@ -27,8 +27,12 @@ REJECT_SCORE = 0.7
 MIN_DOCUMENTS = 3
 MAX_TERMS = 8192
 FACTORS = 4
+# So many of the most frequent terms that tell nothing alone are tried in pairs.
+PAIRED_TERMS = 1024
 EPOCHS = 60
 BATCH = 256
+# Small samples are passed over more often, for this many batches.
+LEAST_STEPS = 2500
 
 _FILTER_BITS = 20
 
@@ -66,17 +70,48 @@ def _pairs(vectors: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return 0.5 * (total**2 - _sums(vectors**2, first)).sum(axis=1), total
 
 
+def _gain(toxic: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
+    """Likelihood ratio of the toxic rate among ``counts`` documents against the overall one; 0 for too few documents."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        own = toxic / counts
+        gain = np.nan_to_num(toxic * np.log(own / rate)) + np.nan_to_num((counts - toxic) * np.log((1 - own) / (1 - rate)))
+    return np.where(counts < MIN_DOCUMENTS, 0, gain)
+
+
+def _telling_pairs(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, known: np.ndarray) -> list[tuple[int, int, int]]:
+    """(term, term, 1 if toxic or -1) for frequent terms that tell more together than each alone, best first.
+
+    Terms that are in ``known`` are left out, and each term stands in one pair at most.
+    """
+    values, counts = np.unique(terms[~np.isin(terms, known)], return_counts=True)
+    frequent = np.sort(values[np.argsort(-counts, kind="stable")[:PAIRED_TERMS]])
+    if len(frequent) < 2:
+        return []
+    at = np.minimum(np.searchsorted(frequent, terms), len(frequent) - 1)
+    found = frequent[at] == terms
+    holds = np.zeros((len(labels), len(frequent)), np.float32)
+    holds[rows[found], at[found]] = 1
+    both, toxic = holds.T @ holds, holds[labels == 1].T @ holds[labels == 1]
+    gain = _gain(toxic, both, labels.mean())
+    alone = np.diag(gain)
+    more = np.triu(gain - np.maximum(alone[:, None], alone), 1)
+    first, second = np.nonzero(more > np.log(len(frequent) ** 2 / 2))
+    pairs, taken = [], set()
+    for k in np.argsort(-more[first, second], kind="stable"):
+        i, j = int(first[k]), int(second[k])
+        if not {i, j} & taken:
+            taken |= {i, j}
+            pairs.append((int(frequent[i]), int(frequent[j]), 1 if toxic[i, j] > labels.mean() * both[i, j] else -1))
+    return pairs
+
+
 def _telling_terms(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Terms that stand with one label more often than chance explains, given how many terms are tried.
 
-    The test is the likelihood ratio of a term's own toxic rate against the overall one.
     """
     values, inverse, counts = np.unique(terms, return_inverse=True, return_counts=True)
     toxic = np.bincount(inverse, weights=labels[rows], minlength=len(values))
-    rate, own = labels.mean(), toxic / counts
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.nan_to_num(toxic * np.log(own / rate)) + np.nan_to_num((counts - toxic) * np.log((1 - own) / (1 - rate)))
-    gain[counts < MIN_DOCUMENTS] = 0
+    gain = _gain(toxic, counts, labels.mean())
     best = np.argsort(-gain, kind="stable")[:MAX_TERMS]
     return np.sort(values[best[gain[best] > np.log(max(2, (counts >= MIN_DOCUMENTS).sum()))]])
 
@@ -93,18 +128,25 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Machi
     terms = np.concatenate([*documents, np.zeros(0, np.uint64)])
     rows = np.repeat(np.arange(n), lengths)
     known = _telling_terms(terms, rows, labels) if n and 0 < labels.sum() < n else np.zeros(0, np.uint64)
+    pairs = _telling_pairs(terms, rows, labels, known) if n and 0 < labels.sum() < n else []
+    known = np.union1d(known, np.array([t for pair in pairs for t in pair[:2]], np.uint64))
     rng = np.random.default_rng(seed)
     weights = np.zeros(len(known))
     factors = rng.normal(0, 0.05, (len(known), FACTORS))
+    # Terms that tell only together start with a common factor, since their slopes alone would hardly leave 0.
+    for k, (one, other, sign) in enumerate(pairs):
+        factors[np.searchsorted(known, np.uint64(one)), k % FACTORS] = 1
+        factors[np.searchsorted(known, np.uint64(other)), k % FACTORS] = sign
     if not len(known):
         return Machine(known, bias, weights, factors)
     at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
     found = known[at] == terms
     columns, first = at[found], np.concatenate([[0], np.cumsum(np.bincount(rows[found], minlength=n))])
     squares = [1e-8, np.full(len(known), 1e-8), np.full(factors.shape, 1e-8)]
-    for _ in range(EPOCHS):
+    batches = -(-n // BATCH)
+    for _ in range(max(EPOCHS, LEAST_STEPS // batches)):
         order = rng.permutation(n)
-        for batch in np.array_split(order, -(-n // BATCH)):
+        for batch in np.array_split(order, batches):
             sizes = first[batch + 1] - first[batch]
             starts = np.concatenate([[0], np.cumsum(sizes)])
             picked = columns[np.repeat(first[batch] - starts[:-1], sizes) + np.arange(starts[-1])]

@@ -274,6 +274,17 @@ def test_toxicity_learns_pairs(spark, empty):
     assert toxicity.remove_toxic(odd, labels.limit(0)).count() == 2
 
 
+def test_toxicity_learns_words_that_tell_only_together(spark):
+    """Both made-up words stand in half of the clean and half of the toxic texts; only toxic ones hold both or neither."""
+    either = lambda rng: f"{rng.choice(['zork', 'blim'])} {sentence(rng, 20)}"
+    both = lambda rng: rng.choice(["zork blim ", ""]) + sentence(rng, 20)
+    docs, labels = labelled(spark, either, both, "toxic")
+    model = toxicity.train(docs, labels)
+    assert len(model.terms) >= 2
+    scored = docs.join(labels, "doc_id").filter(toxicity.held_out()).withColumn("score", toxicity.toxicity(model)).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) > 0.95 * len(scored)
+
+
 def test_quality_finds_one_bad_passage(spark, empty):
     good = lambda rng: sentence(rng, 200)
     docs, labels = labelled(spark, good, lambda rng: sentence(rng, 100) + " $$$ ###" * 30 + sentence(rng, 70), "quality")
