@@ -25,14 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from ridgeline.llm.similarity_join import components
 from ridgeline.llm.text import read_table
 from ridgeline.session import cut_lineage, drop_run_dir, new_run_dir
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Tokens of the documents that a shard's index covers, which one task holds in memory.
-SHARD_TOKENS = 20_000_000
+SHARD_TOKENS = 8_000_000
 # Tokens of a partition of the result; only its last sequence can have padding.
 PARTITION_TOKENS = 20_000_000
 # Documents whose id is a multiple of this are seeds.
@@ -286,13 +285,16 @@ def seed_hits(tokens: DataFrame, seeds: DataFrame, shards: int, idf, mean_length
 
 def reading_order(hits: DataFrame) -> tuple[DataFrame, list[Column]]:
     """(row and n of all documents, columns to sort them by): each seed, its best neighbour, then what answers it best."""
-    best = hits.filter("n IS NULL").groupBy("seed").agg(F.max_by("row", F.struct("score", "row")).alias("near"))
-    # Seeds with a common best neighbour, or that are each other's, share a group.
-    groups = cut_lineage(components(best.select(F.col("seed").alias("a"), F.col("near").alias("b"))))
+    best = cut_lineage(hits.filter("n IS NULL").groupBy("seed").agg(F.max_by("row", F.struct("score", "row")).alias("near")))
+    # A seed shares the group of its best neighbour: the neighbour itself or, if that is a seed too, the group of its own one.
+    is_seed = best.select(F.col("seed").alias("near"), F.lit(True).alias("asks"))
+    first = best.join(is_seed, "near", "left").withColumn("group", F.when(F.col("asks"), F.least("seed", "near")).otherwise(F.col("near")))
+    via = first.select(F.col("seed").alias("near"), F.col("group").alias("via"))
+    groups = cut_lineage(first.select("seed", "near", "asks").join(via, "near", "left").withColumn("group", F.coalesce("via", "near")))
     documents = hits.filter("n IS NOT NULL")
-    own = groups.select(F.col("node").alias("row"), F.col("root").alias("own"))
-    seeds = groups.select(F.col("node").alias("seed"), F.col("root").alias("group"))
-    placed = documents.join(own, "row", "left").join(seeds, "seed", "left")
+    answered = groups.filter("asks IS NULL").select(F.col("near").alias("row"), F.col("near").alias("own")).distinct()
+    own = groups.select(F.col("seed").alias("row"), F.col("group").alias("own")).unionByName(answered)
+    placed = documents.join(own, "row", "left").join(groups.select("seed", "group"), "seed", "left")
     order = [F.coalesce("own", "group", "seed", "row"), F.col("own").isNull(), F.coalesce("seed", "row"), F.desc("score"), F.col("row")]
     return placed, order
 
