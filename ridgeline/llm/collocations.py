@@ -36,10 +36,11 @@ NO_LANG = "und"
 # Units whose ranks all tasks hold, and bits of the set that tells which other units may be frequent.
 HEAD = 1 << 18
 FILTER_BITS = 1 << 26
-# Side of a tile, the share of its cells from which it is counted by direct addressing, and pairs counted at once.
+# Side of a tile, the share of its cells from which it is counted by direct addressing, pairs counted at once and counts kept in memory.
 TILE = 512
 DENSE = 1 / 8
-BUFFER = 1 << 21
+BUFFER = 1 << 19
+HELD = 1 << 21
 
 _BYTES = np.arange(256)
 _ENDS_PIECE = np.isin(_BYTES, [*b".,;:!?\n\v\f\r"])
@@ -201,7 +202,7 @@ def _pair_counter(units, size: int) -> Callable:
                     left, right = keys[rest], keys[rest + 1]
                     _, at, n = np.unique(mix(left + mix(right)), return_index=True, return_counts=True)
                     yield _pair_rows(left[at], right[at], n)
-            if pairs.held > 2 * BUFFER:
+            if pairs.held > HELD:
                 yield _pair_rows(*pairs.take())
         yield _pair_rows(*pairs.take())
 
