@@ -40,7 +40,9 @@ FILTER_BITS = 1 << 26
 TILE = 512
 DENSE = 1 / 8
 BUFFER = 1 << 19
-HELD = 1 << 21
+HELD = 1 << 20
+# Rows of a batch that a task hands to Spark.
+BATCH_ROWS = 1 << 16
 
 _BYTES = np.arange(256)
 _ENDS_PIECE = np.isin(_BYTES, [*b".,;:!?\n\v\f\r"])
@@ -162,17 +164,19 @@ class PairCounts:
             self.codes.append(tile * TILE**2 + at)
             self.counts.append(cells[at])
         codes, counts = np.concatenate(self.codes), np.concatenate(self.counts)
+        self.__init__()
         order = np.argsort(codes, kind="stable")
         codes, counts = codes[order], counts[order]
         first = np.flatnonzero(np.diff(codes, prepend=-1))
         counts = np.add.reduceat(counts, first) if len(first) else counts
         tile, cell = np.divmod(codes[first], TILE**2)
-        self.__init__()
         return tile // (HEAD // TILE) * TILE + cell // TILE, tile % (HEAD // TILE) * TILE + cell % TILE, counts
 
 
-def _pair_rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([left.view(np.int64), right.view(np.int64), n.astype(np.int64)], names=["left", "right", "n"])
+def _pair_rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(n), BATCH_ROWS):
+        own = slice(i, i + BATCH_ROWS)
+        yield pa.record_batch([left[own].view(np.int64), right[own].view(np.int64), n[own].astype(np.int64)], names=["left", "right", "n"])
 
 
 def _pair_counter(units, size: int) -> Callable:
@@ -201,10 +205,10 @@ def _pair_counter(units, size: int) -> Callable:
                 if len(rest):
                     left, right = keys[rest], keys[rest + 1]
                     _, at, n = np.unique(mix(left + mix(right)), return_index=True, return_counts=True)
-                    yield _pair_rows(left[at], right[at], n)
-            if pairs.held > HELD:
-                yield _pair_rows(*pairs.take())
-        yield _pair_rows(*pairs.take())
+                    yield from _pair_rows(left[at], right[at], n)
+                if pairs.held > HELD:
+                    yield from _pair_rows(*pairs.take())
+        yield from _pair_rows(*pairs.take())
 
     return count
 
