@@ -222,7 +222,8 @@ def _key_of(units) -> Callable:
         out[out >= 0] = units.value.keys.view(np.int64)[out[out >= 0]]
         return pa.array(out)
 
-    return key
+    # Otherwise the filter that a join on the keys implies would be run on every pair before they are added up.
+    return key.asNondeterministic()
 
 
 def _ranked(frequent: DataFrame) -> Units:
