@@ -18,6 +18,7 @@ __all__ = [
     "VENDOR_SUFFIX",
     "vendor_symbol",
     "strip_vendor_suffix",
+    "quote_url",
     "clean_text",
     "parse_price",
     "range_high",
@@ -40,6 +41,8 @@ __all__ = [
 
 # The vendor files bars under the exchange symbol followed by this suffix.
 VENDOR_SUFFIX = ".NS"
+# Quote pages lie under this address, followed by the vendor's key.
+QUOTE_PAGES = "https://finance.yahoo.com/quote/"
 
 # Numbers as they appear on quote pages once commas are removed: at most two decimal places.
 _NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
@@ -60,6 +63,11 @@ def strip_vendor_suffix(ticker, suffix: str = VENDOR_SUFFIX) -> Column:
     return F.when(t.endswith(suffix), t.substr(F.lit(1), F.length(t) - F.lit(len(suffix)))).otherwise(t)
 
 
+def quote_url(symbol="symbol", base: str = QUOTE_PAGES) -> Column:
+    """The address of a symbol's quote page, unescaped."""
+    return F.concat(F.lit(base), vendor_symbol(symbol))
+
+
 def clean_text(col) -> Column:
     """Text with surrounding white space removed; empty text becomes NULL."""
     trimmed = F.regexp_replace(_c(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
@@ -189,6 +197,6 @@ def record_json(stream: str, *fields: str) -> Column:
     )
 
 
-def saturdays(first: Column, last: Column) -> Column:
+def saturdays(first, last) -> Column:
     """Every seventh day from ``first`` to ``last``; NULL, which explodes to no row, if ``last`` comes before."""
-    return F.when(first <= last, F.sequence(first, last, F.expr("interval 7 days")))
+    return F.when(_c(first) <= _c(last), F.sequence(first, last, F.expr("interval 7 days")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridgeline.functions.columns import saturdays, utc_date
+from ridgeline.operators.screens import listed_per_date, rankings
 
 QUOTE_COLUMNS = ("symbol", "timestamp", "company", "ltp", "yearlyhigh")
 
@@ -69,6 +70,47 @@ def saturday_quotes(records: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
+def carried_quotes(records: DataFrame, counts_from, saturdays_from, saturdays_to) -> DataFrame:
+    """Each symbol's latest record on every Saturday of a span, among those that count by then.
+
+    ``counts_from`` gives the first Saturday on which a record counts.
+    """
+    first = F.greatest(counts_from, F.lit(saturdays_from))
+    weekly = records.withColumn("updatedat", first).filter(F.col("updatedat") <= F.lit(saturdays_to)).groupBy("symbol", "updatedat").agg(_latest_struct())
+    following = F.lead("updatedat").over(Window.partitionBy("symbol").orderBy("updatedat"))
+    so_far = Window.partitionBy("symbol").orderBy("updatedat").rowsBetween(Window.unboundedPreceding, 0)
+    newest = weekly.select("symbol", "updatedat", F.max("q").over(so_far).alias("q"), F.coalesce(F.date_sub(following, 7), F.lit(saturdays_to)).alias("until"))
+    return newest.select("symbol", "q.ltp", "q.yearlyhigh", F.explode(saturdays("updatedat", "until")).alias("updatedat"))
+
+
+def late_record_impact(records: DataFrame, universe: DataFrame) -> DataFrame:
+    """Where late records would have changed the weekly near-high list, had they arrived in time.
+
+    For every Saturday of the span in which records arrived, the list is drawn up once from the
+    records received by then and once from all records sent by then.  Symbols on either list are
+    given with their price and rank in both, NULL where there is none.
+    """
+    names = universe.select("symbol", "company")
+    records = records.filter("timestamp IS NOT NULL").join(names.select("symbol"), "symbol", "left_semi")
+    span = records.agg(F.min(utc_date("received_at")).alias("lo"), F.max(utc_date("received_at")).alias("hi"))
+    first, last = span.select(F.next_day(F.date_sub("lo", 1), "Sat"), F.date_sub(F.next_day("hi", "Sat"), 7)).first()
+    if first is None or first > last:
+        return records.sparkSession.createDataFrame([], IMPACT_FIELDS)
+    sent = utc_date("timestamp")
+    out = None
+    for side, counts in (("known", F.greatest(sent, utc_date("received_at"))), ("final", sent)):
+        quotes = carried_quotes(records, F.next_day(counts, "Sat"), first, last)
+        listed = listed_per_date(rankings(quotes.join(names, "symbol"))).select("symbol", "updatedat", F.col("diff_rank").alias(f"{side}_rank"))
+        own = quotes.select("symbol", "updatedat", F.col("ltp").alias(f"{side}_ltp")).join(listed, ["symbol", "updatedat"], "left")
+        out = own if out is None else out.join(own, ["symbol", "updatedat"], "full")
+    return out.filter("known_rank IS NOT NULL OR final_rank IS NOT NULL").select(
+        F.col("updatedat").alias("run_date"), "symbol", "known_ltp", "final_ltp", "known_rank", "final_rank"
+    )
+
+
+IMPACT_FIELDS = "run_date date, symbol string, known_ltp decimal(18,2), final_ltp decimal(18,2), known_rank bigint, final_rank bigint"
+
+
 def feed_saturdays(records: DataFrame) -> DataFrame:
     """Every Saturday from the first to the last UTC date of record timestamps, also of records without a symbol."""
     day = utc_date("timestamp")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridgeline.functions.columns import saturdays, utc_date
+from ridgeline.functions.columns import QUOTE_PAGES, quote_url, saturdays, utc_date
+from ridgeline.operators.bars import extremes_at
+from ridgeline.operators.feed import latest_quotes
 
 DEFAULT_RUN_DATE = dt.date(2024, 12, 28)
 SATURDAY = 7  # dayofweek() numbering: Sunday is 1
@@ -52,6 +54,46 @@ def quoted_weekly(universe: DataFrame, page_quotes: DataFrame) -> DataFrame:
     )
 
 
+def fetch_plan(universe: DataFrame, page_quotes: DataFrame, base: str = QUOTE_PAGES) -> DataFrame:
+    """Every accepted symbol's page address, when it was last read and the scrape days missed since.
+
+    A day on which any page was saved is a scrape day.  A symbol that was never read missed them all.
+    """
+    days = page_quotes.select(utc_date("fetched_at").alias("read_on")).filter("read_on IS NOT NULL").distinct()
+    n_days = days.count()
+    later = days.withColumn("n_later", F.row_number().over(Window.orderBy(F.desc("read_on"))) - 1)
+    read = page_quotes.filter(~F.col("error")).groupBy("symbol").agg(F.max("fetched_at").alias("last_read_at"))
+    missed = read.withColumn("read_on", utc_date("last_read_at")).join(later, "read_on")
+    return universe.select("symbol").join(missed, "symbol", "left").select(
+        "symbol", quote_url("symbol", base).alias("url"), "last_read_at", F.coalesce("n_later", F.lit(n_days)).cast("bigint").alias("n_missed")
+    )
+
+
+def filled_weekly(universe: DataFrame, page_quotes: DataFrame, records: DataFrame, bars: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Quotes of every accepted symbol on the Saturdays ``days``, from the first ``source`` that has one.
+
+    A page of that day comes first, then the feed's latest full record of the
+    seven days up to it, then the latest close of these days with the greatest
+    high of the year.  Without any of them the prices and ``source`` are NULL.
+    """
+
+    def week(day):
+        return F.next_day(F.date_sub(day, 1), "Sat").alias("updatedat")
+
+    def quotes(rows: DataFrame, source: str) -> DataFrame:
+        return rows.filter(F.col("updatedat").isin(days)).select("symbol", "updatedat", F.struct("ltp", "yearlyhigh", F.lit(source).alias("source")).alias(source))
+
+    full = records.filter("ltp IS NOT NULL AND yearlyhigh IS NOT NULL").withColumn("updatedat", week(utc_date("timestamp")))
+    closes = bars.filter("close IS NOT NULL").groupBy("symbol", week("trade_date")).agg(F.max_by("close", "trade_date").alias("ltp"))
+    closes = closes.filter(F.col("updatedat").isin(days))
+    highs = extremes_at(bars, closes.select("symbol", F.col("updatedat").alias("as_of"))).filter("high_w IS NOT NULL")
+    closes = closes.join(highs.select("symbol", F.col("as_of").alias("updatedat"), F.col("high_w").alias("yearlyhigh")), ["symbol", "updatedat"])
+    out = universe.select("company", "industry", "symbol", F.explode(F.lit(days)).alias("updatedat"))
+    for source, rows in (("page", page_quote_per_day(page_quotes)), ("feed", latest_quotes(full, ("symbol", "updatedat"))), ("bars", closes)):
+        out = out.join(quotes(rows, source), ["symbol", "updatedat"], "left")
+    return out.withColumn("q", F.coalesce("page", "feed", "bars")).select("company", "industry", "symbol", "q.ltp", "q.yearlyhigh", "updatedat", "q.source")
+
+
 EXCHANGE_PRICES = ("ltp", "day_high", "yearlyhigh", "yearlylow")
 
 
@@ -88,8 +130,6 @@ def quotes_from_bars(bars: DataFrame, days: int = 365) -> DataFrame:
     the window values come from the block decomposition of
     :func:`ridgeline.operators.bars.extremes_at`.
     """
-    from ridgeline.operators.bars import extremes_at
-
     span = bars.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         return bars.sparkSession.createDataFrame([], QUOTES_FROM_BARS_SCHEMA)

@@ -93,6 +93,13 @@ def feed_late_records(spark: SparkSession, root: str) -> DataFrame:
     return feed_ops.late_records(cut_lineage(feed_ops.usable_records(records)))
 
 
+def late_record_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Picks of the weekly near-high list that would have differed had late feed records arrived in time."""
+    inp = Inputs(spark, root)
+    records = inp.records.select("symbol", "company", "timestamp", "received_at", "ltp", "yearlyhigh")
+    return feed_ops.late_record_impact(cut_lineage(records), inp.universe)
+
+
 def feed_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     """Record lines delivered more than once, with copy counts and first and last files."""
     judged = Inputs(spark, root).feed

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline import schemas
-from ridgeline.functions.columns import as_date, on_utc_day, utc_date
+from ridgeline.functions.columns import QUOTE_PAGES, as_date, on_utc_day, on_utc_days, utc_date
 from ridgeline.operators import bars as bar_ops
 from ridgeline.operators import quotes as quote_ops
 from ridgeline.operators.quality import count_breaches
 from ridgeline.operators.universe import DEFAULT_AS_OF, accepted_universe, rejected_constituents, universe_checks
 from ridgeline.plans.common import Inputs
-from ridgeline.session import new_run_dir
+from ridgeline.session import cut_lineage, new_run_dir
+from ridgeline.sources.pages import extract_quotes
 from ridgeline.sources.store import read_partitions, replace_partitions
 from ridgeline.sources.tables import read_constituents_csv
 
@@ -107,8 +108,6 @@ def weekly_quote_load(spark: SparkSession, root: str, run_date=quote_ops.DEFAULT
     run_date = as_date(run_date)
     store = store or new_run_dir(spark, "weekly_quote_load")
     day_pages = inp.raw("quote_pages").filter(on_utc_day("fetched_at", run_date))
-    from ridgeline.sources.pages import extract_quotes
-
     quotes = quote_ops.weekly_quotes(inp.universe, extract_quotes(day_pages), run_date)
     today = spark.range(1).select(F.lit(run_date).cast("date").alias("updatedat"))
     replace_partitions(quotes, f"{store}/quotes", ["updatedat"], today)
@@ -141,6 +140,28 @@ def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_fetch_plan(spark: SparkSession, root: str, base: str = QUOTE_PAGES) -> DataFrame:
+    """What to fetch at the next scrape: every constituent's page address and how long it has gone unread."""
+    inp = Inputs(spark, root)
+    return quote_ops.fetch_plan(inp.universe, cut_lineage(inp.page_quotes.select("symbol", "fetched_at", "error")), base)
+
+
+def weekly_quotes_filled(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Quotes of every scrape Saturday, with the feed or the vendor bars in place of unreadable and missing pages.
+
+    They are stored by run date, and a repeated load replaces its dates.
+    """
+    inp = Inputs(spark, root)
+    path = f"{store or new_run_dir(spark, 'weekly_quotes_filled')}/quotes"
+    dates = cut_lineage(quote_ops.scrape_dates(inp.raw("quote_pages").select("fetched_at")))
+    days = sorted(r.updatedat for r in dates.collect())
+    if not days:
+        return spark.createDataFrame([], schemas.FILLED_QUOTES)
+    pages = extract_quotes(inp.raw("quote_pages").filter(on_utc_days("fetched_at", days)))
+    replace_partitions(quote_ops.filled_weekly(inp.universe, pages, inp.records, inp.bars, days), path, ["updatedat"], dates)
+    return read_partitions(spark, path, schemas.FILLED_QUOTES, ["updatedat"])
+
+
 def page_fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per scrape day: constituents fetched, readable, refetched and missed, and unknown pages."""
     inp = Inputs(spark, root)

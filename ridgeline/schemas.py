@@ -97,6 +97,8 @@ QUOTES = _struct(
     ("updatedat", DateType()),
 )
 
+FILLED_QUOTES = StructType(QUOTES.fields + [StructField("source", StringType(), True)])
+
 RANKINGS = _struct(
     ("symbol", StringType()),
     ("company", StringType()),

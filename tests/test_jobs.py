@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ridgeline.plans import feed, loading, momentum
+from ridgeline.plans import backtest, feed, loading, momentum, weekly
 from ridgeline.plans.common import Inputs
 from tests.oracle import compare
 
@@ -87,3 +87,37 @@ def test_clean_bars_conflict_report(spark, data_root, scratch):
     assert kept == set(versions)
     assert reported == {k for k, v in versions.items() if len(v) > 1}
     assert reported
+
+
+def test_attribution_adds_up_to_the_excess_return(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    parts = backtest.industry_attribution(spark, root).groupBy("rule", "as_of").agg(
+        F.sum("portfolio_weight").alias("held"), F.sum("universe_weight").alias("traded"), F.sum(F.col("allocation") + F.col("selection")).alias("excess")
+    )
+    earned = backtest.portfolio_returns(spark, root).filter("n_held > 0")
+    rows = earned.join(parts, ["rule", "as_of"], "left").collect()
+    assert rows and all(abs(r.held - 1) < 1e-9 and abs(r.traded - 1) < 1e-9 for r in rows)
+    # Both rules are measured against the same mean.
+    means = {}
+    for r in rows:
+        means.setdefault(r.as_of, []).append(r.portfolio_return - r.excess)
+    assert all(max(m) - min(m) < 1e-9 for m in means.values())
+
+
+def test_every_spell_on_the_list_has_a_result(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    results = backtest.trade_results(spark, root).collect()
+    spells = {(r.symbol, r.entry_date, r.exit_date) for r in weekly.signal_holding_periods(spark, root).collect()}
+    assert {(r.symbol, r.entry_date, r.exit_date) for r in results} == spells and len(results) == len(spells) > 0
+    assert all(r.max_loss >= max(0, -r.gain) for r in results)
+
+
+def test_filled_quotes_keep_all_page_quotes(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        filled = loading.weekly_quotes_filled(spark, root, store=scratch).collect()
+    keys = {(r.symbol, r.updatedat) for r in filled}
+    assert len(keys) == len(filled) == Inputs(spark, root).universe.count() * len({r.updatedat for r in filled})
+    load = loading.weekly_quote_load(spark, root).filter("ltp IS NOT NULL").collect()
+    own = {(r.symbol, r.updatedat): (r.ltp, r.yearlyhigh, r.source) for r in filled}
+    assert load and all(own[r.symbol, r.updatedat] == (r.ltp, r.yearlyhigh, "page") for r in load)
