@@ -10,6 +10,7 @@ returns times the number of dates per year, with no per-row frames.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,20 @@ def monthly_scores(bars: DataFrame, adjust_for_volatility: bool, dates: DataFram
     )
 
 
+def scores_by_lookback(bars: DataFrame, dates: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
+    """``rule, lookback, as_of, symbol, score``: :func:`monthly_scores` of both rules for several lookbacks in one pass.
+
+    Rule ``naive`` is the trailing return, ``adjusted`` that return over volatility.
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    earned = [F.struct(F.lit(n).alias("lookback"), (ratio(F.col("close"), F.lag("close", n).over(w)) - 1.0).alias("ret")) for n in lookbacks]
+    rets = bars.select("symbol", F.col("trade_date").alias("as_of"), F.array(*earned).alias("earned")).join(dates, "as_of", "left_semi")
+    both = rets.join(window_volatility(bars, dates), ["symbol", "as_of"], "left").select("as_of", "symbol", "volatility", F.inline("earned"))
+    scores = {"naive": F.col("ret"), "adjusted": ratio(F.col("ret"), F.col("volatility"))}
+    by_rule = [F.struct(F.lit(rule).alias("rule"), F.round(score, SCORE_DECIMALS).alias("score")) for rule, score in scores.items()]
+    return both.select("lookback", "as_of", "symbol", F.inline(F.array(*by_rule))).select("rule", "lookback", "as_of", "symbol", "score")
+
+
 def monthly_portfolio(
     bars: DataFrame, adjust_for_volatility: bool, k: int = PORTFOLIO_SIZE, dates: DataFrame | None = None
 ) -> DataFrame:

@@ -10,9 +10,9 @@ restarts.  All jobs process what is available and then stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ridgeline import schemas
 from ridgeline.functions.columns import gap_pct, in_price_band, utc_date, within_pct
@@ -37,11 +37,6 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _latest_batch(spark: SparkSession, path: str):
-    rows = read_or_empty(spark, path, "batch_id bigint").select(F.max("batch_id").alias("b")).first()
-    return None if rows is None else rows["b"]
-
-
 # ----------------------------------------------------------------------------
 # Ingestion
 # ----------------------------------------------------------------------------
@@ -113,47 +108,57 @@ def stream_latest_quotes(
 
     The per-symbol maximum lives in the streaming state store, updated
     incrementally and emitted in ``update`` mode; each batch merges the
-    changed symbols into a new version of the ``latest`` table (one version per
-    batch id, the previous version being read and never overwritten).  A
-    record older than the stored one loses the maximum and changes nothing.
+    changed symbols into the ``latest`` table.  A record older than the stored
+    one loses the maximum and changes nothing.
+
+    The table keeps two versions in two partitions, which are overwritten in
+    turn.  A batch never writes over the version that it reads, so one that is
+    repeated after a stop gives the same result.
     """
     records = _record_stream(spark, landing, max_files)
     state = records.groupBy("symbol").agg(F.max(F.struct("timestamp", "ltp", "yearlyhigh", "company")).alias("q"))
-    latest_path, alerts_path = f"{store}/latest", f"{store}/alerts"
-    versioned = StructType([*schemas.LATEST_QUOTES.fields, StructField("batch_id", LongType())])
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        prior = read_or_empty(spark, latest_path, versioned).filter(F.col("batch_id") < batch_id)
         updates = changed.select("symbol", "q")
-        last = prior.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            kept = prior.filter(F.col("batch_id") == last).select("symbol", F.struct("timestamp", "ltp", "yearlyhigh", "company").alias("q"))
+        stored = _latest_versions(spark, store).filter(F.col("batch_id") < batch_id)
+        prior = _newest(stored)
+        if prior is not None:
+            kept = stored.filter(F.col("version") == prior.version).select("symbol", F.struct("timestamp", "ltp", "yearlyhigh", "company").alias("q"))
             updates = kept.unionByName(updates).groupBy("symbol").agg(F.max("q").alias("q"))
-        table = updates.select(
-            "symbol", *[F.col(f"q.{c}").alias(c) for c in ("timestamp", "company", "ltp", "yearlyhigh")]
-        ).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(table, latest_path, ["batch_id"])
+        own = {"batch_id": F.lit(batch_id).cast("bigint"), "version": F.lit(0 if prior is None else 1 - prior.version)}
+        table = updates.select("symbol", *[F.col(f"q.{c}").alias(c) for c in ("timestamp", "company", "ltp", "yearlyhigh")])
+        replace_partitions(table.withColumns(own), f"{store}/latest", ["version"])
         if universe is not None:
-            current = read_or_empty(spark, latest_path, versioned).filter(F.col("batch_id") == batch_id)
-            replace_partitions(near_high_alerts(current, universe).withColumn("batch_id", F.lit(batch_id)), alerts_path, ["batch_id"])
+            current = _latest_versions(spark, store).filter(F.col("batch_id") == batch_id)
+            # A version without alerts still replaces the earlier ones of its partition.
+            replace_partitions(near_high_alerts(current, universe).withColumns(own), f"{store}/alerts", ["version"], spark.range(1).select(own["version"].alias("version")))
 
     _run(state.writeStream.outputMode("update").foreachBatch(merge_batch), f"{store}/_checkpoints/latest")
 
 
+def _latest_versions(spark: SparkSession, store: str) -> DataFrame:
+    """Both stored versions of the latest quotes, each with the ``batch_id`` that wrote it."""
+    versioned = StructType([*schemas.LATEST_QUOTES.fields, StructField("batch_id", LongType()), StructField("version", IntegerType())])
+    return read_or_empty(spark, f"{store}/latest", versioned)
+
+
+def _newest(versions: DataFrame) -> Row | None:
+    """``batch_id`` and ``version`` of the newest version."""
+    return versions.agg(F.max(F.struct("batch_id", "version")).alias("newest")).first().newest
+
+
 def current_latest_quotes(spark: SparkSession, store: str) -> DataFrame:
     """The newest complete version of the latest-quote table."""
-    path = f"{store}/latest"
-    last = _latest_batch(spark, path)
-    if last is None:
-        return spark.createDataFrame([], schemas.LATEST_QUOTES)
-    return spark.read.parquet(path).filter(F.col("batch_id") == last).select(*schemas.LATEST_QUOTES.fieldNames())
+    versions = _latest_versions(spark, store)
+    newest = _newest(versions)
+    return versions.filter(F.col("batch_id") == F.lit(newest and newest.batch_id)).select(*schemas.LATEST_QUOTES.fieldNames())
 
 
 def current_alerts(spark: SparkSession, store: str) -> DataFrame:
     """The alerts of the newest version of the latest quotes; none if that version raised none."""
-    last = _latest_batch(spark, f"{store}/latest")
+    newest = _newest(_latest_versions(spark, store))
     stored = read_or_empty(spark, f"{store}/alerts", f"{ALERT_FIELDS}, batch_id bigint")
-    return stored.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return stored.filter(F.col("batch_id") == F.lit(newest and newest.batch_id)).drop("batch_id")
 
 
 # ----------------------------------------------------------------------------

@@ -121,3 +121,21 @@ def test_filled_quotes_keep_all_page_quotes(spark, data_root, scratch):
     load = loading.weekly_quote_load(spark, root).filter("ltp IS NOT NULL").collect()
     own = {(r.symbol, r.updatedat): (r.ltp, r.yearlyhigh, r.source) for r in filled}
     assert load and all(own[r.symbol, r.updatedat] == (r.ltp, r.yearlyhigh, "page") for r in load)
+
+
+def test_universe_coverage(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    inp = Inputs(spark, root)
+    days, others = {}, {name: {} for name in ("quotes", "pages", "errors", "records")}
+    for r in inp.bars.collect():
+        days.setdefault(r.symbol, []).append(r.trade_date)
+    rows = {"quotes": set(inp.raw("exchange_quotes").collect()), "pages": inp.page_quotes.collect(), "records": inp.records.select("symbol").collect()}
+    rows["errors"] = [r for r in rows["pages"] if r.error]
+    for name, found in rows.items():
+        for r in found:
+            others[name][r.symbol] = others[name].get(r.symbol, 0) + 1
+    expected = set()
+    for (symbol,) in inp.universe.select("symbol").collect():
+        own = days.get(symbol, [])
+        expected.add((symbol, len(own), min(own, default=None), max(own, default=None), *(others[n].get(symbol, 0) for n in ("quotes", "pages", "errors", "records"))))
+    assert {tuple(r) for r in loading.universe_coverage(spark, root).collect()} == expected

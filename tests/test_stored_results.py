@@ -34,12 +34,12 @@ def test_first_rebalance_date_has_no_trades(spark, data_root):
 
 
 def test_alerts_lapse_with_the_latest_version(spark, scratch):
-    latest = "SELECT 'A' AS symbol, timestamp'2024-01-09 12:00:00' AS timestamp, 'A' AS company, 1.00BD AS ltp, 2.00BD AS yearlyhigh, {} AS batch_id"
+    latest = "SELECT 'A' AS symbol, timestamp'2024-01-09 12:00:00' AS timestamp, 'A' AS company, 1.00BD AS ltp, 2.00BD AS yearlyhigh, {0} AS batch_id, {0} AS version"
     for batch in (0, 1):
-        spark.sql(latest.format(batch)).write.partitionBy("batch_id").mode("append").parquet(f"{scratch}/latest")
+        spark.sql(latest.format(batch)).write.partitionBy("version").mode("append").parquet(f"{scratch}/latest")
         if batch == 0:
-            alert = spark.createDataFrame([("A", dt.datetime(2024, 1, 9), None, None, 1.0)], ALERT_FIELDS).withColumn("batch_id", F.lit(0))
-            alert.write.partitionBy("batch_id").parquet(f"{scratch}/alerts")
+            alert = spark.createDataFrame([("A", dt.datetime(2024, 1, 9), None, None, 1.0)], ALERT_FIELDS).withColumns({"batch_id": F.lit(0).cast("bigint"), "version": F.lit(0)})
+            alert.write.partitionBy("version").parquet(f"{scratch}/alerts")
             assert current_alerts(spark, scratch).count() == 1
     assert current_alerts(spark, scratch).count() == 0
     assert current_latest_quotes(spark, scratch).count() == 1

@@ -64,6 +64,20 @@ def test_latest_quotes_and_alerts(spark, scratch):
     assert alerts == {"B"}
 
 
+def test_latest_quotes_keep_two_versions(spark, scratch):
+    universe = spark.createDataFrame([("A",)], "symbol string")
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    alerts = []
+    for wave, price in enumerate([109.0, 50.0, 108.0, 51.0]):
+        _frame(spark, f"{wave}.jsonl", [_line("A", wave, price), _line(f"S{wave}", wave, price)], wave).coalesce(1).write.mode("append").parquet(landing)
+        feed_stream.stream_latest_quotes(spark, landing, store, universe)
+        alerts.append([r.symbol for r in feed_stream.current_alerts(spark, store).collect()])
+    assert alerts == [["A"], [], ["A"], []]
+    stored = spark.read.parquet(f"{store}/latest")
+    assert sorted(r["count"] for r in stored.groupBy("version").count().collect()) == [4, 5]
+    assert {r.symbol for r in feed_stream.current_latest_quotes(spark, store).collect()} == {"A", "S0", "S1", "S2", "S3"}
+
+
 def test_daily_summary_counts_late_records(spark, scratch):
     store, lines = _land_and_stream(spark, scratch, lambda l, s: feed_stream.stream_feed_daily_summary(spark, l, s))
     batch = feed_ops.daily_summary(feed_src.feed_records(feed_src.classify_lines(lines)))
