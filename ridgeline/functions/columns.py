@@ -81,7 +81,7 @@ def parse_price(text) -> Column:
     anything else (for example ``N/A``) gives NULL.
     """
     stripped = F.regexp_replace(F.regexp_replace(_c(text), ",", ""), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    return F.when(stripped.rlike(_NUMBER_PATTERN), stripped.try_cast(PRICE))
+    return F.when(stripped.rlike(_NUMBER_PATTERN), to_money(stripped))
 
 
 def range_high(text) -> Column:
@@ -137,6 +137,7 @@ def log_return(close, prev_close) -> Column:
 
 
 def to_money(x) -> Column:
+    """A number or its text as an exact amount; NULL if it is none or does not fit."""
     return _c(x).try_cast(PRICE)
 
 

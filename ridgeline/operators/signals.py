@@ -33,6 +33,11 @@ RANK_COLUMNS = ("symbol", "company", "ltp", "yearlyhigh", "updatedat", "diff_ran
 # ----------------------------------------------------------------------------
 
 
+def order_rankings(rankings: DataFrame) -> DataFrame:
+    """Rankings to be read from the top: the newest date first, on each date the smallest gap first."""
+    return rankings.orderBy(F.desc("updatedat"), "diff_rank", "symbol")
+
+
 def current_list(rankings: DataFrame, n: int = LIST_SIZE, pct: float = NEAR_PCT, latest_only: bool = False) -> DataFrame:
     """The current list over a ranking history: near-high rows, newest date first, first ``n``.
 
@@ -44,7 +49,7 @@ def current_list(rankings: DataFrame, n: int = LIST_SIZE, pct: float = NEAR_PCT,
     if latest_only:
         newest = rankings.agg(F.max("updatedat").alias("updatedat"))
         cut = cut.join(newest, "updatedat", "left_semi")
-    return cut.orderBy(F.desc("updatedat"), "diff_rank", "symbol").limit(n).select(*RANK_COLUMNS)
+    return order_rankings(cut).limit(n).select(*RANK_COLUMNS)
 
 
 def open_positions(signals: DataFrame, on=None) -> DataFrame:

@@ -61,11 +61,6 @@ def rejected_constituents(raw: DataFrame) -> DataFrame:
     return judged.filter(F.size("failed") > 0).select(*COLUMNS, F.col("failed")[0].alias("reason"), "failed")
 
 
-def stamp_universe(universe: DataFrame, as_of) -> DataFrame:
-    """Company, industry and symbol of each constituent, dated ``as_of``."""
-    return universe.select("company", "industry", "symbol", F.lit(as_of).cast("date").alias("updatedat"))
-
-
 def universe_checks(universe: DataFrame) -> DataFrame:
     """Checks an accepted universe must pass before it replaces the stored one."""
     from ridgeline.operators.quality import check_lengths, check_not_null, check_unique

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ridgeline import schemas
+from ridgeline.functions import columns
 from ridgeline.operators import signals as sig
 
 WEEKS = [dt.date(2024, 1, 6) + dt.timedelta(days=7 * i) for i in range(5)]
@@ -87,3 +88,19 @@ def test_replay_equals_steps(spark):
         step_changes = step_changes.unionByName(c)
     ccols = ["run_date"] + cols
     assert _rows(sig.replay_changes(listed, runs), ccols) == _rows(step_changes, ccols)
+
+
+def test_ordered_rankings_and_the_latest_list(spark):
+    ranks = _rankings(spark)
+    found = [(r.updatedat, r.diff_rank, r.symbol) for r in sig.order_rankings(ranks).collect()]
+    assert found == sorted(found, key=lambda r: (-r[0].toordinal(), r[1], r[2])) and found[0][0] == WEEKS[-1]
+    # On the last date only X is near its high; earlier dates fill the list unless it is to be of one date.
+    assert [(r.updatedat, r.symbol) for r in sig.current_list(ranks, n=2).collect()] == [(WEEKS[4], "X"), (WEEKS[3], "X")]
+    assert [(r.updatedat, r.symbol) for r in sig.current_list(ranks, n=2, latest_only=True).collect()] == [(WEEKS[4], "X")]
+
+
+def test_signal_texts(spark):
+    rows = [(None, "AAA", "buy", WEEKS[0], "12.5"), ("Made-up Co", "B", "sell", WEEKS[1], "n/a")]
+    frame = spark.createDataFrame(rows, "company string, symbol string, buyorsell string, updatedat date, ltp string")
+    found = [tuple(r) for r in frame.select(columns.signal_label(), columns.signal_key(), columns.to_money("ltp").cast("string")).collect()]
+    assert found == [(" - (AAA) - (buy)", "AAA2024-01-06", "12.50"), ("Made-up Co - (B) - (sell)", "B2024-01-13", None)]
