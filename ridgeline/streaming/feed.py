@@ -158,7 +158,7 @@ def current_alerts(spark: SparkSession, store: str) -> DataFrame:
     """The alerts of the newest version of the latest quotes; none if that version raised none."""
     newest = _newest(_latest_versions(spark, store))
     stored = read_or_empty(spark, f"{store}/alerts", f"{ALERT_FIELDS}, batch_id bigint")
-    return stored.filter(F.col("batch_id") == F.lit(newest and newest.batch_id)).drop("batch_id")
+    return stored.filter(F.col("batch_id") == F.lit(newest and newest.batch_id)).drop("batch_id", "version")
 
 
 # ----------------------------------------------------------------------------

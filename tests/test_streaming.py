@@ -72,6 +72,7 @@ def test_latest_quotes_keep_two_versions(spark, scratch):
         _frame(spark, f"{wave}.jsonl", [_line("A", wave, price), _line(f"S{wave}", wave, price)], wave).coalesce(1).write.mode("append").parquet(landing)
         feed_stream.stream_latest_quotes(spark, landing, store, universe)
         alerts.append([r.symbol for r in feed_stream.current_alerts(spark, store).collect()])
+        assert feed_stream.current_alerts(spark, store).columns == ["symbol", "timestamp", "ltp", "yearlyhigh", "gap_pct"]
     assert alerts == [["A"], [], ["A"], []]
     stored = spark.read.parquet(f"{store}/latest")
     assert sorted(r["count"] for r in stored.groupBy("version").count().collect()) == [4, 5]
