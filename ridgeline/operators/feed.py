@@ -126,7 +126,8 @@ def late_records(records: DataFrame, bucket: str = "minute") -> DataFrame:
     Arrival order is (received_at, file_name, line_no).  The newest earlier
     timestamp is the greater of a running maximum inside the record's arrival
     bucket and the maximum of all earlier buckets of its symbol, so no window
-    partition holds more than one symbol-bucket.
+    partition holds more than one symbol-bucket.  There may be nearly as many
+    buckets as records, so the two are merged and the buckets never broadcast.
     """
     usable = usable_records(records).withColumn("bucket", F.date_trunc(bucket, "received_at"))
     order = ("received_at", "file_name", "line_no")
@@ -134,7 +135,7 @@ def late_records(records: DataFrame, bucket: str = "minute") -> DataFrame:
     per_bucket = usable.groupBy("symbol", "bucket").agg(F.max("timestamp").alias("bucket_max"))
     earlier = Window.partitionBy("symbol").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("symbol", "bucket", F.max("bucket_max").over(earlier).alias("carry_in"))
-    scored = usable.withColumn("in_bucket", F.max("timestamp").over(inside)).join(carry, ["symbol", "bucket"])
+    scored = usable.withColumn("in_bucket", F.max("timestamp").over(inside)).join(carry.hint("merge"), ["symbol", "bucket"])
     newest_before = F.greatest("in_bucket", "carry_in")
     lateness = (F.unix_micros(newest_before) - F.unix_micros("timestamp")).cast("double") / 1e6
     return scored.filter(newest_before > F.col("timestamp")).select(

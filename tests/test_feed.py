@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -104,6 +105,13 @@ def test_late_records_match_brute_force(spark):
     assert got == expected
 
 
+def test_late_records_broadcast_no_buckets(spark):
+    rows = [("f1", 1, T0, T0, "A Co", "A", D("1.00"), D("2.00")), ("f1", 2, T0, T0 - dt.timedelta(minutes=3), "A Co", "A", D("1.00"), D("2.00"))]
+    late = feed_ops.late_records(spark.createDataFrame(rows, schemas.FEED_RECORDS))
+    assert [r.lateness_seconds for r in late.collect()] == [180.0]
+    assert "BroadcastExchange" not in late._jdf.queryExecution().executedPlan().toString()
+
+
 def test_record_lines_round_trip(spark):
     from decimal import Decimal as D
 
