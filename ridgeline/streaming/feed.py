@@ -61,8 +61,9 @@ def stream_feed_ingest(spark: SparkSession, landing: str, store: str, max_files:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = feed_src.number_lines(batch) if json_lines else batch
-        judged = feed_src.classify_lines(lines).withColumn("batch_id", F.lit(batch_id))
-        judged.persist()
+        # Both tables are written from one judgement, which keeps the text of rejected lines only.
+        judged = feed_src.classify_lines(lines).filter("kind != 'skip'").withColumn("line", F.when(F.col("kind") == "reject", F.col("line")))
+        judged = judged.drop("bookmark", "message_type").persist()
         replace_partitions(feed_src.feed_records(judged).withColumn("batch_id", F.lit(batch_id)), f"{store}/records", ["batch_id"])
         replace_partitions(feed_src.feed_rejects(judged).withColumn("batch_id", F.lit(batch_id)), f"{store}/quarantine", ["batch_id"])
         judged.unpersist()
