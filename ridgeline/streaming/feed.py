@@ -189,9 +189,10 @@ def stream_feed_daily_summary(spark: SparkSession, landing: str, store: str, max
                 new = null_safe_anti_join(fresh, stored, cols + ["day"])
             else:
                 new = fresh
-            new.write.mode("append").partitionBy("day").parquet(distinct_path)
+            # Gathered by day first: else every task writes a file for every day, and later batches read them all.
+            new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(distinct_path)
             touched = spark.read.parquet(distinct_path).filter(F.col("day").isin(days)).select(*cols)
-            replace_partitions(feed_ops.summarize_days(touched), summary_path, ["day"])
+            replace_partitions(feed_ops.summarize_days(touched).hint("rebalance", "day"), summary_path, ["day"])
         fresh.unpersist()
 
     _run(records.writeStream.foreachBatch(merge_batch), f"{store}/_checkpoints/daily_summary")

@@ -88,6 +88,14 @@ def test_daily_summary_counts_late_records(spark, scratch):
     assert (str(b.open), str(b.close), b.n_records) == ("49.00", "50.00", 2)
 
 
+def test_distinct_records_are_gathered_by_day(spark, scratch):
+    lines = [_line(f"S{i}", 360 + i, 100.0) for i in range(40)]
+    _frame(spark, "f1.jsonl", lines, 0).write.parquet(f"{scratch}/landing")
+    feed_stream.stream_feed_daily_summary(spark, f"{scratch}/landing", f"{scratch}/store")
+    stored = spark.read.parquet(f"{scratch}/store/distinct_records")
+    assert stored.count() == 40 and len(stored.inputFiles()) == 1
+
+
 def test_bar_upsert_matches_batch(spark, scratch):
     universe = spark.createDataFrame([("AAA",)], "symbol string")
     d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
