@@ -57,6 +57,15 @@ def test_quotes_from_the_first_source_that_has_one(spark):
     }
 
 
+def test_bars_before_the_first_window_are_not_sorted(spark):
+    days = [dt.date(2024, 1, 6), dt.date(2024, 1, 13)]
+    bars = [("AAA", dt.date(2015, 1, 1) + dt.timedelta(days=i), None, D(i), D(i), D(i), 1) for i in range(3300)]
+    pages = spark.createDataFrame([], schemas.PAGE_QUOTES)
+    found = quotes.filled_weekly(universe_of(spark, "AAA"), pages, records_of(spark), spark.createDataFrame(bars, schemas.CLEAN_BARS), days)
+    assert {(r.updatedat, r.ltp, r.yearlyhigh, r.source) for r in found.collect()} == {(d, D((d - bars[0][1]).days), D((d - bars[0][1]).days), "bars") for d in days}
+    assert ">= 2023-01-07" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_late_records_change_picks(spark):
     records = records_of(
         spark,
