@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from ridgeline import schemas
+from ridgeline.session import prepare
 from ridgeline.sources.pages import extract_quotes, page_texts
 
 
@@ -55,3 +59,9 @@ def test_end_tags_may_be_left_out():
 def test_nested_tables_keep_their_cells():
     inner = "<table><tr><td>5.00<td> - 20.00</table>"
     assert page_texts(page("10.00", inner)) == ["10.00", "5.00 - 20.00"]
+
+
+def test_large_pages_reach_python_in_small_batches(spark):
+    pages = prepare(spark).range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("html"))
+    sizes = pages.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n bigint").collect()
+    assert sum(r.n for r in sizes) == 40 and max(r.n for r in sizes) <= 5
